@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 
 # Newest first: day as text, then time, then hash ascending.
-MODEL_ORDER = [F.desc("day_as_str"), F.desc("tstamp"), F.asc("unique_hash")]
+def model_order():
+    return [F.desc("day_as_str"), F.desc("tstamp"), F.asc("unique_hash")]
 
 
 def distinct_runs(registry: DataFrame) -> DataFrame:
@@ -29,15 +30,15 @@ def valid_models(registry: DataFrame) -> DataFrame:
 
 def latest_valid_model(registry: DataFrame) -> DataFrame:
     """The newest valid model; no row when none is valid."""
-    return (valid_models(registry).orderBy(*MODEL_ORDER).limit(1)
+    return (valid_models(registry).orderBy(*model_order()).limit(1)
             .select("day_as_str", "tstamp", "unique_hash", "threshold", "accuracy", "loss"))
 
 
 def model_statistics(registry: DataFrame, n: int = 20) -> DataFrame:
     """Position, day, hash, accuracy and loss of the ``n`` newest valid models."""
-    top = distinct_runs(valid_models(registry)).orderBy(*MODEL_ORDER).limit(n)
+    top = distinct_runs(valid_models(registry)).orderBy(*model_order()).limit(n)
     # ``top`` holds at most n rows, so numbering it in one task is bounded.
-    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*MODEL_ORDER)))
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*model_order())))
     return ranked.select(F.col("position").cast("int"), "day_as_str", "unique_hash",
                          "accuracy", "loss")
 
