@@ -126,3 +126,16 @@ def daily_host_traffic(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_daily_active_clients(spark: SparkSession, tables: str) -> DataFrame:
     return S.approx_daily_active_clients(sessions_table(spark, tables))
+
+
+def session_quality_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per day by the first rule they break; rows that are not ok go to a quarantine table."""
+    from lapsewatch.operators import audit
+
+    run = Run.start(spark, "session_quality_audit")
+    raw = sessions_table(spark, tables)
+    distinct = run.stage(audit.distinct_rows(raw), "distinct_rows")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (audit.quarantine_rows(distinct, raw.columns, parts)
+     .write.partitionBy("date").parquet(run.path("tables", "quarantine")))
+    return audit.audit_counts(distinct)
