@@ -40,7 +40,7 @@ def split_clients(df: DataFrame, seed: int = 42) -> DataFrame:
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.abs(F.col(c)) != F.lit(float("inf")))
     return df.where(cond)
 
 
@@ -53,14 +53,19 @@ class ChurnModel:
     features: tuple[str, ...] = tuple(schemas.MODEL_FEATURES)
 
     def margin(self) -> Column:
+        """``w . x + b`` over the model's features, in their saved order."""
         z = F.lit(float(self.intercept))
         for name, w in zip(self.features, self.weights):
             z = z + F.col(name) * F.lit(float(w))
         return z
 
     def probability(self) -> Column:
-        """Churn probability; NULL when any feature is NULL."""
-        return C.sigmoid(self.margin())
+        """Churn probability; NULL when any feature is NULL or not a finite number."""
+        ok = F.lit(True)
+        for name in self.features:
+            x = F.col(name)
+            ok = ok & x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+        return F.when(ok, C.sigmoid(self.margin()))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         rows = [(f, float(w)) for f, w in zip(self.features, self.weights)]
@@ -75,8 +80,8 @@ class ChurnModel:
 
 
 def fit_churn_model(train: DataFrame, label: str = "churned",
-                    features: list[str] | None = None, max_iter: int = 200,
-                    tol: float = 1e-10) -> tuple[ChurnModel, LogisticRegressionModel]:
+                    features: list[str] | None = None, max_iter: int = 100,
+                    tol: float = 1e-8) -> tuple[ChurnModel, LogisticRegressionModel]:
     """Unregularised logistic regression on the complete training rows.
 
     Raises ``ValueError`` when there are no rows or only one class.

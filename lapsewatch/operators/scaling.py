@@ -31,6 +31,12 @@ from lapsewatch.functions import columns as C
 LAMBDA_MIN, LAMBDA_MAX, LAMBDA_STEPS_PER_UNIT = -5, 5, 100
 
 
+def finite(c) -> "F.Column":
+    """Neither NULL, NaN nor infinite."""
+    x = F.col(c) if isinstance(c, str) else c
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
 def shifted(df: DataFrame, cols: list[str]) -> DataFrame:
     """The counts plus one, so the power transform gets positive input."""
     return df.withColumns({c: (F.col(c) + 1).cast("double") for c in cols})
@@ -43,15 +49,16 @@ def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     the profile log-likelihood is ``L = -n ln g - n/2 ln var(z)`` with
     ``z = ((x/g)^lam - 1)/lam`` (``ln(x/g)`` at 0) and population variance;
     scaling by ``g`` centres z near 0 and keeps large values well
-    conditioned. Returns ``feature, lambda, n``; a column whose values are
-    all equal gets ``lambda = 1``.
+    conditioned. Only finite positive values take part (NULL, NaN and
+    infinities are left out). Returns ``feature, lambda, n``; a column
+    whose values are all equal gets ``lambda = 1``.
     """
     cols = cols or schemas.COUNT_FEATURES
     long = (df.select(F.explode(F.array(*[
                 F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
                 for c in cols])).alias("v"))
             .select("v.feature", "v.x")
-            .where(F.col("x").isNotNull() & (F.col("x") > 0)))
+            .where(finite("x") & (F.col("x") > 0)))
     hist = long.groupBy("feature", "x").agg(F.count(F.lit(1)).cast("double").alias("w"))
     geo = hist.groupBy("feature").agg(
         F.sum("w").alias("n"), (F.sum(F.col("w") * F.log("x")) / F.sum("w")).alias("log_g"),
@@ -76,7 +83,7 @@ def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                                loglik.alias("L"))
     best = (scored.groupBy("feature")
             .agg(F.first("n").alias("n"), F.first("constant").alias("constant"),
-                 F.max_by("k", F.when(F.col("var") > 0, F.col("L"))).alias("k")))
+                 F.max_by("k", F.when((F.col("var") > 0) & finite("L"), F.col("L"))).alias("k")))
     spread = ~F.col("constant")
     return best.select(
         "feature",
@@ -101,8 +108,8 @@ def _missing(c: str):
 
 
 def impute_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Per column, the mean of values that are neither 0 nor NULL (one aggregation)."""
-    row = df.agg(*[F.avg(F.when(~_missing(c), F.col(c))).alias(c) for c in cols]).first()
+    """Per column, the mean of finite values other than 0 (one aggregation)."""
+    row = df.agg(*[F.avg(F.when(~_missing(c) & finite(c), F.col(c))).alias(c) for c in cols]).first()
     return {c: row[c] for c in cols}
 
 
@@ -124,9 +131,9 @@ def l2_normalize(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def standard_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Per column mean and sample standard deviation over non-NULL values."""
-    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                 *[F.stddev_samp(c).alias(f"s_{c}") for c in cols]).first()
+    """Per column mean and sample standard deviation over finite values."""
+    row = df.agg(*[F.avg(F.when(finite(c), F.col(c))).alias(f"m_{c}") for c in cols],
+                 *[F.stddev_samp(F.when(finite(c), F.col(c))).alias(f"s_{c}") for c in cols]).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
 
 

@@ -95,3 +95,18 @@ def test_evaluate_example(spark):
     assert row["rows"] == 3
     assert abs(row["accuracy"] - 2 / 3) < 1e-12
     assert abs(row["loss"] - 0.767528) < 1e-6
+
+
+def test_fits_ignore_non_finite_values(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1, 1.0), (2, 3.0), (3, nan), (4, 0.0)], "i int, v double")
+    assert SC.impute_means(df, ["v"]) == {"v": 2.0}
+    stats = SC.standard_stats(df, ["v"])
+    assert stats["v"][0] == 4.0 / 3
+    out = col(SC.standardize(df, stats), "v")
+    assert math.isnan(out[2]) and out[0] < 0 < out[1]
+    x = [2.0, 3.0, 3.0, 5.0, 9.0, 4.0, 2.0]
+    clean = SC.box_cox_fit(spark.createDataFrame([(v,) for v in x], "v double"), ["v"]).first()
+    dirty = SC.box_cox_fit(spark.createDataFrame([(v,) for v in x + [nan, float("inf")]], "v double"),
+                           ["v"]).first()
+    assert clean == dirty
