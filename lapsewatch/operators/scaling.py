@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 
-# Candidate Box-Cox exponents: -5 to 5 in steps of 0.01.
+# Candidate Box-Cox exponents: -5 to 5 in steps of 0.01, then steps of
+# 0.0001 within one coarse step of the best coarse exponent.
 LAMBDA_MIN, LAMBDA_MAX, LAMBDA_STEPS_PER_UNIT = -5, 5, 100
+FINE_STEPS_PER_COARSE_STEP = 100
 
 
 def finite(c) -> "F.Column":
@@ -42,18 +44,8 @@ def shifted(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: (F.col(c) + 1).cast("double") for c in cols})
 
 
-def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Maximum-likelihood Box-Cox exponent per column of already positive values.
-
-    For a column with ``n`` positive values ``x`` and geometric mean ``g``
-    the profile log-likelihood is ``L = -n ln g - n/2 ln var(z)`` with
-    ``z = ((x/g)^lam - 1)/lam`` (``ln(x/g)`` at 0) and population variance;
-    scaling by ``g`` centres z near 0 and keeps large values well
-    conditioned. Only finite positive values take part (NULL, NaN and
-    infinities are left out). Returns ``feature, lambda, n``; a column
-    whose values are all equal gets ``lambda = 1``.
-    """
-    cols = cols or schemas.COUNT_FEATURES
+def _value_histogram(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(feature, x, w) counts of finite positive values, and per-feature n, mean ln x, constancy."""
     long = (df.select(F.explode(F.array(*[
                 F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
                 for c in cols])).alias("v"))
@@ -63,33 +55,70 @@ def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     geo = hist.groupBy("feature").agg(
         F.sum("w").alias("n"), (F.sum(F.col("w") * F.log("x")) / F.sum("w")).alias("log_g"),
         (F.min("x") == F.max("x")).alias("constant"))
-    grid = F.explode(F.sequence(F.lit(LAMBDA_MIN * LAMBDA_STEPS_PER_UNIT),
-                                F.lit(LAMBDA_MAX * LAMBDA_STEPS_PER_UNIT)))
-    lam = F.col("k") / F.lit(float(LAMBDA_STEPS_PER_UNIT))
+    return hist, geo
+
+
+def _best_lambda(hist: DataFrame, geo: DataFrame, steps, lam_of_step) -> DataFrame:
+    """Per feature, the candidate exponent with the largest likelihood.
+
+    ``steps`` generates integer grid steps per histogram row and
+    ``lam_of_step`` maps a step column (and the feature) to an exponent.
+    """
     scaled_log = F.log("x") - F.col("log_g")
-    z = F.when(F.col("k") == 0, scaled_log).otherwise((F.exp(lam * scaled_log) - 1) / lam)
+    z = F.when(F.col("lam") == 0, scaled_log).otherwise((F.exp(F.col("lam") * scaled_log) - 1) / F.col("lam"))
     # geo has one row per feature, so it joins as a broadcast hash table.
     per_lambda = (hist.join(F.broadcast(geo), "feature")
-                  .select("feature", "w", "n", "log_g", "constant", "x", grid.alias("k"))
-                  .select("feature", "k", "w", "n", "log_g", "constant", z.alias("z"))
-                  .groupBy("feature", "k")
+                  .select("feature", "w", "n", "log_g", "constant", "x", steps.alias("k"))
+                  .withColumn("lam", lam_of_step(F.col("k")))
+                  .select("feature", "lam", "w", "n", "log_g", "constant", z.alias("z"))
+                  .groupBy("feature", "lam")
                   .agg(F.first("n").alias("n"), F.first("log_g").alias("log_g"),
                        F.first("constant").alias("constant"),
                        (F.sum(F.col("w") * F.col("z")) / F.first("n")).alias("m1"),
                        (F.sum(F.col("w") * F.col("z") * F.col("z")) / F.first("n")).alias("m2")))
     var = F.col("m2") - F.col("m1") * F.col("m1")
     loglik = -F.col("n") * F.col("log_g") - F.col("n") / 2 * F.log(var)
-    scored = per_lambda.select("feature", "k", "n", "constant", var.alias("var"),
-                               loglik.alias("L"))
+    scored = per_lambda.select("feature", "lam", "n", "constant", var.alias("var"), loglik.alias("L"))
     best = (scored.groupBy("feature")
             .agg(F.first("n").alias("n"), F.first("constant").alias("constant"),
-                 F.max_by("k", F.when((F.col("var") > 0) & finite("L"), F.col("L"))).alias("k")))
-    spread = ~F.col("constant")
-    return best.select(
-        "feature",
-        F.when(spread & F.col("k").isNotNull(), F.col("k") / F.lit(float(LAMBDA_STEPS_PER_UNIT)))
-        .otherwise(F.lit(1.0)).alias("lambda"),
-        F.col("n").cast("bigint").alias("n"))
+                 F.max_by("lam", F.when((F.col("var") > 0) & finite("L"), F.col("L"))).alias("lam")))
+    return best.select("feature",
+                       F.when(~F.col("constant") & F.col("lam").isNotNull(), F.col("lam"))
+                       .otherwise(F.lit(1.0)).alias("lambda"),
+                       F.col("n").cast("bigint").alias("n"))
+
+
+def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Maximum-likelihood Box-Cox exponent per column of already positive values.
+
+    For a column with ``n`` positive values ``x`` and geometric mean ``g``
+    the profile log-likelihood is ``L = -n ln g - n/2 ln var(z)`` with
+    ``z = ((x/g)^lam - 1)/lam`` (``ln(x/g)`` at 0) and population variance;
+    scaling by ``g`` centres z near 0 and keeps large values well
+    conditioned. A coarse pass over [-5, 5] in steps of 0.01 is followed by
+    a fine pass in steps of 0.0001 around each feature's best point. Only
+    finite positive values take part (NULL, NaN and infinities are left
+    out). Returns ``feature, lambda, n``; a column whose values are all
+    equal gets ``lambda = 1``.
+    """
+    cols = cols or schemas.COUNT_FEATURES
+    hist, geo = _value_histogram(df, cols)
+    coarse_steps = F.explode(F.sequence(F.lit(LAMBDA_MIN * LAMBDA_STEPS_PER_UNIT),
+                                        F.lit(LAMBDA_MAX * LAMBDA_STEPS_PER_UNIT)))
+    coarse = {r["feature"]: r["lambda"] for r in _best_lambda(
+        hist, geo, coarse_steps, lambda k: k / F.lit(float(LAMBDA_STEPS_PER_UNIT))).collect()}
+    if not coarse:
+        return _best_lambda(hist, geo, F.explode(F.array(F.lit(0))), lambda k: F.lit(1.0))
+    center = F.lit(None).cast("double")
+    for feature, lam in coarse.items():
+        center = F.when(F.col("feature") == feature, F.lit(float(lam))).otherwise(center)
+    fine = FINE_STEPS_PER_COARSE_STEP
+    fine_steps = F.explode(F.sequence(F.lit(-fine), F.lit(fine)))
+
+    def fine_lambda(k):
+        lam = F.round(center + k / F.lit(float(LAMBDA_STEPS_PER_UNIT * fine)), 6)
+        return F.least(F.greatest(lam, F.lit(float(LAMBDA_MIN))), F.lit(float(LAMBDA_MAX)))
+    return _best_lambda(hist, geo, fine_steps, fine_lambda)
 
 
 def box_cox_transform(df: DataFrame, lambdas: dict[str, float]) -> DataFrame:
