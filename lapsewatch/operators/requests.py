@@ -48,7 +48,7 @@ def lookup_predictions(validated: DataFrame, latest: DataFrame) -> DataFrame:
     asked = validated.where((F.col("route") == "prediction") & (F.col("status") == "ok"))
     known = latest.select("client_id", F.col("prediction").alias("_p"), F.lit(True).alias("_found"))
     return (asked.join(known, "client_id", "left")
-            .select("request_id", "client_id", "tstamp",
+            .select("request_id", "route", "status", "client_id", "tstamp",
                     F.coalesce("_found", F.lit(False)).alias("found"),
                     F.col("_p").alias("prediction")))
 
@@ -74,57 +74,78 @@ def page_answers(validated: DataFrame, history: DataFrame, page_size: int = 100)
     start offset is the number of that day's ids sorted at or before the
     cursor, found by sorting requests in among the ids
     (:func:`running_max_before`); the next cursor is the id at offset +
-    page size, found by an equi-join on (day, position).
+    page size, found by an equi-join on (day, position). Request columns
+    travel with the probes, so no join on the request id is needed.
     """
     asked = (validated.where((F.col("route") == "predictions") & (F.col("status") == "ok"))
-             .select("request_id", request_date().alias("_day"), F.col("page")))
+             .select("request_id", "route", "status", request_date().alias("_day"), F.col("page")))
     ranked = positions(history.select(F.col("prediction_date").alias("_day"), "client_id"),
-                       ["client_id"], ["_day"], name="_pos", count_name="_n")
-    day_sizes = ranked.groupBy("_day").agg(F.max("_n").alias("_n"))
+                       ["client_id"], ["_day"], name="_pos")
+    day_sizes = history.groupBy(F.col("prediction_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    carried = ["request_id", "route", "status"]
     probes = asked.where(F.col("page").isNotNull()).select(
         "_day", F.col("page").alias("_key"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_pos"), "request_id")
+        F.lit(None).cast("long").alias("_pos"), *carried)
     data = ranked.select("_day", F.col("client_id").alias("_key"), F.lit(0).alias("_kind"),
                          F.col("_pos").cast("long").alias("_pos"),
-                         F.lit(None).cast("long").alias("request_id"))
+                         *[F.lit(None).cast(t).alias(c) for c, t in
+                           [("request_id", "long"), ("route", "string"), ("status", "string")]])
     located = (running_max_before(data.unionByName(probes), ["_day"], ["_key", "_kind"], "_pos",
                                   "_before")
                .where(F.col("_kind") == 1)
-               .select("request_id", F.coalesce("_before", F.lit(0)).alias("_start")))
-    starts = asked.join(located, "request_id", "left").withColumn(
-        "_start", F.coalesce("_start", F.lit(0).cast("long")))
+               .select(*carried, "_day", F.coalesce("_before", F.lit(0).cast("long")).alias("_start")))
+    first_pages = asked.where(F.col("page").isNull()).select(
+        *carried, "_day", F.lit(0).cast("long").alias("_start"))
+    starts = located.unionByName(first_pages)
     sized = starts.join(day_sizes, "_day", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     cursor_at = ranked.select("_day", F.col("_pos").alias("_at"), F.col("client_id").alias("next_cursor"))
     answered = sized.withColumn("_at", F.col("_start") + page_size).join(
         cursor_at, ["_day", "_at"], "left")
     return answered.select(
-        "request_id",
+        *carried,
+        F.lit(None).cast("boolean").alias("found"),
+        F.lit(None).cast("double").alias("prediction"),
         F.greatest(F.lit(0), F.least(F.lit(page_size), F.col("_n") - F.col("_start")))
         .cast("int").alias("rows_returned"),
         F.when(F.col("_n") > F.col("_start") + page_size, F.col("next_cursor"))
         .alias("next_cursor"))
 
 
+ROUTES = ("prediction", "predictions", "statistics", "models")
+
+
 def serve_lookup_batch(validated: DataFrame, latest: DataFrame, history: DataFrame,
                        stats: DataFrame, model_rows: int, page_size: int = 100) -> DataFrame:
-    """Answer requests of all four routes; columns that do not apply are NULL."""
+    """Answer requests of all four routes; columns that do not apply are NULL.
+
+    Each route is answered from its own requests and the parts are
+    unioned, since every request belongs to exactly one route.
+    """
+    ok = F.col("status") == "ok"
+    none_int = F.lit(None).cast("int")
+    none_text = F.lit(None).cast("string")
     lookups = lookup_predictions(validated, latest).select(
-        "request_id", F.col("found").alias("_pf"), F.col("prediction").alias("_pp"))
+        "request_id", "route", "status", "found", "prediction",
+        none_int.alias("rows_returned"), none_text.alias("next_cursor"))
     pages = page_answers(validated, history, page_size)
     days = stats.select(F.col("prediction_date").alias("_sd"), F.lit(True).alias("_sf")).distinct()
-    stat_req = (validated.where((F.col("route") == "statistics") & (F.col("status") == "ok"))
-                .select("request_id", request_date().alias("_sd"))
-                .join(days, "_sd", "left")
-                .select("request_id", F.coalesce("_sf", F.lit(False)).alias("_sf")))
-    out = (validated.select("request_id", "route", "status")
-           .join(lookups, "request_id", "left")
-           .join(pages, "request_id", "left")
-           .join(stat_req, "request_id", "left"))
-    is_models = (F.col("route") == "models") & (F.col("status") == "ok")
-    return out.select(
-        "request_id", "route", "status",
-        F.coalesce("_pf", "_sf").alias("found"),
-        F.col("_pp").alias("prediction"),
-        F.when(is_models, F.lit(model_rows)).otherwise(F.col("rows_returned"))
-        .cast("int").alias("rows_returned"),
-        "next_cursor")
+    statistics = (validated.where((F.col("route") == "statistics") & ok)
+                  .select("request_id", "route", "status", request_date().alias("_sd"))
+                  .join(days, "_sd", "left")
+                  .select("request_id", "route", "status",
+                          F.coalesce("_sf", F.lit(False)).alias("found"),
+                          F.lit(None).cast("double").alias("prediction"),
+                          none_int.alias("rows_returned"), none_text.alias("next_cursor")))
+    models = (validated.where((F.col("route") == "models") & ok)
+              .select("request_id", "route", "status", F.lit(None).cast("boolean").alias("found"),
+                      F.lit(None).cast("double").alias("prediction"),
+                      F.lit(model_rows).cast("int").alias("rows_returned"),
+                      none_text.alias("next_cursor")))
+    answered_route = F.coalesce(F.col("route").isin(*ROUTES), F.lit(False))
+    rest = (validated.where(~(ok & answered_route))
+            .select("request_id", "route", "status", F.lit(None).cast("boolean").alias("found"),
+                    F.lit(None).cast("double").alias("prediction"), none_int.alias("rows_returned"),
+                    none_text.alias("next_cursor")))
+    return (lookups.unionByName(pages).unionByName(statistics).unionByName(models)
+            .unionByName(rest))

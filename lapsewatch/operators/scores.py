@@ -52,15 +52,17 @@ def predictions_pages(history: DataFrame, page_size: int = 100) -> DataFrame:
 
     ``cursor`` is the id of the last row of the row's page when a later
     page exists that day. Positions come from :func:`positions`, so no
-    day is ranked inside a single task.
+    day is ranked inside a single task; the last id of a page is the
+    largest id of its (at most ``page_size``) rows.
     """
     ranked = positions(history.select("prediction_date", "client_id", "prediction"),
                        ["client_id"], ["prediction_date"], name="_pos", count_name="_n")
-    ranked = ranked.withColumn("page", (F.floor((F.col("_pos") - 1) / page_size) + 1).cast("int"))
-    ends = (ranked.where((F.col("_pos") % page_size == 0) & (F.col("_pos") < F.col("_n")))
-            .select("prediction_date", "page", F.col("client_id").alias("cursor")))
-    return (ranked.join(ends, ["prediction_date", "page"], "left")
-            .select("prediction_date", "client_id", "prediction", "page", "cursor"))
+    page = (F.floor((F.col("_pos") - 1) / page_size) + 1).cast("int")
+    ranked = ranked.withColumn("page", page)
+    page_rows = Window.partitionBy("prediction_date", "page")
+    more = F.col("page") * F.lit(page_size) < F.col("_n")
+    return ranked.select("prediction_date", "client_id", "prediction", "page",
+                         F.when(more, F.max("client_id").over(page_rows)).alias("cursor"))
 
 
 def _client_days():

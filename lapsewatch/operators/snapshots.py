@@ -21,17 +21,27 @@ _LATEST_VALUES = ["is_mobile", "is_desktop", "is_tablet"]
 
 
 def latest_writes(store: DataFrame, key: list[str] | None = None,
-                  order: str = "ingested_at") -> DataFrame:
+                  order: str = "ingested_at", columns: list[str] | None = None) -> DataFrame:
     """One row per key: the write with the greatest ``order`` value, as stored.
 
     Exact duplicate writes collapse; applying the same writes again gives
-    the same rows. Column order is kept.
+    the same rows. ``columns`` limits the carried values (and so the
+    columns read from the scan); by default all are kept, in their order.
     """
     key = key or schemas.SNAPSHOT_KEY
-    values = [c for c in store.columns if c not in key]
+    wanted = columns or store.columns
+    values = [c for c in wanted if c not in key]
     newest = (store.groupBy(*key)
               .agg(F.max_by(F.struct(*values), F.col(order)).alias("_w")))
-    return newest.select(*key, *[F.col("_w")[c].alias(c) for c in values]).select(*store.columns)
+    out = newest.select(*key, *[F.col("_w")[c].alias(c) for c in values])
+    return out.select(*[c for c in store.columns if c in wanted])
+
+
+# Columns consolidation reads from a snapshot store.
+CONSOLIDATION_COLUMNS = {
+    True: schemas.SNAPSHOT_KEY + schemas.SNAPSHOT_COUNTS + _LATEST_VALUES + ["days_since_last_session"],
+    False: schemas.SNAPSHOT_KEY + schemas.SNAPSHOT_COUNTS + _LATEST_VALUES,
+}
 
 
 def _newest_row(cols: list[str]):

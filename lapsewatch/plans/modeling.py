@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.operators import labeling, model as M, scaling as SC, snapshots as SN
 from lapsewatch.plans.runs import RUN_DAY, SEED, Run, new_hash
-from lapsewatch.plans.snapshots import current_store
+from lapsewatch.plans.snapshots import consolidation_input
 
 # Exponents of the fixed-parameter Box-Cox report.
 DEFAULT_LAMBDAS = {"bounces": 0.5, "events": 0.0, "page_views": -1.0, "sessions": 0.25}
@@ -27,7 +27,7 @@ def label_consolidated(consolidated: DataFrame) -> tuple[DataFrame, float | None
 
 def labeled_training_clients(run: Run, tables: str) -> tuple[DataFrame, float | None]:
     consolidated = run.stage(
-        SN.consolidate(current_store(run.spark, tables, "training_snapshots"), training=True),
+        SN.consolidate(consolidation_input(run.spark, tables, True), training=True),
         "consolidated")
     labeled, threshold = label_consolidated(consolidated)
     return run.stage(labeled, "labeled"), threshold
@@ -49,7 +49,7 @@ def box_cox_lambda_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _consolidated_training(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.consolidate(current_store(spark, tables, "training_snapshots"), training=True)
+    return SN.consolidate(consolidation_input(spark, tables, True), training=True)
 
 
 def box_cox_transform(spark: SparkSession, tables: str, lambdas: dict | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def scale_prediction(run: Run, features: DataFrame) -> DataFrame:
 
 def scale_prediction_features(spark: SparkSession, tables: str) -> DataFrame:
     run = Run.start(spark, "scale_prediction_features")
-    feats = SN.feature_table(SN.consolidate(current_store(spark, tables, "prediction_snapshots"),
+    feats = SN.feature_table(SN.consolidate(consolidation_input(spark, tables, False),
                                             training=False))
     return scale_prediction(run, feats)
 
@@ -159,6 +159,6 @@ def score_clients(spark: SparkSession, tables: str) -> DataFrame:
     """Churn probability of every prediction client from the saved training model."""
     run, _, _, path, _ = _trained(spark, tables, "score_clients")
     model = M.load_model(spark, path)
-    feats = SN.feature_table(SN.consolidate(current_store(spark, tables, "prediction_snapshots"),
+    feats = SN.feature_table(SN.consolidate(consolidation_input(spark, tables, False),
                                             training=False))
     return M.score(scale_prediction(run, feats), model)

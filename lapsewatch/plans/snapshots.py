@@ -10,9 +10,15 @@ from lapsewatch.plans.runs import Run
 from lapsewatch.sources.tables import read_table
 
 
-def current_store(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The snapshot table reduced to its newest write per key."""
-    return SN.latest_writes(read_table(spark, tables, name))
+def current_store(spark: SparkSession, tables: str, name: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """The snapshot table reduced to its newest write per key (optionally only ``columns``)."""
+    return SN.latest_writes(read_table(spark, tables, name), columns=columns)
+
+
+def consolidation_input(spark: SparkSession, tables: str, training: bool) -> DataFrame:
+    name = "training_snapshots" if training else "prediction_snapshots"
+    return current_store(spark, tables, name, SN.CONSOLIDATION_COLUMNS[training])
 
 
 def _upsert_store(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -33,19 +39,21 @@ def upsert_prediction_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def consolidate_training_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.consolidate(current_store(spark, tables, "training_snapshots"), training=True)
+    return SN.consolidate(consolidation_input(spark, tables, True), training=True)
 
 
 def consolidate_prediction_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.consolidate(current_store(spark, tables, "prediction_snapshots"), training=False)
+    return SN.consolidate(consolidation_input(spark, tables, False), training=False)
 
 
 def snapshot_totals(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.snapshot_totals(current_store(spark, tables, "training_snapshots"))
+    return SN.snapshot_totals(current_store(
+        spark, tables, "training_snapshots", schemas.SNAPSHOT_KEY + schemas.SNAPSHOT_COUNTS))
 
 
 def snapshot_latest_values(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.snapshot_latest_values(current_store(spark, tables, "training_snapshots"))
+    return SN.snapshot_latest_values(current_store(
+        spark, tables, "training_snapshots", SN.CONSOLIDATION_COLUMNS[True]))
 
 
 def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +61,8 @@ def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_avg_recency(spark: SparkSession, tables: str) -> DataFrame:
-    return SN.snapshot_avg_recency(current_store(spark, tables, "training_snapshots"))
+    return SN.snapshot_avg_recency(current_store(
+        spark, tables, "training_snapshots", schemas.SNAPSHOT_KEY + ["days_since_last_session"]))
 
 
 def churn_threshold(spark: SparkSession, tables: str) -> DataFrame:
