@@ -81,7 +81,7 @@ class ChurnModel:
 
 def fit_churn_model(train: DataFrame, label: str = "churned",
                     features: list[str] | None = None, max_iter: int = 100,
-                    tol: float = 1e-8) -> tuple[ChurnModel, LogisticRegressionModel]:
+                    tol: float = 1e-6) -> tuple[ChurnModel, LogisticRegressionModel]:
     """Unregularised logistic regression on the complete training rows.
 
     Raises ``ValueError`` when there are no rows or only one class.

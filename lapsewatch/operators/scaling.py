@@ -88,37 +88,50 @@ def _best_lambda(hist: DataFrame, geo: DataFrame, steps, lam_of_step) -> DataFra
                        F.col("n").cast("bigint").alias("n"))
 
 
-def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Maximum-likelihood Box-Cox exponent per column of already positive values.
+def fit_box_cox(df: DataFrame, cols: list[str] | None = None) -> dict[str, tuple[float, int]]:
+    """Maximum-likelihood Box-Cox exponent and value count per column of positive values.
 
     For a column with ``n`` positive values ``x`` and geometric mean ``g``
     the profile log-likelihood is ``L = -n ln g - n/2 ln var(z)`` with
     ``z = ((x/g)^lam - 1)/lam`` (``ln(x/g)`` at 0) and population variance;
     scaling by ``g`` centres z near 0 and keeps large values well
     conditioned. A coarse pass over [-5, 5] in steps of 0.01 is followed by
-    a fine pass in steps of 0.0001 around each feature's best point. Only
-    finite positive values take part (NULL, NaN and infinities are left
-    out). Returns ``feature, lambda, n``; a column whose values are all
-    equal gets ``lambda = 1``.
+    a fine pass in steps of 0.0001 around each feature's best point; both
+    read one persisted histogram of distinct values. Only finite positive
+    values take part (NULL, NaN and infinities are left out). A column
+    whose values are all equal gets ``lambda = 1``; a column without values
+    is absent.
     """
     cols = cols or schemas.COUNT_FEATURES
     hist, geo = _value_histogram(df, cols)
-    coarse_steps = F.explode(F.sequence(F.lit(LAMBDA_MIN * LAMBDA_STEPS_PER_UNIT),
-                                        F.lit(LAMBDA_MAX * LAMBDA_STEPS_PER_UNIT)))
-    coarse = {r["feature"]: r["lambda"] for r in _best_lambda(
-        hist, geo, coarse_steps, lambda k: k / F.lit(float(LAMBDA_STEPS_PER_UNIT))).collect()}
-    if not coarse:
-        return _best_lambda(hist, geo, F.explode(F.array(F.lit(0))), lambda k: F.lit(1.0))
-    center = F.lit(None).cast("double")
-    for feature, lam in coarse.items():
-        center = F.when(F.col("feature") == feature, F.lit(float(lam))).otherwise(center)
-    fine = FINE_STEPS_PER_COARSE_STEP
-    fine_steps = F.explode(F.sequence(F.lit(-fine), F.lit(fine)))
-
-    def fine_lambda(k):
-        lam = F.round(center + k / F.lit(float(LAMBDA_STEPS_PER_UNIT * fine)), 6)
-        return F.least(F.greatest(lam, F.lit(float(LAMBDA_MIN))), F.lit(float(LAMBDA_MAX)))
-    return _best_lambda(hist, geo, fine_steps, fine_lambda)
+    hist = hist.persist()
+    try:
+        coarse_steps = F.explode(F.sequence(F.lit(LAMBDA_MIN * LAMBDA_STEPS_PER_UNIT),
+                                            F.lit(LAMBDA_MAX * LAMBDA_STEPS_PER_UNIT)))
+        coarse = {r["feature"]: r["lambda"] for r in _best_lambda(
+            hist, geo, coarse_steps, lambda k: k / F.lit(float(LAMBDA_STEPS_PER_UNIT))).collect()}
+        if not coarse:
+            return {}
+        center = F.lit(None).cast("double")
+        for feature, lam in coarse.items():
+            center = F.when(F.col("feature") == feature, F.lit(float(lam))).otherwise(center)
+        fine = FINE_STEPS_PER_COARSE_STEP
+        fine_steps = F.explode(F.sequence(F.lit(-fine), F.lit(fine)))
+
+        def fine_lambda(k):
+            lam = F.round(center + k / F.lit(float(LAMBDA_STEPS_PER_UNIT * fine)), 6)
+            return F.least(F.greatest(lam, F.lit(float(LAMBDA_MIN))), F.lit(float(LAMBDA_MAX)))
+        rows = _best_lambda(hist, geo, fine_steps, fine_lambda).collect()
+        return {r["feature"]: (float(r["lambda"]), int(r["n"])) for r in rows}
+    finally:
+        hist.unpersist()
+
+
+def box_cox_fit(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """:func:`fit_box_cox` as a table ``feature, lambda, n`` (one row per fitted feature)."""
+    fitted = fit_box_cox(df, cols)
+    return df.sparkSession.createDataFrame(
+        [(f, lam, n) for f, (lam, n) in fitted.items()], "feature string, lambda double, n bigint")
 
 
 def box_cox_transform(df: DataFrame, lambdas: dict[str, float]) -> DataFrame:
@@ -234,8 +247,8 @@ def fit_scaling(df: DataFrame, impute: bool = True,
     fitted stage.
     """
     counts = counts or list(schemas.COUNT_FEATURES)
-    fit = box_cox_fit(shifted(df.select(*counts), counts), counts).collect()
-    lambdas = {r["feature"]: float(r["lambda"]) for r in fit}
+    fit = fit_box_cox(shifted(df.select(*counts), counts), counts)
+    lambdas = {feature: lam for feature, (lam, _) in fit.items()}
     for c in counts:
         lambdas.setdefault(c, 1.0)
     transformed = box_cox_transform(df.select(*counts), lambdas)

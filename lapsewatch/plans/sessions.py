@@ -136,6 +136,7 @@ def session_quality_audit(spark: SparkSession, tables: str) -> DataFrame:
     raw = sessions_table(spark, tables)
     distinct = run.stage(audit.distinct_rows(raw), "distinct_rows")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (audit.quarantine_rows(distinct, raw.columns, parts)
+    # Rebalance groups each day's rows into few files while splitting very large days.
+    (audit.quarantine_rows(distinct, raw.columns, parts).hint("rebalance", "date")
      .write.partitionBy("date").parquet(run.path("tables", "quarantine")))
     return audit.audit_counts(distinct)
