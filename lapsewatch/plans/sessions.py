@@ -130,13 +130,32 @@ def approx_daily_active_clients(spark: SparkSession, tables: str) -> DataFrame:
 
 def session_quality_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per day by the first rule they break; rows that are not ok go to a quarantine table."""
+    return audit_sessions(spark, tables)[0]
+
+
+def audit_sessions(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
+    """The audit counts and the folder of the quarantine table written by the run."""
     from lapsewatch.operators import audit
+    from lapsewatch.utils import broadcast_if_small
 
     run = Run.start(spark, "session_quality_audit")
     raw = sessions_table(spark, tables)
-    distinct = run.stage(audit.distinct_rows(raw), "distinct_rows")
+    columns = raw.columns
+    fp = audit.fingerprinted(raw)
+    counts = run.stage(audit.fingerprint_counts(fp), "fingerprints")
+    singles = counts.where(F.col("_n") == 1)
+    candidates = counts.where(F.col("_n") > 1).select("_h1", "_h2").distinct()
+    candidates = broadcast_if_small(run.stage(candidates, "candidates"), 5_000_000)
+    repeated = fp.join(candidates, ["_h1", "_h2"], "left_semi").select(*columns)
+    distinct = run.stage(audit.distinct_rows(repeated), "repeated_rows")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lone_broken = (fp.where(F.col("_reason") != "ok")
+                   .join(candidates, ["_h1", "_h2"], "left_anti")
+                   .select(*columns, F.col("_reason").alias("reason")))
+    quarantine = lone_broken.unionByName(audit.quarantine_rows(distinct, columns, parts))
     # Rebalance groups each day's rows into few files while splitting very large days.
-    (audit.quarantine_rows(distinct, raw.columns, parts).hint("rebalance", "date")
-     .write.partitionBy("date").parquet(run.path("tables", "quarantine")))
-    return audit.audit_counts(distinct)
+    quarantine_path = run.path("tables", "quarantine")
+    (quarantine.hint("rebalance", "date")
+     .write.partitionBy("date").parquet(quarantine_path))
+    singles_per_day = singles.groupBy("date", "_reason").agg(F.sum("_n").alias("_n"))
+    return audit.audit_counts(distinct, singles_per_day), quarantine_path

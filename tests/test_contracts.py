@@ -232,3 +232,11 @@ def test_client_device_law(spark, sf001):
     assert set(dev) == set(options)
     for cid, d in dev.items():
         assert d in options[cid] and (d is not None or options[cid] == {None})
+
+
+def test_audit_quarantine_matches_counts(spark, sf001):
+    counts, path = sessions.audit_sessions(spark, sf001)
+    expected = {(r["date"], r["reason"]): r["rows"] for r in counts.collect() if r["reason"] != "ok"}
+    table = spark.read.parquet(path).withColumn("date", F.col("date").cast("string"))
+    got = {(r["date"], r["reason"]): r["count"] for r in table.groupBy("date", "reason").count().collect()}
+    assert got == expected

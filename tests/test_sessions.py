@@ -96,3 +96,25 @@ def test_rollup_ignores_partitioning(spark):
     one = sorted(map(tuple, S.client_features(df.coalesce(1), WWW, *WINDOW).collect()))
     many = sorted(map(tuple, S.client_features(df.repartition(7), WWW, *WINDOW).collect()))
     assert one == many
+
+
+def test_audit_counts_and_quarantine(spark, tmp_path):
+    from lapsewatch.operators import audit
+    from tests.fixtures import session
+    # Made-up rows: one row copied three times, one broken row copied twice, singles.
+    a = session("a", "20240101", 1, 2, 1, 5, None, "desktop", ["h"])
+    b = session(None, "20240101", 1, 2, 1, 5, None, "desktop", ["h"])
+    c = session("c", "20240102", None, 2, 1, 5, None, "desktop", ["h"])
+    d = session("d", "20240102", 1, 1, 3, 5, None, "desktop", ["h"])
+    e = session("e", "20240102", 1, 1, 1, 5, None, "desktop", [])
+    df = sessions_df(spark, [a, a, a, b, b, c, d, e])
+    distinct = audit.distinct_rows(df)
+    counts = {(r["date"], r["reason"]): r["rows"] for r in audit.audit_counts(distinct).collect()}
+    assert counts == {("20240101", "ok"): 1, ("20240101", "duplicate"): 3,
+                      ("20240101", "no_client"): 1, ("20240102", "not_a_visit"): 1,
+                      ("20240102", "pageviews_exceed_hits"): 1, ("20240102", "no_hits"): 1}
+    q = audit.quarantine_rows(distinct, df.columns, 3, chunk=1)
+    got = sorted(((r["clientId"], r["reason"]) for r in q.collect()), key=str)
+    assert got == sorted([("a", "duplicate"), ("a", "duplicate"), (None, "duplicate"),
+                          (None, "no_client"), ("c", "not_a_visit"), ("d", "pageviews_exceed_hits"),
+                          ("e", "no_hits")], key=str)
