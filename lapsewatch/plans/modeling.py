@@ -29,8 +29,8 @@ def labeled_training_clients(run: Run, tables: str) -> tuple[DataFrame, float |
     consolidated = run.stage(
         SN.consolidate(consolidation_input(run.spark, tables, True), training=True),
         "consolidated")
-    labeled, threshold = label_consolidated(consolidated)
-    return run.stage(labeled, "labeled"), threshold
+    # Labels are a projection of the staged consolidation with one literal threshold.
+    return label_consolidated(consolidated)
 
 
 def labeled_clients(spark: SparkSession, tables: str) -> DataFrame:

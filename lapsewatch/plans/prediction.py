@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.operators import model as M, registry as R, scores as SCO, snapshots as SN
+from lapsewatch.operators.scaling import ScalingModel, scaled_output
 from lapsewatch.plans.modeling import model_path, scale_prediction
 from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, TRAINING_DAYS, Run
 from lapsewatch.plans.sessions import sessions_table
@@ -51,20 +52,30 @@ def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
 
 def predict(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.date,
             training_days: int = TRAINING_DAYS, prediction_days: int = PREDICTION_DAYS,
-            host: str = HOST) -> DataFrame:
-    """Score the prediction window of ``run_day`` with the newest valid model and publish."""
+            host: str = HOST, reuse_scaling: bool = False) -> DataFrame:
+    """Score the prediction window of ``run_day`` with the newest valid model and publish.
+
+    By default the scaling is refitted on the prediction clients; with
+    ``reuse_scaling`` the parameters saved by the model's training run are
+    applied instead, so training and scoring share one transform.
+    """
     spark = run.spark
     chosen = R.latest_valid_model(registry.read()).collect()
     if not chosen:
         raise NoValidModel("no valid model in the registry")
-    model = M.load_model(spark, model_path(run, chosen[0]["day_as_str"], chosen[0]["unique_hash"]))
+    path = model_path(run, chosen[0]["day_as_str"], chosen[0]["unique_hash"])
+    model = M.load_model(spark, path)
     store = run.table("prediction_snapshots", schemas.PREDICTION_SNAPSHOTS)
     store.truncate()
     current = ingest_extract(run, sessions, store, "prediction", run_day, training_days,
                              prediction_days, host)
     feats = SN.feature_table(SN.consolidate(current, training=False))
-    scored = M.score(scale_prediction(run, feats), model) \
-        .withColumn("prediction_date", F.lit(run_day))
+    if reuse_scaling:
+        saved = ScalingModel.load(spark, f"{path}/scaling")
+        scaled = scaled_output(saved.transform(run.stage(feats, "prediction_features")), ["client_id"])
+    else:
+        scaled = scale_prediction(run, feats)
+    scored = M.score(scaled, model).withColumn("prediction_date", F.lit(run_day))
     scores = run.stage(scored, "scores")
     publish_scores(run, scores, run_day)
     return scores

@@ -240,3 +240,24 @@ def test_audit_quarantine_matches_counts(spark, sf001):
     table = spark.read.parquet(path).withColumn("date", F.col("date").cast("string"))
     got = {(r["date"], r["reason"]): r["count"] for r in table.groupBy("date", "reason").count().collect()}
     assert got == expected
+
+
+def test_predict_can_reuse_training_scaling(spark, sf001):
+    from lapsewatch.plans.runs import RUN_DAY, Run
+    from lapsewatch.plans.sessions import sessions_table
+    run = Run.start(spark, "test_reuse")
+    reg, _ = training.train_and_register(run, spark, sf001)
+    scores = prediction.predict(run, sessions_table(spark, sf001), reg, RUN_DAY, reuse_scaling=True)
+    assert scores.count() == sessions.prediction_client_features(spark, sf001).count()
+    assert scores.where("prediction <= 0 OR prediction >= 1").count() == 0
+
+
+def test_predict_fails_without_valid_model(spark, sf001):
+    from lapsewatch.plans.runs import RUN_DAY, Run
+    from lapsewatch.plans.sessions import sessions_table
+    run = Run.start(spark, "test_no_model")
+    reg = run.table("model_registry", schemas.MODEL_REGISTRY)
+    reg.write(registry.model_registry(spark, sf001).where("NOT is_model_valid"))
+    with pytest.raises(prediction.NoValidModel):
+        prediction.predict(run, sessions_table(spark, sf001), reg, RUN_DAY)
+    assert not run.table("latest_predictions", schemas.LATEST_PREDICTIONS).versions()
