@@ -64,19 +64,22 @@ def positions(df: DataFrame, order: list[str], groups: list[str] | None = None,
 
 
 def running_max_before(df: DataFrame, groups: list[str], order: list[str], value: str,
-                       name: str, num_partitions: int | None = None) -> DataFrame:
+                       name: str, num_partitions: int | None = None,
+                       inclusive: bool = True) -> DataFrame:
     """Add, per row, the maximum of ``value`` over rows of its group at or before it in ``order``.
 
     Rows whose ``value`` is NULL take part only as probes. Used as an
     as-of lookup: probe rows learn the largest position of the data rows
-    sorted before them.
+    sorted before them. With ``inclusive=False`` the row itself is left
+    out, which for a value rising with ``order`` gives the previous row's
+    value (a lag that never needs the whole group in one task).
     """
     shared_dir(df.sparkSession)
     chunks = (_range_sorted(df, groups + order, num_partitions)
               .withColumn("_b", F.spark_partition_id())
               .checkpoint(eager=True))
     inside = (Window.partitionBy(*groups, "_b").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
     local = chunks.withColumn("_local", F.max(value).over(inside))
     chunk_max = chunks.groupBy(*groups, "_b").agg(F.max(value).alias("_cm"))
     before = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_b") \

@@ -94,7 +94,7 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFram
     An anti-join on the keys (skewed keys are split by adaptive execution)
     followed by a union; no row is compared with more than its own key.
     """
-    kept = current.join(incoming.select(*keys).distinct(), keys, "left_anti")
+    kept = current.join(incoming.select(*keys), keys, "left_anti")
     return kept.unionByName(incoming.select(*current.columns))
 
 
