@@ -125,9 +125,9 @@ def evaluate(scored: DataFrame, label: str = "churned", by: str = "split") -> Da
 def save_model(spark: SparkSession, fitted: LogisticRegressionModel, features: list[str],
                path: str) -> None:
     """Save the MLlib model and its feature order under ``path``."""
-    fitted.write().overwrite().save(f"{path}/model")
+    fitted.write().save(f"{path}/model")
     spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/features")
+        .coalesce(1).write.mode("errorifexists").json(f"{path}/features")
 
 
 def load_model(spark: SparkSession, path: str) -> ChurnModel:

@@ -226,7 +226,7 @@ class ScalingModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the parameters as a one-row JSON table at ``path``."""
         spark.createDataFrame([(self.to_json(),)], "params string").coalesce(1) \
-            .write.mode("overwrite").json(path)
+            .write.mode("errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScalingModel":

@@ -32,6 +32,7 @@ class Run:
 
     spark: SparkSession
     root: str
+    stages_written: int = 0
 
     @classmethod
     def start(cls, spark: SparkSession, job: str) -> "Run":
@@ -43,8 +44,9 @@ class Run:
         Cuts the lineage: later steps (and retries after a lost executor)
         read the stage instead of recomputing it.
         """
-        path = f"{self.root}/stages/{name}"
-        df.write.mode("overwrite").parquet(path)
+        self.stages_written += 1
+        path = f"{self.root}/stages/{self.stages_written:03d}-{name}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def table(self, name: str, schema, partition_by=None) -> VersionedTable:

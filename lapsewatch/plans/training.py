@@ -109,7 +109,7 @@ def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.d
     labeled = run.stage(labeled, "labeled_features")
     path = model_path(run, day, unique_hash)
     spark.createDataFrame([(threshold,)], "threshold double").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/threshold")
+        .write.mode("errorifexists").json(f"{path}/threshold")
     scaled, scaling = scale_training(run, labeled)
     scaling.save(spark, f"{path}/scaling")
     model, fitted, with_split = fit_on_split(run, scaled, seed)
