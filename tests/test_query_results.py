@@ -76,7 +76,7 @@ def numpy_lambda(x):
     return best
 
 
-def reference_scaling(pdf):
+def numpy_scaling(pdf):
     out = pdf.copy()
     counts = schemas.COUNT_FEATURES
     for c in counts:
@@ -100,7 +100,7 @@ def reference_scaling(pdf):
 
 def test_scale_training_features_against_numpy(spark, sf001):
     labeled = modeling.labeled_clients(spark, sf001).toPandas().set_index("client_id")
-    expected = reference_scaling(labeled)
+    expected = numpy_scaling(labeled)
     got = modeling.scale_training_features(spark, sf001).toPandas().set_index("client_id")
     assert len(got) == len(expected)
     for c in schemas.MODEL_FEATURES:
