@@ -65,6 +65,24 @@ def predictions_pages(history: DataFrame, page_size: int = 100) -> DataFrame:
                          F.when(more, F.max("client_id").over(page_rows)).alias("cursor"))
 
 
+def predictions_page(history: DataFrame, day, after: str | None = None,
+                     page_size: int = 100) -> tuple[DataFrame, str | None]:
+    """One page of a day's scores after cursor ``after`` and the next cursor, if any.
+
+    A keyset page: ids greater than ``after`` in text order, at most
+    ``page_size`` of them; reading one row more tells whether another page
+    follows. The day filter reaches the scan and the limit keeps only
+    ``page_size + 1`` rows per task.
+    """
+    rows = history.where(F.col("prediction_date") == F.lit(day))
+    if after is not None:
+        rows = rows.where(F.col("client_id") > F.lit(after))
+    head = rows.select("client_id", "prediction").orderBy("client_id").limit(page_size + 1).collect()
+    page = head[:page_size]
+    cursor = page[-1]["client_id"] if len(head) > page_size else None
+    return history.sparkSession.createDataFrame(page, "client_id string, prediction double"), cursor
+
+
 def _client_days():
     return Window.partitionBy("client_id").orderBy("prediction_date")
 
