@@ -21,16 +21,6 @@ def history(spark: SparkSession, tables: str) -> DataFrame:
     return SC.publish_history(score_writes(spark, tables))
 
 
-def history_by_client(spark: SparkSession, tables: str) -> DataFrame:
-    """The history hash-partitioned by client, ready for per-client sequences.
-
-    One client holds at most a row per scored day (plus reruns), so one
-    shuffle by client serves both the newest-write reduction and the
-    per-client window that follows it.
-    """
-    return SC.publish_history(score_writes(spark, tables).repartition("client_id"))
-
-
 def publish(run: Run, writes: DataFrame) -> DataFrame:
     """Publish score writes: replace the written days of the by-date history, upsert latest.
 
@@ -79,11 +69,16 @@ def predictions_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def client_score_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    return SC.client_score_timeline(history_by_client(spark, tables))
+    """Per-client score sequences.
+
+    Reruns collapse first, combined map-side, so the per-client window
+    only ever sees one row per client and scored day.
+    """
+    return SC.client_score_timeline(history(spark, tables))
 
 
 def risk_transitions(spark: SparkSession, tables: str) -> DataFrame:
-    return SC.risk_transitions(SC.risk_buckets(history_by_client(spark, tables)))
+    return SC.risk_transitions(risk_buckets(spark, tables))
 
 
 def stale_latest_scores(spark: SparkSession, tables: str) -> DataFrame:

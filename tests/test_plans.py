@@ -41,8 +41,10 @@ def test_no_python_evaluation(spark, sf001, build):
 
 
 @pytest.mark.parametrize("build", [scores.client_score_timeline, scores.risk_transitions])
-def test_client_sequences_shuffle_once_by_client(spark, sf001, build):
+def test_client_windows_see_deduplicated_rows(spark, sf001, build):
+    """Reruns are reduced (with a map-side partial step) before the per-client window."""
     text = plan(build(spark, sf001))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning")]
-    assert exchanges[0].startswith("Arguments: hashpartitioning(client_id")
-    assert not any("client_id" in e for e in exchanges[1:])
+    assert exchanges[0].startswith("Arguments: hashpartitioning(prediction_date")
+    assert exchanges[1].startswith("Arguments: hashpartitioning(client_id")
+    assert "partial_max_by" in text
