@@ -100,3 +100,18 @@ def model_for_each_run(schedule: DataFrame, registry: DataFrame) -> DataFrame:
                           F.explode(F.sequence("_from", until)).alias("run_day"))
     return (runs.join(served, "run_day", "left")
             .select("run_id", "run_day", "unique_hash", "day_as_str"))
+
+
+def model_metric_trend(registry: DataFrame) -> DataFrame:
+    """Valid runs oldest first with accuracy and loss and their change since the previous valid run.
+
+    The registry gains one valid row per training run, so the ordered
+    window spans a table that grows with the calendar, not with data.
+    """
+    runs = distinct_runs(valid_models(registry)).select(
+        "day_as_str", "tstamp", "unique_hash", "accuracy", "loss")
+    order = Window.orderBy("day_as_str", "tstamp", F.desc("unique_hash"))
+    return runs.select(
+        "day_as_str", "tstamp", "unique_hash", "accuracy", "loss",
+        (F.col("accuracy") - F.lag("accuracy").over(order)).alias("accuracy_change"),
+        (F.col("loss") - F.lag("loss").over(order)).alias("loss_change"))

@@ -115,3 +115,18 @@ def stale_latest_scores(latest: DataFrame, newest_day) -> DataFrame:
     return (latest.where(F.col("prediction_date") < F.lit(newest_day))
             .select("client_id", "prediction_date", "prediction",
                     F.datediff(F.lit(newest_day), "prediction_date").alias("days_stale")))
+
+
+def segment_share_trend(stats: DataFrame) -> DataFrame:
+    """Per day and segment: clients, share of the day's segmented clients, change since the previous day.
+
+    Works on the per-day statistics (one row per scored day), so both
+    windows see at most four rows per day and one row per day per segment.
+    """
+    long = stats.select("prediction_date", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("segment"), F.col(s).alias("clients")) for s in C.RISK_SEGMENTS]))
+        .alias("s")).select("prediction_date", "s.segment", F.col("s.clients").cast("bigint").alias("clients"))
+    day_total = F.sum("clients").over(Window.partitionBy("prediction_date"))
+    shared = long.withColumn("share", F.when(day_total > 0, F.col("clients") / day_total))
+    previous = F.lag("share").over(Window.partitionBy("segment").orderBy("prediction_date"))
+    return shared.withColumn("share_change", F.col("share") - previous)

@@ -53,3 +53,8 @@ def interval_config(spark: SparkSession, tables: str) -> DataFrame:
 def model_for_each_run(spark: SparkSession, tables: str) -> DataFrame:
     return R.model_for_each_run(read_table(spark, tables, "run_schedule"),
                                 model_registry(spark, tables))
+
+
+def model_metric_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and loss of successive valid models and how they moved."""
+    return R.model_metric_trend(model_registry(spark, tables))

@@ -89,3 +89,8 @@ def stale_latest_scores(spark: SparkSession, tables: str) -> DataFrame:
     if newest is None:
         return SC.stale_latest_scores(latest.where(F.lit(False)), None)
     return SC.stale_latest_scores(latest, newest)
+
+
+def segment_share_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily share of each risk segment and its change since the previous scored day."""
+    return SC.segment_share_trend(SC.prediction_statistics(risk_buckets(spark, tables)))
