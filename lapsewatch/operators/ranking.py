@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.session import shared_dir
+from lapsewatch.session import new_run_dir
 
 
 def _range_sorted(df: DataFrame, keys: list[str], num_partitions: int | None) -> DataFrame:
@@ -21,6 +21,17 @@ def _range_sorted(df: DataFrame, keys: list[str], num_partitions: int | None) ->
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
+def _materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and continue from the files.
+
+    Fixes the partition numbers and row ids computed from the range sort,
+    and cuts the lineage for the passes that read them.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     cond = None
     for c in cols:
@@ -35,16 +46,14 @@ def positions(df: DataFrame, order: list[str], groups: list[str] | None = None,
     """Add the 1-based position of each row in ``order`` within its ``groups``.
 
     ``order`` must be unique within a group. With ``count_name`` the
-    group's row count is added too. The range-sorted rows are
-    checkpointed to the shared folder so partition numbers and row ids stay
-    fixed across the two passes that read them.
+    group's row count is added too. The range-sorted rows are written to
+    the shared folder so partition numbers and row ids stay fixed across
+    the two passes that read them.
     """
     groups = list(groups or [])
-    shared_dir(df.sparkSession)
-    ranked = (_range_sorted(df, groups + order, num_partitions)
-              .withColumn("_b", F.spark_partition_id())
-              .withColumn("_m", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranked = _materialized(_range_sorted(df, groups + order, num_partitions)
+                           .withColumn("_b", F.spark_partition_id())
+                           .withColumn("_m", F.monotonically_increasing_id()), "positions")
     stats = ranked.groupBy(*groups, "_b").agg(F.min("_m").alias("_m0"), F.count(F.lit(1)).alias("_c"))
     before = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_b")
     stats = stats.withColumn(
@@ -74,10 +83,8 @@ def running_max_before(df: DataFrame, groups: list[str], order: list[str], value
     out, which for a value rising with ``order`` gives the previous row's
     value (a lag that never needs the whole group in one task).
     """
-    shared_dir(df.sparkSession)
-    chunks = (_range_sorted(df, groups + order, num_partitions)
-              .withColumn("_b", F.spark_partition_id())
-              .checkpoint(eager=True))
+    chunks = _materialized(_range_sorted(df, groups + order, num_partitions)
+                           .withColumn("_b", F.spark_partition_id()), "running_max")
     inside = (Window.partitionBy(*groups, "_b").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
     local = chunks.withColumn("_local", F.max(value).over(inside))

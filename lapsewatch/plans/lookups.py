@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch import schemas
 from lapsewatch.operators import registry as R, requests as Q, scores as SC
 from lapsewatch.plans.runs import MODEL_STATISTICS_LIMIT, PAGE_SIZE, Run
+from lapsewatch.sources.store import KeyedLog
 from lapsewatch.sources.tables import read_table
 
 
@@ -29,8 +30,9 @@ def lookup_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_access_log(run: Run, lookups: DataFrame) -> DataFrame:
     """Append the lookups to the access log, keyed by client and time."""
-    log = run.table("access_log", schemas.ACCESS_LOG)
-    return log.upsert(Q.access_log_rows(lookups), ["client_id", "tstamp"])
+    log = KeyedLog(run.spark, run.path("tables", "access_log"), schemas.ACCESS_LOG,
+                   ["client_id", "tstamp"])
+    return log.append(Q.access_log_rows(lookups))
 
 
 def access_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,3 +112,50 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+class KeyedLog:
+    """An append-only table of committed batches, keyed when read.
+
+    Appending writes only the new rows (``batch=<n>``), so the cost of an
+    append does not grow with the log. Readers union the committed batches
+    and keep one row per key, from the newest batch holding it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+
+    def batches(self) -> list[int]:
+        fs, p, _ = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        found = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+                if committed(self.spark, f"{self.root}/{name}"):
+                    found.append(int(name[6:]))
+        return sorted(found)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        done = self.batches()
+        nxt = (done[-1] + 1) if done else 1
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists") \
+            .parquet(f"{self.root}/batch={nxt:06d}")
+        return self.read()
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+        done = self.batches()
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/batch={b:06d}" for b in done]
+        log = self.spark.read.schema(self.schema).parquet(*paths) \
+            .withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int"))
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
+            .select(*self.schema.fieldNames())

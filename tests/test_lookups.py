@@ -120,3 +120,15 @@ def test_versioned_upsert_is_idempotent(spark, tmp_path):
     assert {r[0]: r[1] for r in first} == {"a.1": 0.95, "b.2": 0.7}
     assert table.versions() == [1, 2, 3]
     assert upsert(day1, day1, ["client_id"]).count() == 2
+
+
+def test_keyed_log_appends_only_new_rows(spark, tmp_path):
+    from lapsewatch.sources.store import KeyedLog
+    log = KeyedLog(spark, str(tmp_path / "log"), schemas.ACCESS_LOG, ["client_id", "tstamp"])
+    assert log.read().count() == 0
+    first = spark.createDataFrame([("a", T0, 0.5), ("b", T0, -1.0)], schemas.ACCESS_LOG)
+    second = spark.createDataFrame([("a", T0, 0.7), ("c", T0, 0.1)], schemas.ACCESS_LOG)
+    log.append(first)
+    out = {r["client_id"]: r["prediction"] for r in log.append(second).collect()}
+    assert out == {"a": 0.7, "b": -1.0, "c": 0.1}
+    assert log.batches() == [1, 2]
