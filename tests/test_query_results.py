@@ -261,3 +261,38 @@ def test_predict_fails_without_valid_model(spark, sf001):
     with pytest.raises(prediction.NoValidModel):
         prediction.predict(run, sessions_table(spark, sf001), reg, RUN_DAY)
     assert not run.table("latest_predictions", schemas.LATEST_PREDICTIONS).versions()
+
+
+ROLLUP_SQL = """
+SELECT clientId, CAST(COUNT(*) AS BIGINT), CAST(COUNT(totals.bounces) AS BIGINT),
+       CAST(SUM(COALESCE(totals.hits, 0)) - SUM(COALESCE(totals.pageviews, 0)) AS BIGINT),
+       CAST(SUM(COALESCE(totals.timeOnSite, 0)) AS BIGINT), CAST(SUM(COALESCE(totals.pageviews, 0)) AS BIGINT),
+       list_sort(list_distinct(list(date)), 'DESC'),
+       CAST(date_diff('day', CAST(strptime(MAX(date), '%Y%m%d') AS DATE), DATE '{end}') AS INTEGER),
+       list_distinct(list(COALESCE(device.deviceCategory, '')))
+FROM web_sessions
+WHERE date BETWEEN '{lo}' AND '{hi}' AND totals.visits = 1 AND clientId IS NOT NULL
+  AND list_contains(list_transform(hits, lambda h: h.page.hostname), 'www.harbornews.example')
+GROUP BY clientId HAVING COUNT(*) > 1
+"""
+
+
+@pytest.mark.parametrize("training_side", [True, False])
+def test_window_rollups_against_sql(spark, sf001, training_side):
+    if training_side:
+        df, lo, hi = sessions.training_client_features(spark, sf001), "20240302", "20240430"
+    else:
+        df, lo, hi = sessions.prediction_client_features(spark, sf001), "20240501", "20240629"
+    end = f"{hi[:4]}-{hi[4:6]}-{hi[6:]}"
+    expected = {r[0]: r for r in duck(sf001).sql(ROLLUP_SQL.format(lo=lo, hi=hi, end=end)).fetchall()}
+    got = {r["client_id"]: r for r in df.collect()}
+    assert set(got) == set(expected)
+    for cid, r in got.items():
+        e = expected[cid]
+        assert (r["sessions"], r["bounces"], r["events"], r["session_duration"], r["page_views"]) == e[1:6]
+        assert r["session_dates"] == e[6]
+        if training_side:
+            assert r["days_since_last_session"] == e[7]
+        flags = (r["is_mobile"], r["is_desktop"], r["is_tablet"])
+        allowed = {(int(d == "mobile"), int(d == "desktop"), int(d == "tablet")) for d in e[8]}
+        assert flags in allowed
