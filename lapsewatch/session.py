@@ -38,16 +38,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their table versions, stage files and checkpoints below it,
-    so every executor sees them and a lost executor loses nothing.
+    so every executor sees them and a lost executor loses nothing. When the
+    session names none, a folder inside the session's warehouse directory
+    (the cluster's shared table storage) is registered as the checkpoint
+    folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            path = f"{warehouse.rstrip('/')}/lapsewatch-shared"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
