@@ -111,3 +111,11 @@ def test_upsert_is_idempotent_and_keyed(spark, current, incoming):
     assert as_set(once) == as_set(twice)
     expect = {k: v for k, v in {**{k: v for k, v in cur.collect()}, **dict(incoming)}.items()}
     assert sorted((r["k"], r["v"]) for r in once.collect()) == sorted(expect.items())
+
+
+def test_command_line_lists_every_report():
+    from lapsewatch.__main__ import reports
+    names = set(reports())
+    assert {"training_client_features", "prediction_statistics", "serve_lookup_batch",
+            "train_churn_model", "predict_churn_daily"} <= names
+    assert "consolidation_input" not in names and "audit_sessions" not in names
