@@ -16,7 +16,7 @@ import inspect
 
 from lapsewatch.plans import lookups, modeling, prediction, registry, scores, sessions, snapshots, training
 from lapsewatch.plans.runs import RUN_DAY, Run
-from lapsewatch.session import build_session
+from lapsewatch.session import build_session, shared_dir
 
 REPORT_MODULES = [sessions, snapshots, modeling, scores, lookups, registry, training, prediction]
 
@@ -46,18 +46,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-day", type=dt.date.fromisoformat, default=RUN_DAY)
     parser.add_argument("--reuse-scaling", action="store_true",
                         help="score with the training run's saved scaling")
+    parser.add_argument("--store", help="folder of the tables and models kept across runs "
+                                        "(default: lapsewatch/store in the shared folder)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(reports())))
         return
     spark = build_session()
+    store = args.store or f"{shared_dir(spark)}/lapsewatch/store"
     if args.command == "train":
-        run = Run.start(spark, "train")
+        run = Run.start(spark, "train", store)
         _, info = training.train_and_register(run, spark, args.tables, args.run_day)
         print(info)
     elif args.command == "predict":
-        run = Run.start(spark, "predict")
+        run = Run.start(spark, "predict", store)
         reg = training.open_registry(run, spark, args.tables)
         if not prediction.R.latest_valid_model(reg.read()).take(1):
             reg, _ = training.train_and_register(run, spark, args.tables, args.run_day)

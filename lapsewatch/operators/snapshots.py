@@ -105,3 +105,15 @@ def snapshot_avg_recency(store: DataFrame) -> DataFrame:
 def feature_table(consolidated: DataFrame) -> DataFrame:
     """Id and the eight model features of consolidated clients, without a label."""
     return consolidated.select("client_id", *schemas.FEATURE_TABLE_COLUMNS)
+
+
+def client_session_days(store: DataFrame) -> DataFrame:
+    """Per client, the distinct session days over all its snapshots, newest first.
+
+    Days are exploded and de-duplicated per (client, day) before they are
+    gathered, so a client's list is bounded by the calendar.
+    """
+    days = (store.select("client_id", F.explode("session_dates").alias("d"))
+            .groupBy("client_id", "d").agg(F.lit(1).alias("_one")))
+    return days.groupBy("client_id").agg(F.sort_array(F.collect_list("d"), asc=False)
+                                         .alias("session_dates"))

@@ -30,7 +30,7 @@ def lookup_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_access_log(run: Run, lookups: DataFrame) -> DataFrame:
     """Append the lookups to the access log, keyed by client and time."""
-    log = KeyedLog(run.spark, run.path("tables", "access_log"), schemas.ACCESS_LOG,
+    log = KeyedLog(run.spark, run.store_path("tables", "access_log"), schemas.ACCESS_LOG,
                    ["client_id", "tstamp"])
     return log.append(Q.access_log_rows(lookups))
 

@@ -12,30 +12,48 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.operators import labeling, model as M, scaling as SC, snapshots as SN
 from lapsewatch.plans.runs import RUN_DAY, SEED, Run, new_hash
-from lapsewatch.plans.snapshots import consolidation_input
+from lapsewatch.plans.snapshots import consolidation_input, current_store
 
 # Exponents of the fixed-parameter Box-Cox report.
 DEFAULT_LAMBDAS = {"bounces": 0.5, "events": 0.0, "page_views": -1.0, "sessions": 0.25}
 
 
-def label_consolidated(consolidated: DataFrame) -> tuple[DataFrame, float | None]:
-    """Labelled clients and the recency threshold used."""
-    threshold = labeling.scalar(
-        labeling.churn_threshold(consolidated.select("avgdays")), "threshold")
+def label_consolidated(consolidated: DataFrame, session_days: DataFrame | None = None
+                       ) -> tuple[DataFrame, float | None]:
+    """Labelled clients and the threshold used.
+
+    The threshold is the mean over clients of their mean recency, or, when
+    ``session_days`` (client_id, session_dates) is given, the mean over
+    clients of the average gap between their session days.
+    """
+    if session_days is None:
+        summary = labeling.churn_threshold(consolidated.select("avgdays"))
+    else:
+        summary = labeling.gap_churn_threshold(session_days)
+    threshold = labeling.scalar(summary, "threshold")
     return labeling.label_clients(consolidated, threshold), threshold
 
 
-def labeled_training_clients(run: Run, tables: str) -> tuple[DataFrame, float | None]:
+def labeled_training_clients(run: Run, tables: str, rule: str = "recency"
+                             ) -> tuple[DataFrame, float | None]:
+    """Consolidated, labelled training clients (``rule`` is ``recency`` or ``gap``)."""
+    if rule not in ("recency", "gap"):
+        raise ValueError(f"unknown threshold rule {rule!r}")
     consolidated = run.stage(
         SN.consolidate(consolidation_input(run.spark, tables, True), training=True),
         "consolidated")
+    days = None
+    if rule == "gap":
+        store = current_store(run.spark, tables, "training_snapshots",
+                              schemas.SNAPSHOT_KEY + ["session_dates"])
+        days = SN.client_session_days(store)
     # Labels are a projection of the staged consolidation with one literal threshold.
-    return label_consolidated(consolidated)
+    return label_consolidated(consolidated, days)
 
 
-def labeled_clients(spark: SparkSession, tables: str) -> DataFrame:
-    """Consolidated training clients with churned = recency above the mean-recency threshold."""
-    return labeled_training_clients(Run.start(spark, "labeled_clients"), tables)[0]
+def labeled_clients(spark: SparkSession, tables: str, rule: str = "recency") -> DataFrame:
+    """Consolidated training clients with churned = recency strictly above the threshold."""
+    return labeled_training_clients(Run.start(spark, "labeled_clients"), tables, rule)[0]
 
 
 def box_cox_lambda_fit(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,7 +137,8 @@ def split_clients(spark: SparkSession, tables: str, seed: int = SEED) -> DataFra
 
 
 def model_path(run: Run, day: str, unique_hash: str) -> str:
-    return run.path("models", day, unique_hash)
+    """Where a training run's threshold, scaling and model live in the store."""
+    return run.store_path("models", day, unique_hash)
 
 
 def fit_on_split(run: Run, scaled: DataFrame, seed: int = SEED):

@@ -45,7 +45,7 @@ def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
     latest.upsert(scores.select("client_id", "prediction", "prediction_date"), ["client_id"])
     stamped = scores.withColumn("scored_at", F.lit(now()))
     replace_partitions(stamped.select("client_id", "prediction", "scored_at", "prediction_date"),
-                       run.path("tables", "score_history"), ["prediction_date"])
+                       run.store_path("tables", "score_history"), ["prediction_date"])
     stats = run.table("risk_statistics", schemas.RISK_STATISTICS)
     stats.upsert(SCO.prediction_statistics(SCO.risk_buckets(scores)), ["prediction_date"])
 

@@ -28,15 +28,26 @@ def new_hash() -> str:
 
 @dataclass
 class Run:
-    """One job run: a folder below the shared folder holding its tables and stages."""
+    """One job run.
+
+    ``root`` is the run's own folder (extracts, stage files, quarantine);
+    ``store`` holds the tables and models that outlive the run (snapshot
+    stores, registry, published scores). Without a store the run keeps its
+    tables in its own folder, which makes it self-contained.
+    """
 
     spark: SparkSession
     root: str
+    store: str | None = None
     stages_written: int = 0
 
     @classmethod
-    def start(cls, spark: SparkSession, job: str) -> "Run":
-        return cls(spark, new_run_dir(spark, job))
+    def start(cls, spark: SparkSession, job: str, store: str | None = None) -> "Run":
+        return cls(spark, new_run_dir(spark, job), store.rstrip("/") if store else None)
+
+    @property
+    def store_root(self) -> str:
+        return self.store or self.root
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a Parquet stage file and continue from the file.
@@ -50,7 +61,17 @@ class Run:
         return self.spark.read.parquet(path)
 
     def table(self, name: str, schema, partition_by=None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/tables/{name}", schema, partition_by)
+        """A versioned table of the store."""
+        return VersionedTable(self.spark, self.store_path("tables", name), schema, partition_by)
 
     def path(self, *parts: str) -> str:
+        """A location inside the run's own folder."""
         return "/".join([self.root, *parts])
+
+    def store_path(self, *parts: str) -> str:
+        """A location inside the store."""
+        return "/".join([self.store_root, *parts])
+
+    def unique_path(self, *parts: str) -> str:
+        """A fresh location inside the run's folder (repeated steps never collide)."""
+        return self.path(*parts, uuid.uuid4().hex[:12])

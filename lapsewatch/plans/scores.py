@@ -30,7 +30,7 @@ def publish(run: Run, writes: DataFrame) -> DataFrame:
     the same tables.
     """
     batch = run.stage(SC.publish_history(writes), "publish_batch")
-    hist_path = run.path("tables", "score_history")
+    hist_path = run.store_path("tables", "score_history")
     replace_partitions(batch.select("client_id", "prediction", "scored_at", "prediction_date"),
                        hist_path, ["prediction_date"])
     latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)

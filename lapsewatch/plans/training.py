@@ -41,7 +41,7 @@ def ingest_extract(run: Run, sessions: DataFrame, store: VersionedTable, mode: s
     else:
         feats = S.client_features(sessions, host, p_from, p_to, with_recency=False)
     stamped = S.stamp_snapshot(feats, run_day, host)
-    path = run.path("extracts", mode, run_day.isoformat(), host)
+    path = run.unique_path("extracts", mode, run_day.isoformat(), host)
     write_avro(stamped, path)
     extract = read_avro(run.spark, path).withColumn("ingested_at", F.lit(now()))
     names = store.schema.fieldNames()
@@ -125,8 +125,10 @@ def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.d
 
 
 def open_registry(run: Run, spark: SparkSession, tables: str) -> VersionedTable:
+    """The store's registry; the first run of a store loads it from the input tables."""
     registry = run.table("model_registry", schemas.MODEL_REGISTRY)
-    registry.write(R.distinct_runs(read_table(spark, tables, "model_registry")))
+    if not registry.versions():
+        registry.write(R.distinct_runs(read_table(spark, tables, "model_registry")))
     return registry
 
 

@@ -296,3 +296,23 @@ def test_window_rollups_against_sql(spark, sf001, training_side):
         flags = (r["is_mobile"], r["is_desktop"], r["is_tablet"])
         allowed = {(int(d == "mobile"), int(d == "desktop"), int(d == "tablet")) for d in e[8]}
         assert flags in allowed
+
+
+def test_rerun_of_a_day_gives_the_same_tables(spark, sf001):
+    from lapsewatch.plans.runs import RUN_DAY, Run
+    from lapsewatch.plans.sessions import sessions_table
+    from lapsewatch.session import new_run_dir
+    store = new_run_dir(spark, "test_store")
+    reg, _ = training.train_and_register(Run.start(spark, "train", store), spark, sf001)
+
+    def published():
+        run = Run.start(spark, "predict", store)
+        prediction.predict(run, sessions_table(spark, sf001), training.open_registry(run, spark, sf001),
+                           RUN_DAY)
+        return (sorted(map(str, run.table("latest_predictions", schemas.LATEST_PREDICTIONS).read().collect())),
+                sorted(map(str, spark.read.parquet(run.store_path("tables", "score_history"))
+                           .select("prediction_date", "client_id", "prediction").collect())),
+                sorted(map(str, run.table("risk_statistics", schemas.RISK_STATISTICS).read().collect())))
+    first = published()
+    assert published() == first
+    assert len(first[0]) == sessions.prediction_client_features(spark, sf001).count()

@@ -71,3 +71,20 @@ def test_consolidate_equals_window_definition(spark):
                 .where("rn = 1").drop("rn"))
     got = SN.consolidate(df, training=True).select(*windowed.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, windowed.collect()))
+
+
+def test_gap_rule_on_snapshots(spark):
+    from lapsewatch.plans.modeling import label_consolidated
+    rows = [snapshot("a", dt.date(2024, 1, 24), "s", 2, 1, 3, 50, 4, "desktop", 6),
+            snapshot("a", dt.date(2024, 1, 31), "s", 3, 1, 4, 180, 6, "mobile", 2),
+            snapshot("b", dt.date(2024, 1, 31), "s", 2, 0, 3, 40, 2, "tablet", 3)]
+    dates = {("a", dt.date(2024, 1, 24)): ["20240110", "20240101"],
+             ("a", dt.date(2024, 1, 31)): ["20240120", "20240110"],
+             ("b", dt.date(2024, 1, 31)): ["20240105", "20240101"]}
+    rows = [r[:12] + (dates[(r[0], r[1])],) + r[13:] for r in rows]
+    store = snapshots_df(spark, rows)
+    days = {r["client_id"]: r["session_dates"] for r in SN.client_session_days(store).collect()}
+    assert days == {"a": ["20240120", "20240110", "20240101"], "b": ["20240105", "20240101"]}
+    labeled, threshold = label_consolidated(SN.consolidate(store), SN.client_session_days(store))
+    assert threshold == (9.5 + 4.0) / 2
+    assert {r["client_id"]: r["churned"] for r in labeled.collect()} == {"a": 0.0, "b": 0.0}
