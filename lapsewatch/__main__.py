@@ -38,6 +38,7 @@ def reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job or report."""
     parser = argparse.ArgumentParser(prog="lapsewatch", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=["train", "predict", "report", "list"])
     parser.add_argument("--tables", help="folder holding the input tables")

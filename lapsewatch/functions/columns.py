@@ -16,6 +16,7 @@ DEVICE_WORDS = ("mobile", "desktop", "tablet")
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -65,6 +66,7 @@ DEVICE_CODES = {"desktop": 1, "mobile": 2, "tablet": 3}
 
 
 def device_code(device: Column | str) -> Column:
+    """Device category as a small code: desktop 1, mobile 2, tablet 3, anything else 0."""
     c = col_of(device)
     expr = F.lit(0)
     for word, code in DEVICE_CODES.items():
@@ -84,6 +86,7 @@ def packed_device(device: Column | str, date: Column | str) -> Column:
 
 
 def flag_from_packed(packed: Column | str, word: str) -> Column:
+    """1 when the packed device value holds ``word``, else 0 (NULL included)."""
     code = DEVICE_CODES[word]
     return F.when(F.pmod(col_of(packed), F.lit(4)) == code, F.lit(1)).otherwise(F.lit(0))
 
@@ -101,6 +104,7 @@ def box_cox(x: Column | str, lam: float | Column) -> Column:
 
 
 def sigmoid(z: Column) -> Column:
+    """The logistic function ``1 / (1 + exp(-z))``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
@@ -126,4 +130,5 @@ def full_match(c: Column | str, pattern: str) -> Column:
 
 
 def strip_final_newline(c: Column | str) -> Column:
+    """The text without one trailing newline."""
     return F.regexp_replace(col_of(c), "\\n\\z", "")

@@ -90,4 +90,5 @@ def recency_quantiles(consolidated: DataFrame, probs=(0.25, 0.5, 0.75, 0.9),
 
 
 def feature_columns():
+    """The eight feature columns of the stored feature tables, in order."""
     return list(schemas.FEATURE_TABLE_COLUMNS)

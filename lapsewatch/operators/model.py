@@ -38,6 +38,7 @@ def split_clients(df: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose ``cols`` are all finite numbers (no NULL, NaN or infinity)."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.abs(F.col(c)) != F.lit(float("inf")))

@@ -16,6 +16,7 @@ from lapsewatch import schemas
 
 # Newest first: day as text, then time, then hash ascending.
 def model_order():
+    """Newest first: day as text, then time, then hash ascending."""
     return [F.desc("day_as_str"), F.desc("tstamp"), F.asc("unique_hash")]
 
 
@@ -25,6 +26,7 @@ def distinct_runs(registry: DataFrame) -> DataFrame:
 
 
 def valid_models(registry: DataFrame) -> DataFrame:
+    """Registry rows of finished runs."""
     return registry.where(F.col("is_model_valid"))
 
 

@@ -12,10 +12,12 @@ from lapsewatch.sources.tables import read_table
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The lookup request table."""
     return read_table(spark, tables, "lookup_requests")
 
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Each request's status by its route's rules."""
     return Q.validate_requests(requests(spark, tables)).select("request_id", "route", "status")
 
 
@@ -24,6 +26,7 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookup_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid single-client requests answered with the client's latest score, or not found."""
     found = Q.lookup_predictions(Q.validate_requests(requests(spark, tables)), _latest(spark, tables))
     return found.select("request_id", "client_id", "found", "prediction")
 
@@ -42,6 +45,7 @@ def access_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_rejection_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per UTC day, route and validation status."""
     return Q.rejection_summary(Q.validate_requests(requests(spark, tables)))
 
 

@@ -78,6 +78,7 @@ def box_cox_transform(spark: SparkSession, tables: str, lambdas: dict | None = N
 
 
 def log_duration(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-scaled summed session duration per consolidated training client."""
     return SC.log_duration(_consolidated_training(spark, tables)).select("client_id", "session_duration")
 
 
@@ -93,10 +94,12 @@ def impute_zero_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def l2_normalize_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client's four imputed counts scaled to unit length."""
     return SC.l2_normalize(_imputed(spark, tables), schemas.COUNT_FEATURES)
 
 
 def standardize_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Column z-scores (sample deviation) of the normalised counts."""
     normalized = l2_normalize_counts(spark, tables)
     return SC.standardize(normalized, SC.standard_stats(normalized, schemas.COUNT_FEATURES))
 
@@ -125,6 +128,7 @@ def scale_prediction(run: Run, features: DataFrame) -> DataFrame:
 
 
 def scale_prediction_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Prediction clients' features scaled with parameters fitted on themselves."""
     run = Run.start(spark, "scale_prediction_features")
     feats = SN.feature_table(SN.consolidate(consolidation_input(spark, tables, False),
                                             training=False))

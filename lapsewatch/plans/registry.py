@@ -13,18 +13,22 @@ from lapsewatch.sources.tables import read_table
 
 
 def model_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """The model registry table."""
     return read_table(spark, tables, "model_registry")
 
 
 def latest_valid_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest valid model run; no row when none is valid."""
     return R.latest_valid_model(model_registry(spark, tables))
 
 
 def model_statistics(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy, loss and day of the newest valid models (twenty by default)."""
     return R.model_statistics(model_registry(spark, tables), MODEL_STATISTICS_LIMIT)
 
 
 def unfinished_model_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Training runs that opened a registry entry but never finished."""
     return R.unfinished_model_runs(model_registry(spark, tables))
 
 
@@ -43,14 +47,17 @@ def register_model_run(spark: SparkSession, tables: str, day: str = "2024-07-07"
 
 
 def run_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Training and prediction date windows of every scheduled run."""
     return SCH.run_windows(read_table(spark, tables, "run_schedule"))
 
 
 def interval_config(spark: SparkSession, tables: str) -> DataFrame:
+    """Training and prediction interval lengths per component, as integers."""
     return SCH.interval_config(read_table(spark, tables, "config_parameters"))
 
 
 def model_for_each_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The model every scheduled prediction run would use: newest valid model by its day."""
     return R.model_for_each_run(read_table(spark, tables, "run_schedule"),
                                 model_registry(spark, tables))
 

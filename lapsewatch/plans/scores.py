@@ -13,6 +13,7 @@ from lapsewatch.sources.tables import read_table
 
 
 def score_writes(spark: SparkSession, tables: str) -> DataFrame:
+    """The score writes as they arrived."""
     return read_table(spark, tables, "score_history")
 
 
@@ -46,10 +47,12 @@ def publish_daily_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client's most recently written score and the day it belongs to."""
     return SC.latest_predictions(score_writes(spark, tables))
 
 
 def risk_buckets(spark: SparkSession, tables: str) -> DataFrame:
+    """Each published score with its risk segment."""
     return SC.risk_buckets(history(spark, tables))
 
 
@@ -61,10 +64,12 @@ def prediction_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def statistics_for_date(spark: SparkSession, tables: str, day=RUN_DAY) -> DataFrame:
+    """The four segment counts of one scoring day, or no row."""
     return SC.statistics_for_date(SC.prediction_statistics(risk_buckets(spark, tables)), day)
 
 
 def predictions_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's scores in client-id order, in pages of 100 with a continuation cursor."""
     return SC.predictions_pages(history(spark, tables), PAGE_SIZE)
 
 
@@ -78,6 +83,7 @@ def client_score_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def risk_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Clients moving between segments since their previous scored day."""
     return SC.risk_transitions(risk_buckets(spark, tables))
 
 

@@ -20,6 +20,7 @@ REPORT_TO = dt.date(2024, 4, 30)
 
 
 def sessions_table(spark: SparkSession, tables: str, date_from=None, date_to=None) -> DataFrame:
+    """The session export, optionally limited to a shard range."""
     return read_sessions(spark, table_path(tables, "web_sessions"), date_from, date_to)
 
 
@@ -45,34 +46,42 @@ def sessions_on_host(spark: SparkSession, tables: str, host: str = HOST) -> Data
 
 
 def client_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-client visits and summed hits, time on site and page views over valid sessions."""
     return S.client_totals(sessions_table(spark, tables))
 
 
 def client_bounces(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-client number of bounced valid sessions (a stored 0 counts)."""
     return S.client_bounces(sessions_table(spark, tables))
 
 
 def client_device(spark: SparkSession, tables: str) -> DataFrame:
+    """One device category per client among its valid sessions."""
     return S.client_device(sessions_table(spark, tables))
 
 
 def client_session_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct session days per client, newest first."""
     return S.client_session_dates(sessions_table(spark, tables))
 
 
 def event_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-client hits that are not page views (unclamped)."""
     return S.event_counts(sessions_table(spark, tables))
 
 
 def device_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Mobile, desktop and tablet flags of every session row."""
     return S.device_flags(sessions_table(spark, tables))
 
 
 def days_since_last_session(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from each client's newest session day to the end of the report window."""
     return S.days_since_last_session(sessions_table(spark, tables), REPORT_FROM, REPORT_TO)
 
 
 def retained_clients(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
+    """Clients with more than one counted session in the report window on the site."""
     return S.retained_clients(sessions_table(spark, tables), host, REPORT_FROM, REPORT_TO)
 
 
@@ -121,10 +130,12 @@ def churn_rate_by_device(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_host_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and hostname: sessions touching it and hits recorded on it."""
     return S.daily_host_traffic(sessions_table(spark, tables))
 
 
 def approx_daily_active_clients(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct clients per day and hostname (HLL sketches)."""
     return S.approx_daily_active_clients(sessions_table(spark, tables))
 
 

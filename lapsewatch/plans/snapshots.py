@@ -17,6 +17,7 @@ def current_store(spark: SparkSession, tables: str, name: str,
 
 
 def consolidation_input(spark: SparkSession, tables: str, training: bool) -> DataFrame:
+    """The snapshot store reduced to its newest writes, with only the columns consolidation reads."""
     name = "training_snapshots" if training else "prediction_snapshots"
     return current_store(spark, tables, name, SN.CONSOLIDATION_COLUMNS[training])
 
@@ -39,28 +40,34 @@ def upsert_prediction_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def consolidate_training_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per training client: summed counts, newest device and recency, mean recency."""
     return SN.consolidate(consolidation_input(spark, tables, True), training=True)
 
 
 def consolidate_prediction_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per prediction client: summed counts and newest device flags."""
     return SN.consolidate(consolidation_input(spark, tables, False), training=False)
 
 
 def snapshot_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-client sums of the five counts over all current training snapshots."""
     return SN.snapshot_totals(current_store(
         spark, tables, "training_snapshots", schemas.SNAPSHOT_KEY + schemas.SNAPSHOT_COUNTS))
 
 
 def snapshot_latest_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Device flags and recency of each client's newest training snapshot."""
     return SN.snapshot_latest_values(current_store(
         spark, tables, "training_snapshots", SN.CONSOLIDATION_COLUMNS[True]))
 
 
 def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client's newest training snapshot row."""
     return SN.latest_snapshot(current_store(spark, tables, "training_snapshots"))
 
 
 def snapshot_avg_recency(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean recency over each client's training snapshots."""
     return SN.snapshot_avg_recency(current_store(
         spark, tables, "training_snapshots", schemas.SNAPSHOT_KEY + ["days_since_last_session"]))
 
@@ -71,8 +78,10 @@ def churn_threshold(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Unlabelled feature rows for scoring, one per consolidated prediction client."""
     return SN.feature_table(consolidate_prediction_snapshots(spark, tables))
 
 
 def approx_recency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of consolidated client recency."""
     return labeling.recency_quantiles(consolidate_training_snapshots(spark, tables))

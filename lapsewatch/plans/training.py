@@ -28,6 +28,7 @@ from lapsewatch.utils import broadcast_if_small
 
 
 def now() -> dt.datetime:
+    """The current time in UTC."""
     return dt.datetime.now(dt.timezone.utc)
 
 
@@ -134,6 +135,7 @@ def open_registry(run: Run, spark: SparkSession, tables: str) -> VersionedTable:
 
 def train_and_register(run: Run, spark: SparkSession, tables: str,
                        run_day: dt.date = RUN_DAY) -> tuple[VersionedTable, dict]:
+    """Open a run in the registry (invalid row), train, and return the registry and run facts."""
     registry = open_registry(run, spark, tables)
     unique_hash = new_hash()
     registry.append(R.registry_rows(spark, run_day.isoformat(), unique_hash, now(), False))

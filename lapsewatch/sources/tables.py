@@ -35,6 +35,7 @@ def read_sessions(spark: SparkSession, path: str, date_from: str | None = None,
 
 
 def date_range(col: Column, date_from: str | None, date_to: str | None) -> Column:
+    """Inclusive bounds on a yyyyMMdd text column; a missing bound is open."""
     cond = F.lit(True)
     if date_from is not None:
         cond = cond & (col >= F.lit(date_from))

@@ -19,6 +19,7 @@ from lapsewatch.sources.store import committed
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
+    """Running per-client totals of valid sessions (streaming state)."""
     return (stream.where(C.valid_session())
             .groupBy(F.col("clientId").alias("client_id"))
             .agg(F.sum("totals.visits").alias("sessions"),
@@ -38,6 +39,7 @@ def _write_batch(table: str):
 
 def start_client_rollup(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the rollup over what is available, writing changed clients to the change log."""
     totals = running_totals(session_stream(spark, source, max_files_per_trigger))
     return (totals.writeStream.outputMode("update").foreachBatch(_write_batch(table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

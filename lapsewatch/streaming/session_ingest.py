@@ -22,6 +22,7 @@ LATE_AFTER_HOURS = 24
 
 
 def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Session exports read as a stream from a folder of Parquet files."""
     return (spark.readStream.schema(schemas.WEB_SESSIONS)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
