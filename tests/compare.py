@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["web_sessions", "training_snapshots", "prediction_snapshots", "score_history",
-          "lookup_requests", "model_registry", "config_parameters", "run_schedule"]
+          "lookup_requests", "model_registry", "config_parameters", "run_schedule", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
