@@ -20,11 +20,11 @@ from lapsewatch import schemas
 from lapsewatch.operators import model as M, registry as R, scores as SCO, snapshots as SN
 from lapsewatch.operators.scaling import ScalingModel, scaled_output
 from lapsewatch.plans.modeling import model_path, scale_prediction
-from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, TRAINING_DAYS, Run
+from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, TRAINING_DAYS, Run, merge_into_days
 from lapsewatch.plans.sessions import sessions_table
 from lapsewatch.plans.training import (_seeded_store, ingest_extract, now,
                                        train_and_register)
-from lapsewatch.sources.store import VersionedTable, replace_partitions
+from lapsewatch.sources.store import VersionedTable
 
 
 def ingest_prediction_extract(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,8 +44,9 @@ def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
     latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
     latest.upsert(scores.select("client_id", "prediction", "prediction_date"), ["client_id"])
     stamped = scores.withColumn("scored_at", F.lit(now()))
-    replace_partitions(stamped.select("client_id", "prediction", "scored_at", "prediction_date"),
-                       run.store_path("tables", "score_history"), ["prediction_date"])
+    merge_into_days(run, stamped.select("prediction_date", "client_id", "prediction", "scored_at"),
+                    run.store_path("tables", "score_history"), "prediction_date",
+                    ["prediction_date", "client_id"])
     stats = run.table("risk_statistics", schemas.RISK_STATISTICS)
     stats.upsert(SCO.prediction_statistics(SCO.risk_buckets(scores)), ["prediction_date"])
 

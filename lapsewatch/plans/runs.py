@@ -75,3 +75,26 @@ class Run:
     def unique_path(self, *parts: str) -> str:
         """A fresh location inside the run's folder (repeated steps never collide)."""
         return self.path(*parts, uuid.uuid4().hex[:12])
+
+
+def merge_into_days(run: Run, batch: DataFrame, path: str, day: str, keys: list[str]) -> None:
+    """Upsert ``batch`` into the day-partitioned table at ``path``, touching only its days.
+
+    The days' current rows lose the keys the batch brings, the batch is
+    added, and the merged days are staged before they replace their
+    partitions, so no partition is overwritten while it is read.
+    """
+    from pyspark.sql import functions as F
+
+    from lapsewatch.sources.store import exists, replace_partitions, upsert
+
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    merged = batch
+    # Partition overwrites leave no marker at the table root; committed days
+    # appear as partition folders only when their job commits.
+    if days and exists(run.spark, path):
+        current = (run.spark.read.parquet(path).where(F.col(day).isin(days))
+                   .select(*batch.columns))
+        merged = upsert(current, batch, keys)
+    staged = run.stage(merged, "merged_days")
+    replace_partitions(staged.select(*[c for c in batch.columns if c != day], day), path, [day])

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.operators import scores as SC
-from lapsewatch.plans.runs import PAGE_SIZE, RUN_DAY, Run
-from lapsewatch.sources.store import replace_partitions
+from lapsewatch.plans.runs import PAGE_SIZE, RUN_DAY, Run, merge_into_days
 from lapsewatch.sources.tables import read_table
 
 
@@ -25,15 +24,16 @@ def history(spark: SparkSession, tables: str) -> DataFrame:
 def publish(run: Run, writes: DataFrame) -> DataFrame:
     """Publish score writes: replace the written days of the by-date history, upsert latest.
 
-    The history is partitioned by prediction day and only the days present
-    in ``writes`` are replaced; the latest-score table is a keyed upsert on
-    the client. Neither table is ever emptied, and repeating a day gives
+    The history is partitioned by prediction day; within the days present
+    in ``writes`` each written client's score is replaced and the others
+    stay, and other days are not touched. The latest-score table is a
+    keyed upsert on the client. Neither table is ever emptied, and repeating a day gives
     the same tables.
     """
     batch = run.stage(SC.publish_history(writes), "publish_batch")
     hist_path = run.store_path("tables", "score_history")
-    replace_partitions(batch.select("client_id", "prediction", "scored_at", "prediction_date"),
-                       hist_path, ["prediction_date"])
+    merge_into_days(run, batch.select("prediction_date", "client_id", "prediction", "scored_at"),
+                    hist_path, "prediction_date", ["prediction_date", "client_id"])
     latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
     latest.upsert(SC.latest_predictions(batch).select(*schemas.LATEST_PREDICTIONS.fieldNames()),
                   ["client_id"])

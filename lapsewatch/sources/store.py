@@ -23,6 +23,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (``_SUCCESS`` exists)."""
     fs, p, jvm = _fs(spark, path)

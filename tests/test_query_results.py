@@ -316,3 +316,22 @@ def test_rerun_of_a_day_gives_the_same_tables(spark, sf001):
     first = published()
     assert published() == first
     assert len(first[0]) == sessions.prediction_client_features(spark, sf001).count()
+
+
+def test_partial_rerun_keeps_other_clients_of_the_day(spark):
+    import datetime as dt
+    from lapsewatch.plans.runs import Run
+    from lapsewatch.plans.scores import publish
+    from lapsewatch.session import new_run_dir
+    store = new_run_dir(spark, "test_publish")
+    d1, d2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
+    t = dt.datetime(2024, 6, 1, 12)
+    first = spark.createDataFrame([(d1, "a", 0.1, t), (d1, "b", 0.2, t), (d2, "a", 0.3, t)],
+                                  schemas.SCORE_HISTORY)
+    rerun = spark.createDataFrame([(d1, "a", 0.9, t + dt.timedelta(hours=1))], schemas.SCORE_HISTORY)
+    publish(Run.start(spark, "p1", store), first)
+    out = publish(Run.start(spark, "p2", store), rerun)
+    got = {(r["prediction_date"], r["client_id"]): r["prediction"] for r in out.collect()}
+    assert got == {(d1, "a"): 0.9, (d1, "b"): 0.2, (d2, "a"): 0.3}
+    latest = Run.start(spark, "p3", store).table("latest_predictions", schemas.LATEST_PREDICTIONS).read()
+    assert {r["client_id"]: r["prediction"] for r in latest.collect()} == {"a": 0.9, "b": 0.2}
