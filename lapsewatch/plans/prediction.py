@@ -44,11 +44,13 @@ def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
     latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
     latest.upsert(scores.select("client_id", "prediction", "prediction_date"), ["client_id"])
     stamped = scores.withColumn("scored_at", F.lit(now()))
+    history_path = run.store_path("tables", "score_history")
     merge_into_days(run, stamped.select("prediction_date", "client_id", "prediction", "scored_at"),
-                    run.store_path("tables", "score_history"), "prediction_date",
-                    ["prediction_date", "client_id"])
+                    history_path, "prediction_date", ["prediction_date", "client_id"])
+    # Counts cover the whole merged day, not only the clients of this batch.
+    day_rows = run.spark.read.parquet(history_path).where(F.col("prediction_date") == F.lit(day))
     stats = run.table("risk_statistics", schemas.RISK_STATISTICS)
-    stats.upsert(SCO.prediction_statistics(SCO.risk_buckets(scores)), ["prediction_date"])
+    stats.upsert(SCO.prediction_statistics(SCO.risk_buckets(day_rows)), ["prediction_date"])
 
 
 def predict(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.date,
