@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 
-# Newest first: day as text, then time, then hash ascending.
+
 def model_order():
     """Newest first: day as text, then time, then hash ascending."""
     return [F.desc("day_as_str"), F.desc("tstamp"), F.asc("unique_hash")]
@@ -81,8 +81,7 @@ def model_for_each_run(schedule: DataFrame, registry: DataFrame) -> DataFrame:
     runs join it on their day -- an equi-join instead of pairing every run
     with every model.
     """
-    runs = schedule.where(F.col("mode") == "prediction").select(
-        "run_id", "run_day", F.date_format("run_day", "yyyy-MM-dd").alias("run_text"))
+    runs = schedule.where(F.col("mode") == "prediction").select("run_id", "run_day")
     valid = valid_models(distinct_runs(registry))
     # Per day: newest tstamp, then the smallest hash among rows at that time.
     per_day = (valid.groupBy("day_as_str", "tstamp")
