@@ -117,3 +117,20 @@ def client_session_days(store: DataFrame) -> DataFrame:
             .groupBy("client_id", "d").agg(F.lit(1).alias("_one")))
     return days.groupBy("client_id").agg(F.sort_array(F.collect_list("d"), asc=False)
                                          .alias("session_dates"))
+
+
+def feature_means_by_day(store: DataFrame, name: str) -> DataFrame:
+    """Mean of each model feature per capture day (NULL and NaN left out), as ``name``."""
+    long = store.select("day_of_data_capture", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in schemas.FEATURE_TABLE_COLUMNS]))
+        .alias("f")).select("day_of_data_capture", "f.feature", "f.v")
+    return (long.where(F.col("v").isNotNull() & ~F.isnan("v"))
+            .groupBy("day_of_data_capture", "feature").agg(F.avg("v").alias(name)))
+
+
+def feature_drift_by_day(training_store: DataFrame, prediction_store: DataFrame) -> DataFrame:
+    """Per capture day and feature, the training and prediction means and their difference."""
+    both = feature_means_by_day(training_store, "training_mean").join(
+        feature_means_by_day(prediction_store, "prediction_mean"),
+        ["day_of_data_capture", "feature"], "full")
+    return both.withColumn("difference", F.col("prediction_mean") - F.col("training_mean"))

@@ -85,3 +85,14 @@ def prediction_feature_table(spark: SparkSession, tables: str) -> DataFrame:
 def approx_recency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of consolidated client recency."""
     return labeling.recency_quantiles(consolidate_training_snapshots(spark, tables))
+
+
+def feature_drift_by_capture_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per capture day and feature: mean in the training store, in the prediction store, and the gap.
+
+    Both stores are first reduced to their newest write per key; the
+    aggregates are one row per day and feature, so the final join is small.
+    """
+    columns = schemas.SNAPSHOT_KEY + schemas.FEATURE_TABLE_COLUMNS
+    return SN.feature_drift_by_day(current_store(spark, tables, "training_snapshots", columns),
+                                   current_store(spark, tables, "prediction_snapshots", columns))
