@@ -103,6 +103,14 @@ def box_cox(x: Column | str, lam: float | Column) -> Column:
     return F.when(xc > 0, value)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def sigmoid(z: Column) -> Column:
     """The logistic function ``1 / (1 + exp(-z))``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

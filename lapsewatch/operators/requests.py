@@ -63,7 +63,7 @@ def access_log_rows(lookups: DataFrame) -> DataFrame:
 
 def rejection_summary(validated: DataFrame) -> DataFrame:
     """Requests per UTC day, route and status."""
-    return (validated.groupBy(F.to_date("tstamp").alias("day"), "route", "status")
+    return (validated.groupBy(C.utc_day("tstamp").alias("day"), "route", "status")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch import schemas
+from lapsewatch.functions.columns import MICROS_PER_DAY
 from lapsewatch.sources.tables import read_sessions
 
 # A row is late when it lands more than this long after the end of its day.
@@ -45,9 +46,10 @@ def start_session_ingest(spark: SparkSession, source: str, table: str, checkpoin
 
 
 def late_flag() -> "F.Column":
-    """Exported more than a day after the end of the session's UTC day."""
-    day_end = F.to_timestamp(F.date_add(F.to_date("date", "yyyyMMdd"), 1))
-    return F.col("exported_at") > day_end + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    """Exported more than a day after the end of the session's UTC day (time-zone independent)."""
+    day_end_us = (F.unix_date(F.to_date("date", "yyyyMMdd")).cast("long") + 1) * MICROS_PER_DAY
+    late_us = F.lit(LATE_AFTER_HOURS * 3_600_000_000)
+    return F.unix_micros("exported_at") > day_end_us + late_us
 
 
 def ingest_summary(spark: SparkSession, table: str) -> DataFrame:

@@ -132,3 +132,16 @@ def test_keyed_log_appends_only_new_rows(spark, tmp_path):
     out = {r["client_id"]: r["prediction"] for r in log.append(second).collect()}
     assert out == {"a": 0.7, "b": -1.0, "c": 0.1}
     assert log.batches() == [1, 2]
+
+
+def test_day_boundaries_ignore_session_time_zone(spark):
+    from lapsewatch.functions import columns as C
+    ts = spark.createDataFrame([(dt.datetime(2024, 6, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert ts.select(C.utc_day("t")).first()[0] == dt.date(2024, 6, 1)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert ts.select(C.utc_day("t")).first()[0] == dt.date(2024, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
