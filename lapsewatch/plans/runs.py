@@ -88,13 +88,14 @@ def merge_into_days(run: Run, batch: DataFrame, path: str, day: str, keys: list[
 
     from lapsewatch.sources.store import exists, replace_partitions, upsert
 
-    days = [r[0] for r in batch.select(day).distinct().collect()]
-    merged = batch
+    ordered = [c for c in batch.columns if c != day] + [day]
     # Partition overwrites leave no marker at the table root; committed days
     # appear as partition folders only when their job commits.
-    if days and exists(run.spark, path):
-        current = (run.spark.read.parquet(path).where(F.col(day).isin(days))
-                   .select(*batch.columns))
-        merged = upsert(current, batch, keys)
-    staged = run.stage(merged, "merged_days")
-    replace_partitions(staged.select(*[c for c in batch.columns if c != day], day), path, [day])
+    if not exists(run.spark, path):
+        replace_partitions(batch.select(*ordered), path, [day])
+        return
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    current = (run.spark.read.parquet(path).where(F.col(day).isin(days))
+               .select(*batch.columns))
+    staged = run.stage(upsert(current, batch, keys), "merged_days")
+    replace_partitions(staged.select(*ordered), path, [day])
