@@ -46,3 +46,14 @@ def interval_config(config: DataFrame) -> DataFrame:
     return (wanted.groupBy("component")
             .agg(*[F.max(F.when(F.col("parameter_name") == n, _as_int(F.col("parameter_value"))))
                    .alias(n) for n in INTERVAL_NAMES]))
+
+
+def windows_from_config(runs: DataFrame, config: DataFrame) -> DataFrame:
+    """Run windows for runs that name only their component, with lengths from the settings.
+
+    ``runs`` needs ``run_id, run_day, mode, component, website_url``; the
+    interval lengths come from the component's key-value settings (one row
+    per component after :func:`interval_config`).
+    """
+    base = runs.select("run_id", "run_day", "mode", "component", "website_url")
+    return run_windows(base.join(interval_config(config), "component", "left"))

@@ -145,3 +145,14 @@ def test_day_boundaries_ignore_session_time_zone(spark):
         assert ts.select(C.utc_day("t")).first()[0] == dt.date(2024, 6, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_windows_from_config(spark):
+    runs = spark.createDataFrame([(1, dt.date(2024, 1, 31), "training", "a", "s"),
+                                  (2, dt.date(2024, 1, 31), "training", "z", "s")],
+                                 "run_id long, run_day date, mode string, component string, website_url string")
+    cfg = spark.createDataFrame([("a", "days_training_interval", "10"), ("a", "days_prediction_interval", " 10 ")],
+                                schemas.CONFIG_PARAMETERS)
+    got = {r["run_id"]: (r["training_from"], r["prediction_to"])
+           for r in SCH.windows_from_config(runs, cfg).collect()}
+    assert got == {1: (dt.date(2024, 1, 11), dt.date(2024, 1, 30)), 2: (None, dt.date(2024, 1, 30))}
