@@ -21,6 +21,7 @@ from lapsewatch.sources.store import committed
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Lookup requests read as a stream from a folder of Parquet files."""
     return (spark.readStream.schema(schemas.LOOKUP_REQUESTS)
+            .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 

@@ -23,8 +23,13 @@ LATE_AFTER_HOURS = 24
 
 
 def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Session exports read as a stream from a folder of Parquet files."""
+    """Session exports read as a stream from a folder of Parquet files (subfolders included).
+
+    Folder names are not read as columns, so copies that land in
+    different arrival folders stay identical.
+    """
     return (spark.readStream.schema(schemas.WEB_SESSIONS)
+            .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
