@@ -9,13 +9,15 @@ WITH h AS (
               WHEN prediction > 0.6 AND prediction <= 0.9 THEN 'churning'
               WHEN prediction > 0.9 AND prediction <= 1.0 THEN 'lost' END AS bucket
   FROM h
-), days AS (SELECT DISTINCT prediction_date FROM b),
-segs AS (SELECT unnest(['loyal', 'neutral', 'churning', 'lost']) AS segment),
-counts AS (
-  SELECT d.prediction_date, s.segment,
-         CAST((SELECT COUNT(*) FROM b WHERE b.prediction_date = d.prediction_date AND b.bucket = s.segment) AS BIGINT)
-           AS clients
-  FROM days d CROSS JOIN segs s
+), per_day AS (
+  SELECT prediction_date,
+         CAST(COUNT(*) FILTER (WHERE bucket = 'loyal') AS BIGINT) AS loyal,
+         CAST(COUNT(*) FILTER (WHERE bucket = 'neutral') AS BIGINT) AS neutral,
+         CAST(COUNT(*) FILTER (WHERE bucket = 'churning') AS BIGINT) AS churning,
+         CAST(COUNT(*) FILTER (WHERE bucket = 'lost') AS BIGINT) AS lost
+  FROM b GROUP BY prediction_date
+), counts AS (
+  UNPIVOT per_day ON loyal, neutral, churning, lost INTO NAME segment VALUE clients
 ), shared AS (
   SELECT *, CASE WHEN SUM(clients) OVER (PARTITION BY prediction_date) > 0
                  THEN clients / SUM(clients) OVER (PARTITION BY prediction_date) END AS share
