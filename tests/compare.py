@@ -25,9 +25,11 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
+        if abs(v) < 1e-9:
+            # Summation order alone moves values near zero by ~1e-15.
             return 0.0
-        return float(f"{v:.9g}")
+        # Seven significant digits: far above float noise from summation order.
+        return float(f"{v:.7g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
