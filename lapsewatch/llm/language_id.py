@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from lapsewatch.llm.words import text_bytes
 
 # Bytes of sample text in a dictionary, and sampled documents per language at most.
 DICTIONARY_BYTES = 64 << 10
-SAMPLE = 120
+SAMPLE = 500
 # Long texts are encoded in pieces, so that the dictionary counts for all of them.
-PIECE = 4096
-LEVEL = 3
+PIECE = 1024
+LEVEL = 5
 # Answers whose encoding is not smaller than the second best by this share are unsure.
 MARGIN = 0.02
 
@@ -38,7 +39,7 @@ def learn_dictionaries(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, b
     first = rows.select("lang", "h").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
     share = DICTIONARY_BYTES // sample
     found = (rows.join(F.broadcast(first), ["lang", "h"]).where(F.length("text") > 40)
-             .select("lang", "h", F.substring("text", 1, share).alias("text")).distinct()
+             .select("lang", "h", F.lower(F.substring("text", 1, share)).alias("text")).distinct()
              .orderBy("lang", "h").collect())
     texts: dict[str, list[str]] = {}
     for row in found:
@@ -48,7 +49,7 @@ def learn_dictionaries(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, b
 
 def _sizes(texts: pa.Array, dictionaries: dict[str, bytes]) -> np.ndarray:
     """Bytes that each text takes with each language's dictionary."""
-    offsets, data = text_bytes(texts)
+    offsets, data = text_bytes(pc.utf8_lower(texts))
     raw = memoryview(data.tobytes())
     out = np.zeros((len(texts), len(dictionaries)), np.int64)
     for k, content in enumerate(dictionaries.values()):

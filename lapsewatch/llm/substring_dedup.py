@@ -62,14 +62,15 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     window only the smallest id is sent to be compared with other tasks, so
     a passage of a third of all documents sends a few rows, not one for each.
     """
-    h1, h2, ids, version, place = (np.concatenate(x) for x in zip(*held))
-    order = np.lexsort((ids, h2, h1))
-    h1, h2, ids, version, place = (x[order] for x in (h1, h2, ids, version, place))
+    columns = [np.concatenate(x) for x in zip(*held)]
+    order = np.lexsort((columns[2], columns[1], columns[0]))
+    h1, h2, ids, version, place = (x[order] for x in columns)
     new = np.ones(len(h1), bool)
     new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
     least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-    open_ = ids == least
-    runs = np.flatnonzero(~open_)
+    # Rows of one document stay together, so that its repeated values compress well.
+    first = [x[np.sort(order[ids == least])] for x in columns]
+    runs = np.flatnonzero(ids != least)
     runs = runs[np.lexsort((place[runs], version[runs], ids[runs]))]
     i, v, p = ids[runs], version[runs], place[runs]
     begins = np.ones(len(p), bool)
@@ -78,8 +79,8 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     end = np.append(begin[1:], len(p)) - 1 if len(p) else begin
     none = pa.nulls(len(begin), pa.int64())
     settled = [none, none, i[begin], v[begin], p[begin].astype(np.int32), p[end].astype(np.int32)]
-    asked = [h1[open_].view(np.int64), h2[open_].view(np.int64), ids[open_], version[open_],
-             place[open_].astype(np.int32), place[open_].astype(np.int32)]
+    asked = [first[0].view(np.int64), first[1].view(np.int64), first[2], first[3],
+             first[4].astype(np.int32), first[4].astype(np.int32)]
     return pa.record_batch([pa.concat_arrays([pa.array(a, f.type), pa.array(b, f.type)])
                             for a, b, f in zip(asked, settled, _FOUND)], schema=_FOUND)
 
