@@ -23,8 +23,9 @@ ANCHOR = 5
 # Candidate windows that a task holds before it groups them and sends them on.
 HELD = 1 << 21
 _SECOND_BASE = 0x5851F42D4C957F2D
-_FOUND = pa.schema([("h1", pa.int64()), ("h2", pa.int64()), ("id", pa.int64()),
-                    ("version", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
+# ``run`` holds the places of the first and the last window, 32 bits each; below zero it is settled.
+_FOUND = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("id", pa.int64()),
+                    ("version", pa.int64()), ("run", pa.int64())])
 
 
 def _anchors(h: np.ndarray, window: int) -> np.ndarray:
@@ -77,12 +78,16 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     begins[1:] = (i[1:] != i[:-1]) | (v[1:] != v[:-1]) | (p[1:] > p[:-1] + 1)
     begin = np.flatnonzero(begins)
     end = np.append(begin[1:], len(p)) - 1 if len(p) else begin
-    none = pa.nulls(len(begin), pa.int64())
-    settled = [none, none, i[begin], v[begin], p[begin].astype(np.int32), p[end].astype(np.int32)]
-    asked = [first[0].view(np.int64), first[1].view(np.int64), first[2], first[3],
-             first[4].astype(np.int32), first[4].astype(np.int32)]
-    return pa.record_batch([pa.concat_arrays([pa.array(a, f.type), pa.array(b, f.type)])
-                            for a, b, f in zip(asked, settled, _FOUND)], schema=_FOUND)
+    # Settled runs need no partner; their texts' hashes spread them over the tasks.
+    settled = [v[begin], p[begin].astype(np.int32), i[begin], v[begin], -1 - _run(p[begin], p[end])]
+    asked = [first[0].view(np.int64), first[1].astype(np.uint32).view(np.int32), first[2], first[3],
+             _run(first[4], first[4])]
+    return pa.record_batch([pa.array(np.concatenate(x), f.type) for x, f in zip(zip(asked, settled), _FOUND)],
+                           schema=_FOUND)
+
+
+def _run(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | last
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -118,14 +123,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         if n:
             yield _decide(held)
 
-    found = texts.mapInArrow(candidates, "h1 long, h2 long, id long, version long, first int, last int")
-    # Settled runs have no hashes; a key of their own spreads them over the tasks.
-    settled = F.col("h1").isNull()
-    same = Window.partitionBy(F.coalesce("h1", "version"), F.coalesce("h2", F.col("first").cast("long")),
-                              settled)
-    return (found.withColumn("least", F.min("id").over(same))
+    found = texts.mapInArrow(candidates, "h1 long, h2 int, id long, version long, run long")
+    settled = F.col("run") < 0
+    run = F.when(settled, -1 - F.col("run")).otherwise(F.col("run"))
+    return (found.withColumn("least", F.min("id").over(Window.partitionBy("h1", "h2")))
             .where(settled | (F.col("least") < F.col("id")))
-            .select("id", "version", "first", "last"))
+            .select("id", "version", F.shiftright(run, 32).cast("int").alias("first"),
+                    run.bitwiseAND(0xFFFFFFFF).cast("int").alias("last")))
 
 
 def _cut(window: int):
