@@ -44,7 +44,8 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         all_ = shingles(w.hash, size)
         for i, j in zip(w.first[:-1], w.first[1:]):
             if j - i >= size:
-                yield np.unique(all_[i:j - size + 1])
+                s = np.sort(all_[i:j - size + 1])
+                yield s[np.append(True, s[1:] != s[:-1])]
             else:
                 # The length keeps short sequences apart from full shingles.
                 yield shingles(w.hash[i:j], j - i, 2 * int(j - i) + 1) if j > i else all_[:0]
@@ -176,17 +177,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     Rows that repeat a ``doc_id`` count as documents of their own. An empty
     table gives an empty table. Sets are told apart by 64-bit hashes.
     """
-    keyed = staged(docs.select("doc_id", _set_keys(size)("text").alias("set")).select("doc_id", "set.*"),
-                   "shingle_sets")
+    each = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
+                       _set_keys(size)("text").alias("set"))
+    each = staged(each.select("id", "version", "set.*").distinct(), "shingle_sets")
     groups = staged(similar_groups(_repeated_shingles(docs, size, percent), percent), "similar_groups")
-    nodes = (keyed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
+    nodes = (each.where("n > 0").groupBy("node").agg(F.min("id").alias("first"))
              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     named = nodes.join(least, "root").select("node", "component_id")
-    rows = packed(docs, set=_set_keys(size)(F.col("text"))).select("row", "set.*")
-    return unpacked(
-        rows.join(named, "node", "left")
-        .select("row", F.col("n").alias("n_shingles"),
-                F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("row.doc_id"))
-                .alias("component_id")),
-        ["n_shingles", "component_id"])
+    found = each.join(named, "node", "left").select(
+        "id", "version", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")).alias("f")
+    rows = packed(docs, id=F.col("doc_id"), version=F.xxhash64("text")).alias("r")
+    same = F.col("r.id").eqNullSafe(F.col("f.id")) & (F.col("r.version") == F.col("f.version"))
+    return unpacked(rows.join(found, same).select("row", "n_shingles", "component_id"),
+                    ["n_shingles", "component_id"])
