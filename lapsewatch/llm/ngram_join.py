@@ -12,7 +12,7 @@ Before that, cheap tests that lose no link leave few documents and pairs:
   answer, exact counts the second);
 * two similar sets share a shingle among the rarest of both;
 * a large group is first compared with one of its members each, and then
-  only documents of different groups are compared.
+  only documents of different groups are compared, in blocks where they are many.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ from lapsewatch.llm.words import mixed, shingles, slices, words
 
 SHINGLE = 5
 PERCENT = 75
+# Documents with one rare shingle that are still compared pair by pair; more are compared in
+# blocks of so many, over so many shingles at a time.
+LIST = 32
+BLOCK = 256
+FRAGMENT = 8192
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -148,19 +153,61 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # What remains: documents of different groups that share a rare shingle.
     grouped = rare.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_ = grouped.groupBy("h").agg(F.min("root").alias("lo"), F.max("root").alias("hi")) \
-        .where("lo < hi").select("h")
-    grouped = staged(grouped.join(mixed_, "h"), "rare_shingles_between_groups")
-    left = grouped.select("h", F.col("node").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"),
-                          F.col("root").alias("roota"))
-    right = grouped.select("h", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"),
-                           F.col("root").alias("rootb"))
+    between = (grouped.groupBy("h").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
+                                        F.count(F.lit(1)).alias("k"))
+               .where("lo < hi").select("h", "k"))
+    grouped = staged(grouped.join(between, "h"), "rare_shingles_between_groups")
+    few = grouped.where(F.col("k") <= LIST)
+    left = few.select("h", F.col("node").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"),
+                      F.col("root").alias("roota"))
+    right = few.select("h", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"),
+                       F.col("root").alias("rootb"))
     rest = (left.join(right, "h")
             .where((F.col("a") < F.col("b")) & (F.col("roota") != F.col("rootb")) & _may_link(percent))
             .select("a", "b", "na", "nb").distinct())
     more = _similar(rest, segments, percent).select("a", "b")
+    many = _links_in_blocks(grouped.where(F.col("k") > LIST), segments, percent)
     joined = groups.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(joined.unionByName(more))
+    return connected_components(joined.unionByName(more).unionByName(many))
+
+
+def _links_in_blocks(lists: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Links among the many documents that share one rare shingle, compared in blocks.
+
+    A list is cut into blocks, and two blocks at a time are compared inside a
+    task. Only links that connect the blocks' documents leave it, never
+    more than there are documents.
+    """
+    blocks = F.ceil(F.col("k") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    pairs = (lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("h", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "n"))
+    sets = segments.select("node", F.flatten(F.transform("segments", lambda s: s["segment"])).alias("shingles"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, n = table["node"].to_numpy(), table["n"].to_numpy()
+        lists_ = table["shingles"].combine_chunks()
+        row = np.repeat(np.arange(len(node)), np.diff(lists_.offsets.to_numpy()))
+        found, place = np.unique(lists_.flatten().to_numpy(), return_inverse=True)
+        shared = np.zeros((len(node), len(node)), np.float32)
+        for start in range(0, len(found), FRAGMENT):
+            # One fragment of the order at a time: partial overlaps add up.
+            inside = (place >= start) & (place < start + FRAGMENT)
+            has = np.zeros((len(node), min(FRAGMENT, len(found) - start)), np.float32)
+            has[row[inside], place[inside] - start] = 1
+            shared += has @ has.T
+        linked = shared * (100 + percent) >= (n[:, None] + n[None, :]) * percent
+        np.fill_diagonal(linked, True)
+        least = np.arange(len(node))
+        while True:
+            new = np.where(linked, least[None, :], len(node)).min(1)
+            if (new == least).all():
+                break
+            least = new
+        tied = least != np.arange(len(node))
+        return pa.table({"a": node[tied], "b": node[least[tied]]})
+
+    return (pairs.join(sets, "node").groupBy("h", "i", "j").applyInArrow(compare, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
