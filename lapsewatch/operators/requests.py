@@ -15,11 +15,11 @@ from lapsewatch.functions import columns as C
 from lapsewatch.operators.ranking import positions, running_max_before
 
 # Accepted request values: client ids and page cursors are ASCII
-# letters, digits and dots (cursors also underscores); dates are
-# yyyy-M-d with optional leading zeros.
+# letters, digits and dots (cursors also underscores); dates are four
+# digits, then one or two each for month and day, and must exist.
 CLIENT_ID_PATTERN = "[A-Za-z0-9.]+"
 PAGE_PATTERN = "[A-Za-z0-9._]+"
-DATE_PATTERN = "[0-9]{4}-(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12][0-9]|3[01])"
+DATE_PATTERN = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def request_date(c: str = "date"):
@@ -91,7 +91,7 @@ def page_answers(validated: DataFrame, history: DataFrame, page_size: int = 100)
                          F.col("_pos").cast("long").alias("_pos"),
                          *[F.lit(None).cast(t).alias(c) for c, t in
                            [("request_id", "long"), ("route", "string"), ("status", "string")]])
-    located = (running_max_before(data.unionByName(probes), ["_day"], ["_key", "_kind"], "_pos",
+    located = (running_max_before(data.unionByName(probes), ["_day"], ["_key", "_kind", "request_id"], "_pos",
                                   "_before")
                .where(F.col("_kind") == 1)
                .select(*carried, "_day", F.coalesce("_before", F.lit(0).cast("long")).alias("_start")))

@@ -206,11 +206,12 @@ def approx_daily_active_clients(sessions: DataFrame, lg_config_k: int = 14) -> D
     hostname it touches; sketches merge map-side, so the shuffle carries one
     sketch per (day, host) and map task. With ``lg_config_k = 14`` the
     relative standard error is about 0.8%; small counts are kept exactly
-    by the sketch's coupon lists.
+    by the sketch's coupon lists. Sketches skip empty text, so ids get a
+    letter in front.
     """
     rows = valid_sessions(sessions).select(
         "date", "clientId", F.explode(F.array_compact(F.array_distinct(C.hostnames("hits"))))
         .alias("hostname"))
     return (rows.groupBy("date", "hostname")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("clientId", lg_config_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), "clientId"), lg_config_k))
                  .alias("clients")))

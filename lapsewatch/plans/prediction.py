@@ -46,7 +46,7 @@ def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
     stamped = scores.withColumn("scored_at", F.lit(now()))
     history_path = run.store_path("tables", "score_history")
     merge_into_days(run, stamped.select("prediction_date", "client_id", "prediction", "scored_at"),
-                    history_path, "prediction_date", ["prediction_date", "client_id"])
+                    history_path, "prediction_date", ["prediction_date", "client_id"], "scored_at")
     # Counts cover the whole merged day, not only the clients of this batch.
     day_rows = run.spark.read.parquet(history_path).where(F.col("prediction_date") == F.lit(day))
     stats = run.table("risk_statistics", schemas.RISK_STATISTICS)

@@ -77,25 +77,27 @@ class Run:
         return self.path(*parts, uuid.uuid4().hex[:12])
 
 
-def merge_into_days(run: Run, batch: DataFrame, path: str, day: str, keys: list[str]) -> None:
+def merge_into_days(run: Run, batch: DataFrame, path: str, day: str, keys: list[str],
+                    written: str) -> None:
     """Upsert ``batch`` into the day-partitioned table at ``path``, touching only its days.
 
-    The days' current rows lose the keys the batch brings, the batch is
-    added, and the merged days are staged before they replace their
-    partitions, so no partition is overwritten while it is read.
+    Of rows with equal keys the one with the greatest ``written`` stays, so an
+    older batch that arrives late changes nothing. The merged days are staged
+    before they replace their partitions, so no partition is overwritten while
+    it is read.
     """
     from pyspark.sql import functions as F
 
-    from lapsewatch.sources.store import exists, replace_partitions, upsert
+    from lapsewatch.sources.store import has_partitions, keep_newest, replace_partitions
 
     ordered = [c for c in batch.columns if c != day] + [day]
     # Partition overwrites leave no marker at the table root; committed days
     # appear as partition folders only when their job commits.
-    if not exists(run.spark, path):
+    if not has_partitions(run.spark, path, day):
         replace_partitions(batch.select(*ordered), path, [day])
         return
     days = [r[0] for r in batch.select(day).distinct().collect()]
     current = (run.spark.read.parquet(path).where(F.col(day).isin(days))
                .select(*batch.columns))
-    staged = run.stage(upsert(current, batch, keys), "merged_days")
+    staged = run.stage(keep_newest(current, batch, keys, written), "merged_days")
     replace_partitions(staged.select(*ordered), path, [day])

@@ -33,7 +33,7 @@ def publish(run: Run, writes: DataFrame) -> DataFrame:
     batch = run.stage(SC.publish_history(writes), "publish_batch")
     hist_path = run.store_path("tables", "score_history")
     merge_into_days(run, batch.select("prediction_date", "client_id", "prediction", "scored_at"),
-                    hist_path, "prediction_date", ["prediction_date", "client_id"])
+                    hist_path, "prediction_date", ["prediction_date", "client_id"], "scored_at")
     latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
     latest.upsert(SC.latest_predictions(batch).select(*schemas.LATEST_PREDICTIONS.fieldNames()),
                   ["client_id"])

@@ -147,16 +147,16 @@ def session_quality_audit(spark: SparkSession, tables: str) -> DataFrame:
 def audit_sessions(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
     """The audit counts and the folder of the quarantine table written by the run."""
     from lapsewatch.operators import audit
-    from lapsewatch.utils import broadcast_if_small
 
     run = Run.start(spark, "session_quality_audit")
     raw = sessions_table(spark, tables)
     columns = raw.columns
     fp = audit.fingerprinted(raw)
     counts = run.stage(audit.fingerprint_counts(fp), "fingerprints")
-    singles = counts.where(F.col("_n") == 1)
-    candidates = counts.where(F.col("_n") > 1).select("_h1", "_h2").distinct()
-    candidates = broadcast_if_small(run.stage(candidates, "candidates"), 5_000_000)
+    # Unequal rows can share a fingerprint (NULLs leave no trace in it), so all its rows count.
+    candidates = run.stage(counts.groupBy("_h1", "_h2").agg(F.sum("_n").alias("_all"))
+                           .where(F.col("_all") > 1).select("_h1", "_h2"), "candidates")
+    singles = counts.join(candidates, ["_h1", "_h2"], "left_anti")
     repeated = fp.join(candidates, ["_h1", "_h2"], "left_semi").select(*columns)
     distinct = run.stage(audit.distinct_rows(repeated), "repeated_rows")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT request_id, route, tstamp, client_id, date, page,
-         regexp_matches(date, '^(?:[0-9]{4}-(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12][0-9]|3[01]))\n?\z')
+         regexp_matches(date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\n?\z')
            AND try_strptime(regexp_replace(date, '\n$', ''), '%Y-%m-%d') IS NOT NULL AS date_ok
   FROM lookup_requests
 ), s AS (

@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT request_id, route, client_id, page,
-         CASE WHEN regexp_matches(date, '^(?:[0-9]{4}-(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12][0-9]|3[01]))\n?\z')
+         CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\n?\z')
               THEN CAST(try_strptime(regexp_replace(date, '\n$', ''), '%Y-%m-%d') AS DATE) END AS d,
          date
   FROM lookup_requests

@@ -24,7 +24,6 @@ from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, SEED, TRAINING
 from lapsewatch.plans.sessions import sessions_table
 from lapsewatch.sources.store import VersionedTable, read_avro, write_avro
 from lapsewatch.sources.tables import read_table
-from lapsewatch.utils import broadcast_if_small
 
 
 def now() -> dt.datetime:
@@ -67,9 +66,8 @@ def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Training extracts for every scheduled training run, each with its own window and site.
 
     All runs are rolled up by one job: the schedule is spread into one row
-    per (run, shard day) -- bounded by runs times window length -- and
-    joined to the sessions on the shard, so each session is read once and
-    grouped by (run, client).
+    per run and shard day, and joined to the sessions on day and site, so
+    each session is read once and meets only the runs that count it.
     """
     run = Run.start(spark, "historical_backfill")
     run.table("model_registry", schemas.MODEL_REGISTRY).truncate()
@@ -79,10 +77,10 @@ def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
         F.explode(F.sequence("training_from", "training_to")).alias("_day"))
     shards = spans.select("run_id", "run_day", "website_url", "training_to",
                           F.date_format("_day", "yyyyMMdd").alias("date"))
-    sessions = S.valid_sessions(sessions_table(spark, tables))
-    tagged = (sessions.join(broadcast_if_small(shards, 2_000_000), "date")
-              .where(F.coalesce(F.array_contains(C.hostnames("hits"), F.col("website_url")),
-                                F.lit(False))))
+    first, last = shards.agg(F.min("date"), F.max("date")).first()
+    sessions = S.valid_sessions(sessions_table(spark, tables)).where(F.col("date").between(first, last))
+    sites = F.array_compact(F.array_distinct(C.hostnames("hits")))
+    tagged = sessions.withColumn("website_url", F.explode(sites)).join(shards, ["date", "website_url"])
     rolled = S.rollup_clients(
         tagged, ["run_id", "run_day", "website_url", "training_to",
                  F.col("clientId").alias("client_id")], F.col("training_to"))
@@ -92,7 +90,8 @@ def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
                         "days_since_last_session", "session_dates")
     path = run.path("extracts", "backfill")
     out.write.partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(*out.columns)
+    # Folder names carry no type.
+    return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint")).select(*out.columns)
 
 
 def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.date,
@@ -117,8 +116,9 @@ def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.d
     M.save_model(spark, fitted, list(model.features), path)
     test = M.complete_rows(with_split.where(F.col("split") == "test"), list(schemas.MODEL_FEATURES))
     metrics = M.evaluate(M.score(test, model, keep=["split", "churned"])).first()
-    accuracy = float(metrics["accuracy"]) if metrics else 0.0
-    loss = float(metrics["loss"]) if metrics else 0.0
+    if metrics is None or metrics["accuracy"] is None:
+        raise ValueError("no test clients to measure the model on; the run stays invalid")
+    accuracy, loss = float(metrics["accuracy"]), float(metrics["loss"])
     registry.append(R.registry_rows(spark, day, unique_hash, now(), True,
                                     threshold or 0.0, accuracy, loss))
     return {"day": day, "hash": unique_hash, "threshold": threshold, "accuracy": accuracy,

@@ -38,15 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their table versions, stage files and checkpoints below it,
-    so every executor sees them and a lost executor loses nothing. When the
-    session names none, a folder inside the session's warehouse directory
-    (the cluster's shared table storage) is registered as the checkpoint
-    folder.
+    so every executor sees them and a lost executor loses nothing. A cluster
+    session must name it; a local one falls back to a folder inside its
+    warehouse directory.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             path = f"{warehouse.rstrip('/')}/lapsewatch-shared"
         spark.sparkContext.setCheckpointDir(path)

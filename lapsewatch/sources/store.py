@@ -11,6 +11,7 @@ version, so a rerun starts from the same state and gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -35,6 +36,19 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def _numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` below ``root``, committed or not."""
+    fs, p, _ = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+
+
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` holds a partition folder of ``column``, which appears once a write commits."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
+
+
 class VersionedTable:
     """A table stored as numbered, immutable versions below ``root``."""
 
@@ -58,6 +72,10 @@ class VersionedTable:
                     found.append(int(name[len(_PREFIX):]))
         return sorted(found)
 
+    def _next(self) -> int:
+        """A number above every folder, so that one left by a stopped write is passed over."""
+        return max(_numbered(self.spark, self.root, _PREFIX), default=0) + 1
+
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:06d}"
 
@@ -71,8 +89,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> DataFrame:
         """Commit ``df`` as the next version and return it read back."""
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
+        nxt = self._next()
         writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -104,6 +121,14 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFram
     return kept.unionByName(incoming.select(*current.columns))
 
 
+def keep_newest(current: DataFrame, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
+    """Keyed merge by write time: the row with the greatest ``written`` stays, ``incoming`` if equal."""
+    rest = [c for c in current.columns if c not in keys]
+    both = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(written, "_new")).alias("_v"))
+    return newest.select(*keys, "_v.*").select(*current.columns)
+
+
 def write_avro(df: DataFrame, path: str) -> None:
     """Export ``df`` as an Avro file set (the schema travels in every file)."""
     df.write.mode("errorifexists").format(AVRO).save(path)
@@ -147,14 +172,12 @@ class KeyedLog:
         return sorted(found)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        done = self.batches()
-        nxt = (done[-1] + 1) if done else 1
+        nxt = max(_numbered(self.spark, self.root, "batch="), default=0) + 1
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists") \
             .parquet(f"{self.root}/batch={nxt:06d}")
         return self.read()
 
     def read(self) -> DataFrame:
-        from pyspark.sql import functions as F
         done = self.batches()
         if not done:
             return self.spark.createDataFrame([], self.schema)

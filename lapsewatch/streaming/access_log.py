@@ -18,7 +18,7 @@ from lapsewatch.operators import requests as Q
 from lapsewatch.sources.store import committed
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Lookup requests read as a stream from a folder of Parquet files."""
     return (spark.readStream.schema(schemas.LOOKUP_REQUESTS)
             .option("recursiveFileLookup", "true")
@@ -35,7 +35,7 @@ def _write_batch(table: str):
 
 
 def start_access_log(spark: SparkSession, source: str, latest: DataFrame, table: str,
-                     checkpoint: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                     checkpoint: str, max_files_per_trigger: int = 16) -> StreamingQuery:
     """Log valid single-client lookups against ``latest`` (client_id, prediction)."""
     found = Q.lookup_predictions(Q.validate_requests(request_stream(spark, source,
                                                                     max_files_per_trigger)),

@@ -38,7 +38,7 @@ def _write_batch(table: str):
 
 
 def start_client_rollup(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 16) -> StreamingQuery:
     """Start the rollup over what is available, writing changed clients to the change log."""
     totals = running_totals(session_stream(spark, source, max_files_per_trigger))
     return (totals.writeStream.outputMode("update").foreachBatch(_write_batch(table))

@@ -1,11 +1,8 @@
-"""Stream exported sessions into a day-partitioned table, dropping exact re-exports.
-
-Copies of a session are identical in every column, ``exported_at``
-included, so they share one event time. With the stream arriving in
-``exported_at`` order, de-duplication state only has to cover
-``horizon`` of event time: older keys are evicted once the watermark
-passes them, which bounds the state instead of keeping every row seen.
-Rows are never dropped for arriving late relative to their session day.
+"""Stream exported sessions into a table of arrival batches, dropping exact re-exports.
+
+Copies of a session are identical in every column, so they share its
+``date``. Each batch is compared with the rows already stored for its dates
+only; no state grows with the stream, and no row is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -16,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch import schemas
 from lapsewatch.functions.columns import MICROS_PER_DAY
+from lapsewatch.sources.store import committed
 from lapsewatch.sources.tables import read_sessions
 
 # A row is late when it lands more than this long after the end of its day.
 LATE_AFTER_HOURS = 24
 
 
-def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Session exports read as a stream from a folder of Parquet files (subfolders included).
 
     Folder names are not read as columns, so copies that land in
@@ -33,21 +31,38 @@ def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
-def deduplicated(stream: DataFrame, horizon: str | None = "2 days") -> DataFrame:
-    """Drop rows identical to one already seen (bounded by ``horizon`` of event time)."""
-    if horizon is not None:
-        stream = stream.withWatermark("exported_at", horizon)
-    return stream.dropDuplicates()
+def new_sessions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that ``stored`` lacks, each once; equal means equal in every column."""
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_h1", F.xxhash64(*df.columns)).withColumn("_h2", F.hash(*df.columns))
+
+    new, old = keyed(batch.dropDuplicates()).alias("n"), keyed(stored).alias("o")
+    same = (F.col("n._h1") == F.col("o._h1")) & (F.col("n._h2") == F.col("o._h2"))
+    for c in batch.columns:
+        same &= F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    return new.join(old, same, "left_anti").select(*batch.columns)
+
+
+def _write_batch(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{table}/batch_id={batch_id}"
+        if committed(spark, path):
+            return
+        done = [f"{table}/batch_id={k}" for k in range(batch_id) if committed(spark, f"{table}/batch_id={k}")]
+        dates = [r["date"] for r in batch.select("date").distinct().collect()]
+        stored = (spark.read.schema(schemas.WEB_SESSIONS).parquet(*done) if done
+                  else spark.createDataFrame([], schemas.WEB_SESSIONS))
+        new_sessions(batch, stored.where(F.col("date").isin(dates)).select(*batch.columns)) \
+            .write.mode("append").parquet(path)
+    return write
 
 
 def start_session_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         horizon: str | None = "2 days",
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Append de-duplicated sessions to ``table`` partitioned by ``date``, processing what is available."""
-    rows = deduplicated(session_stream(spark, source, max_files_per_trigger), horizon)
-    return (rows.writeStream.format("parquet").partitionBy("date")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start(table))
+                         max_files_per_trigger: int = 16) -> StreamingQuery:
+    """Append new sessions to ``table``, one folder per batch, processing what is available."""
+    return (session_stream(spark, source, max_files_per_trigger).writeStream
+            .foreachBatch(_write_batch(table)).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def late_flag() -> "F.Column":

@@ -118,3 +118,22 @@ def test_audit_counts_and_quarantine(spark, tmp_path):
     assert got == sorted([("a", "duplicate"), ("a", "duplicate"), (None, "duplicate"),
                           (None, "no_client"), ("c", "not_a_visit"), ("d", "pageviews_exceed_hits"),
                           ("e", "no_hits")], key=str)
+
+
+def test_audit_counts_rows_that_share_a_fingerprint_once(spark, tmp_path):
+    from lapsewatch.plans.sessions import audit_sessions
+    from tests.fixtures import session
+    # Made-up rows: two copies, and a row whose NULL sits in the neighbouring field.
+    a = session("a", "20240101", 1, None, 1, 5, None, "desktop", ["h"])
+    b = session("a", "20240101", None, 1, 1, 5, None, "desktop", ["h"])
+    sessions_df(spark, [a, a, b]).write.parquet(str(tmp_path / "web_sessions.parquet"))
+    counts, quarantine = audit_sessions(spark, str(tmp_path))
+    assert {(r["reason"], r["rows"]) for r in counts.collect()} == {("ok", 1), ("duplicate", 1), ("not_a_visit", 1)}
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_an_empty_client_id_is_a_client(spark):
+    from lapsewatch.operators.sessions import approx_daily_active_clients
+    from tests.fixtures import session
+    df = sessions_df(spark, [session("", "20240101", 1, 2, 1, 5, None, "desktop", ["h"])])
+    assert [r["clients"] for r in approx_daily_active_clients(df).collect()] == [1]

@@ -63,3 +63,17 @@ def test_access_log_answers_out_of_order_requests(spark, tmp_path):
     got = sorted((r["client_id"], r["tstamp"].replace(tzinfo=None) if r["tstamp"].tzinfo else r["tstamp"],
                   r["prediction"]) for r in access_log.read_access_log(spark, table).collect())
     assert [(c, p) for c, _, p in got] == [("a.1", 0.95), ("z.9", -1.0)]
+
+
+def test_ingest_keeps_sessions_however_late_and_drops_late_copies(spark, tmp_path):
+    # Made-up sessions: a new one lands five days behind the stream, a copy comes five days late.
+    t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
+    on_time = exported(session("a", "20240108", 1, 2, 1, 5, None, "desktop", ["h"]), t0)
+    nulls = exported(session("b", "20240103", 1, None, 1, 5, None, None, ["h"]), t0 - dt.timedelta(days=5))
+    behind = exported(session("c", "20240103", None, 1, 1, 5, None, None, ["h"]), t0 - dt.timedelta(days=5))
+    source, table, ck = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    for k, rows in enumerate([[on_time, nulls], [behind, nulls, behind], [on_time]]):
+        write_file(spark, rows, schemas.WEB_SESSIONS, f"{source}/f{k}")
+        session_ingest.start_session_ingest(spark, source, table, ck).awaitTermination()
+    rows = session_ingest.ingest_summary(spark, table).collect()
+    assert {r["date"]: r["rows"] for r in rows} == {"20240103": 2, "20240108": 1}
