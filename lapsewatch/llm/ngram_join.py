@@ -34,8 +34,8 @@ PERCENT = 75
 # Documents with one rare shingle that are still compared pair by pair; more are compared in
 # blocks of so many, over so many shingles at a time.
 LIST = 32
-BLOCK = 256
-FRAGMENT = 8192
+BLOCK = 1024
+FRAGMENT = 4096
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
