@@ -2,6 +2,7 @@
 
     python -m lapsewatch train   --tables s3://bucket/churn
     python -m lapsewatch predict --tables s3://bucket/churn --reuse-scaling
+    python -m lapsewatch lookup  --tables s3://bucket/churn --output s3://bucket/answers
     python -m lapsewatch report  --tables s3://bucket/churn --name prediction_statistics \\
         --output s3://bucket/reports/prediction_statistics
 
@@ -40,11 +41,13 @@ def reports() -> dict:
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one job or report."""
     parser = argparse.ArgumentParser(prog="lapsewatch", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["train", "predict", "report", "list"])
+    parser.add_argument("command", choices=["train", "predict", "lookup", "report", "list"])
     parser.add_argument("--tables", help="folder holding the input tables")
     parser.add_argument("--name", help="report to run (see `list`)")
     parser.add_argument("--output", help="write the report here as Parquet instead of printing")
     parser.add_argument("--run-day", type=dt.date.fromisoformat, default=RUN_DAY)
+    parser.add_argument("--component", default="churn",
+                        help="whose site and interval lengths in config_parameters a run takes")
     parser.add_argument("--reuse-scaling", action="store_true",
                         help="score with the training run's saved scaling")
     parser.add_argument("--store", help="folder of the tables and models kept across runs "
@@ -56,20 +59,25 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session()
     store = args.store or f"{shared_dir(spark)}/lapsewatch/store"
+    if args.command in ("train", "predict"):
+        site = training.site_settings(spark, args.tables, args.component)
     if args.command == "train":
         run = Run.start(spark, "train", store)
-        _, info = training.train_and_register(run, spark, args.tables, args.run_day)
+        _, info = training.train_and_register(run, spark, args.tables, args.run_day, **site)
         print(info)
     elif args.command == "predict":
         run = Run.start(spark, "predict", store)
         reg = training.open_registry(run, spark, args.tables)
         if not prediction.R.latest_valid_model(reg.read()).take(1):
-            reg, _ = training.train_and_register(run, spark, args.tables, args.run_day)
+            reg, _ = training.train_and_register(run, spark, args.tables, args.run_day, **site)
         out = prediction.predict(run, sessions.sessions_table(spark, args.tables), reg,
-                                 args.run_day, reuse_scaling=args.reuse_scaling)
+                                 args.run_day, reuse_scaling=args.reuse_scaling, **site)
         print(f"scored {out.count()} clients for {args.run_day}; run folder {run.root}")
     else:
-        df = reports()[args.name](spark, args.tables)
+        if args.command == "lookup":
+            df = lookups.serve_published(Run.start(spark, "lookup", store), lookups.requests(spark, args.tables))
+        else:
+            df = reports()[args.name](spark, args.tables)
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:

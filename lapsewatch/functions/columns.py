@@ -11,9 +11,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Device categories that become model flags, as exported by the analytics tool.
-DEVICE_WORDS = ("mobile", "desktop", "tablet")
-
 
 def col_of(c: Column | str) -> Column:
     """A column from a name or a column."""

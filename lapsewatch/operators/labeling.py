@@ -87,8 +87,3 @@ def recency_quantiles(consolidated: DataFrame, probs=(0.25, 0.5, 0.75, 0.9),
             .select(F.posexplode("v").alias("i", "value"), "n")
             .select(F.element_at(qs, F.col("i") + 1).alias("q"),
                     F.col("value").cast("double").alias("value"), "n"))
-
-
-def feature_columns():
-    """The eight feature columns of the stored feature tables, in order."""
-    return list(schemas.FEATURE_TABLE_COLUMNS)

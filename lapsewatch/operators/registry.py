@@ -54,16 +54,6 @@ def registry_rows(spark: SparkSession, day: str, unique_hash: str, tstamp: dt.da
         schemas.MODEL_REGISTRY)
 
 
-def register_model_run(registry: DataFrame, day: str, unique_hash: str, threshold: float,
-                       accuracy: float, loss: float, opened: dt.datetime,
-                       finished: dt.datetime) -> DataFrame:
-    """The registry after a run: distinct old rows, the invalid row, then the valid row."""
-    spark = registry.sparkSession
-    opened_row = registry_rows(spark, day, unique_hash, opened, False)
-    valid_row = registry_rows(spark, day, unique_hash, finished, True, threshold, accuracy, loss)
-    return distinct_runs(registry).unionByName(opened_row).unionByName(valid_row)
-
-
 def unfinished_model_runs(registry: DataFrame) -> DataFrame:
     """Runs with an invalid row and no valid one, with their day and start time."""
     return (registry.groupBy("unique_hash")

@@ -79,6 +79,9 @@ def page_answers(validated: DataFrame, history: DataFrame, page_size: int = 100)
     """
     asked = (validated.where((F.col("route") == "predictions") & (F.col("status") == "ok"))
              .select("request_id", "route", "status", request_date().alias("_day"), F.col("page")))
+    # Only days that are asked for are ranked.
+    history = history.join(asked.select(F.col("_day").alias("prediction_date")).distinct(),
+                           "prediction_date", "left_semi")
     ranked = positions(history.select(F.col("prediction_date").alias("_day"), "client_id"),
                        ["client_id"], ["_day"], name="_pos")
     day_sizes = history.groupBy(F.col("prediction_date").alias("_day")).agg(

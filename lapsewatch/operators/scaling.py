@@ -235,9 +235,6 @@ class ScalingModel:
             raise ValueError(f"no scaling parameters at {path}")
         return cls.from_json(rows[0]["params"])
 
-    def lambda_table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(list(self.lambdas.items()), "feature string, lambda double")
-
 
 def fit_scaling(df: DataFrame, impute: bool = True,
                 counts: list[str] | None = None) -> ScalingModel:

@@ -21,13 +21,19 @@ def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     return Q.validate_requests(requests(spark, tables)).select("request_id", "route", "status")
 
 
-def _latest(spark: SparkSession, tables: str) -> DataFrame:
-    return SC.latest_predictions(read_table(spark, tables, "score_history"))
+def _answered(run: Run, tables: str) -> DataFrame:
+    """Single-client requests with their scores.
+
+    The latest scores are staged first: adaptive execution can split a client
+    that is asked for very often only when both sides of the join are plain scans.
+    """
+    latest = run.stage(SC.latest_predictions(read_table(run.spark, tables, "score_history")), "latest_scores")
+    return Q.lookup_predictions(Q.validate_requests(requests(run.spark, tables)), latest)
 
 
 def lookup_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Valid single-client requests answered with the client's latest score, or not found."""
-    found = Q.lookup_predictions(Q.validate_requests(requests(spark, tables)), _latest(spark, tables))
+    found = _answered(Run.start(spark, "lookup_predictions"), tables)
     return found.select("request_id", "client_id", "found", "prediction")
 
 
@@ -40,8 +46,8 @@ def write_access_log(run: Run, lookups: DataFrame) -> DataFrame:
 
 def access_log(spark: SparkSession, tables: str) -> DataFrame:
     """The access log after logging every valid single-client lookup."""
-    found = Q.lookup_predictions(Q.validate_requests(requests(spark, tables)), _latest(spark, tables))
-    return write_access_log(Run.start(spark, "access_log"), found)
+    run = Run.start(spark, "access_log")
+    return write_access_log(run, _answered(run, tables))
 
 
 def request_rejection_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,15 +55,27 @@ def request_rejection_summary(spark: SparkSession, tables: str) -> DataFrame:
     return Q.rejection_summary(Q.validate_requests(requests(spark, tables)))
 
 
+def answer_requests(run: Run, asked: DataFrame, latest: DataFrame, history: DataFrame,
+                    registry: DataFrame) -> DataFrame:
+    """Answer requests of all routes from score tables and log the single-client lookups."""
+    validated = run.stage(Q.validate_requests(asked), "validated")
+    stats = SC.prediction_statistics(SC.risk_buckets(history))
+    model_rows = R.model_statistics(registry, MODEL_STATISTICS_LIMIT).count()
+    write_access_log(run, Q.lookup_predictions(validated, latest))
+    return Q.serve_lookup_batch(validated, latest, history, stats, model_rows, PAGE_SIZE)
+
+
 def serve_lookup_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Answers to a batch of requests of all routes; prediction lookups are logged."""
     run = Run.start(spark, "serve_lookup_batch")
-    validated = run.stage(Q.validate_requests(requests(spark, tables)), "validated")
     writes = read_table(spark, tables, "score_history")
-    latest = SC.latest_predictions(writes)
-    hist = SC.publish_history(writes)
-    stats = SC.prediction_statistics(SC.risk_buckets(hist))
-    model_rows = R.model_statistics(read_table(spark, tables, "model_registry"),
-                                    MODEL_STATISTICS_LIMIT).count()
-    write_access_log(run, Q.lookup_predictions(validated, latest))
-    return Q.serve_lookup_batch(validated, latest, hist, stats, model_rows, PAGE_SIZE)
+    return answer_requests(run, requests(spark, tables), run.stage(SC.latest_predictions(writes), "latest_scores"),
+                           run.stage(SC.publish_history(writes), "history"),
+                           read_table(spark, tables, "model_registry"))
+
+
+def serve_published(run: Run, asked: DataFrame) -> DataFrame:
+    """Answer requests from the scores and models that earlier runs published to the run's store."""
+    return answer_requests(run, asked, run.table("latest_predictions", schemas.LATEST_SCORES).read(),
+                           run.spark.read.parquet(run.store_path("tables", "score_history")),
+                           run.table("model_registry", schemas.MODEL_REGISTRY).read())

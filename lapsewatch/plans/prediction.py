@@ -41,9 +41,9 @@ class NoValidModel(RuntimeError):
 
 def publish_scores(run: Run, scores: DataFrame, day: dt.date) -> None:
     """Publish one day's scores to the latest table, the history and the statistics."""
-    latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
-    latest.upsert(scores.select("client_id", "prediction", "prediction_date"), ["client_id"])
     stamped = scores.withColumn("scored_at", F.lit(now()))
+    latest = run.table("latest_predictions", schemas.LATEST_SCORES)
+    latest.keep_newest(stamped.select(*latest.schema.fieldNames()), ["client_id"], "scored_at")
     history_path = run.store_path("tables", "score_history")
     merge_into_days(run, stamped.select("prediction_date", "client_id", "prediction", "scored_at"),
                     history_path, "prediction_date", ["prediction_date", "client_id"], "scored_at")
@@ -69,9 +69,8 @@ def predict(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt
     path = model_path(run, chosen[0]["day_as_str"], chosen[0]["unique_hash"])
     model = M.load_model(spark, path)
     store = run.table("prediction_snapshots", schemas.PREDICTION_SNAPSHOTS)
-    store.truncate()
     current = ingest_extract(run, sessions, store, "prediction", run_day, training_days,
-                             prediction_days, host)
+                             prediction_days, host, reload=True)
     feats = SN.feature_table(SN.consolidate(current, training=False))
     if reuse_scaling:
         saved = ScalingModel.load(spark, f"{path}/scaling")

@@ -27,16 +27,15 @@ def publish(run: Run, writes: DataFrame) -> DataFrame:
     The history is partitioned by prediction day; within the days present
     in ``writes`` each written client's score is replaced and the others
     stay, and other days are not touched. The latest-score table is a
-    keyed upsert on the client. Neither table is ever emptied, and repeating a day gives
-    the same tables.
+    keyed merge on the client in which the newest write stays. Neither table is
+    ever emptied, and repeating a day gives the same tables.
     """
     batch = run.stage(SC.publish_history(writes), "publish_batch")
     hist_path = run.store_path("tables", "score_history")
     merge_into_days(run, batch.select("prediction_date", "client_id", "prediction", "scored_at"),
                     hist_path, "prediction_date", ["prediction_date", "client_id"], "scored_at")
-    latest = run.table("latest_predictions", schemas.LATEST_PREDICTIONS)
-    latest.upsert(SC.latest_predictions(batch).select(*schemas.LATEST_PREDICTIONS.fieldNames()),
-                  ["client_id"])
+    latest = run.table("latest_predictions", schemas.LATEST_SCORES)
+    latest.keep_newest(batch.select(*latest.schema.fieldNames()), ["client_id"], "scored_at")
     return (run.spark.read.parquet(hist_path)
             .select("prediction_date", "client_id", "prediction", "scored_at"))
 

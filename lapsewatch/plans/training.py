@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 from lapsewatch.operators import model as M, registry as R, sessions as S, snapshots as SN
-from lapsewatch.operators.schedule import run_windows, windows
+from lapsewatch.operators.schedule import interval_config, run_windows, windows
 from lapsewatch.plans.modeling import fit_on_split, label_consolidated, model_path, scale_training
 from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, SEED, TRAINING_DAYS, Run, new_hash
 from lapsewatch.plans.sessions import sessions_table
@@ -33,8 +33,11 @@ def now() -> dt.datetime:
 
 def ingest_extract(run: Run, sessions: DataFrame, store: VersionedTable, mode: str,
                    run_day: dt.date, training_days: int, prediction_days: int,
-                   host: str) -> DataFrame:
-    """Roll up one window, stamp day and site, export it as Avro and upsert it into ``store``."""
+                   host: str, reload: bool = False) -> DataFrame:
+    """Roll up one window, stamp day and site, export it as Avro and upsert it into ``store``.
+
+    With ``reload`` the store then holds this extract only.
+    """
     t_from, t_to, p_from, p_to = windows(run_day, training_days, prediction_days)
     if mode == "training":
         feats = S.client_features(sessions, host, t_from, t_to, with_recency=True)
@@ -44,8 +47,7 @@ def ingest_extract(run: Run, sessions: DataFrame, store: VersionedTable, mode: s
     path = run.unique_path("extracts", mode, run_day.isoformat(), host)
     write_avro(stamped, path)
     extract = read_avro(run.spark, path).withColumn("ingested_at", F.lit(now()))
-    names = store.schema.fieldNames()
-    return store.upsert(extract.select(*names), schemas.SNAPSHOT_KEY)
+    return store.write(extract) if reload else store.upsert(extract, schemas.SNAPSHOT_KEY)
 
 
 def _seeded_store(run: Run, spark: SparkSession, tables: str, name: str) -> VersionedTable:
@@ -101,9 +103,8 @@ def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.d
     spark = run.spark
     day = run_day.isoformat()
     store = run.table("training_snapshots", schemas.TRAINING_SNAPSHOTS)
-    store.truncate()
     current = ingest_extract(run, sessions, store, "training", run_day, training_days,
-                             prediction_days, host)
+                             prediction_days, host, reload=True)
     consolidated = run.stage(SN.consolidate(current, training=True), "consolidated")
     labeled, threshold = label_consolidated(consolidated)
     labeled = run.stage(labeled, "labeled_features")
@@ -133,13 +134,27 @@ def open_registry(run: Run, spark: SparkSession, tables: str) -> VersionedTable:
     return registry
 
 
-def train_and_register(run: Run, spark: SparkSession, tables: str,
-                       run_day: dt.date = RUN_DAY) -> tuple[VersionedTable, dict]:
-    """Open a run in the registry (invalid row), train, and return the registry and run facts."""
+def site_settings(spark: SparkSession, tables: str, component: str) -> dict:
+    """``host``, ``training_days`` and ``prediction_days`` that the settings table gives a component."""
+    config = read_table(spark, tables, "config_parameters").where(F.col("component") == component)
+    days = interval_config(config).first()
+    host = config.where("parameter_name = 'website_url'").agg(F.max(F.trim("parameter_value"))).first()[0]
+    if host is None or days is None or None in days:
+        raise ValueError(f"the settings of {component!r} lack a site or an interval")
+    return {"host": host, "training_days": days["days_training_interval"],
+            "prediction_days": days["days_prediction_interval"]}
+
+
+def train_and_register(run: Run, spark: SparkSession, tables: str, run_day: dt.date = RUN_DAY,
+                       **site) -> tuple[VersionedTable, dict]:
+    """Open a run in the registry (invalid row), train, and return the registry and run facts.
+
+    ``site`` may give ``host``, ``training_days`` and ``prediction_days``, see :func:`site_settings`.
+    """
     registry = open_registry(run, spark, tables)
     unique_hash = new_hash()
     registry.append(R.registry_rows(spark, run_day.isoformat(), unique_hash, now(), False))
-    info = train(run, sessions_table(spark, tables), registry, run_day, unique_hash)
+    info = train(run, sessions_table(spark, tables), registry, run_day, unique_hash, **site)
     return registry, info
 
 

@@ -138,6 +138,9 @@ LATEST_PREDICTIONS = T.StructType([
     T.StructField("prediction_date", T.DateType()),
 ])
 
+# The stored latest scores also keep when they were written, so an older batch can't replace them.
+LATEST_SCORES = T.StructType([*LATEST_PREDICTIONS.fields, T.StructField("scored_at", T.TimestampType())])
+
 # Tables a job folder may hold, by name.
 TABLES = {
     "web_sessions": WEB_SESSIONS,

@@ -96,10 +96,6 @@ class VersionedTable:
         writer.parquet(self._path(nxt))
         return self.read()
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Empty-and-reload: the next version holds exactly ``df``."""
-        return self.write(df)
-
     def truncate(self) -> DataFrame:
         return self.write(self.spark.createDataFrame([], self.schema))
 
@@ -107,6 +103,10 @@ class VersionedTable:
         """Rows of ``incoming`` replace current rows with equal keys; others stay."""
         return self.write(upsert(self.read(), incoming, keys))
 
+    def keep_newest(self, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
+        """Like ``upsert``, but a current row written later than the incoming one stays."""
+        return self.write(keep_newest(self.read(), incoming, keys, written))
+
     def append(self, incoming: DataFrame) -> DataFrame:
         return self.write(self.read().unionByName(incoming.select(*self.schema.fieldNames())))
 

@@ -335,3 +335,39 @@ def test_partial_rerun_keeps_other_clients_of_the_day(spark):
     assert got == {(d1, "a"): 0.9, (d1, "b"): 0.2, (d2, "a"): 0.3}
     latest = Run.start(spark, "p3", store).table("latest_predictions", schemas.LATEST_PREDICTIONS).read()
     assert {r["client_id"]: r["prediction"] for r in latest.collect()} == {"a": 0.9, "b": 0.2}
+
+
+def test_an_older_batch_that_arrives_late_changes_nothing(spark):
+    import datetime as dt
+    from lapsewatch.plans.runs import Run
+    from lapsewatch.plans.scores import publish
+    from lapsewatch.session import new_run_dir
+    run = Run.start(spark, "late", new_run_dir(spark, "test_late"))
+    day, t = dt.date(2024, 6, 1), dt.datetime(2024, 6, 1, 12)
+    publish(run, spark.createDataFrame([(day, "a", 0.9, t)], schemas.SCORE_HISTORY))
+    late = spark.createDataFrame([(day, "a", 0.1, t - dt.timedelta(hours=1))], schemas.SCORE_HISTORY)
+    assert [r["prediction"] for r in publish(run, late).collect()] == [0.9]
+    latest = run.table("latest_predictions", schemas.LATEST_SCORES).read()
+    assert [(r["client_id"], r["prediction"]) for r in latest.collect()] == [("a", 0.9)]
+
+
+def test_scores_of_another_site_can_be_looked_up(spark, sf001):
+    import datetime as dt
+    from lapsewatch.plans import lookups
+    from lapsewatch.plans.runs import RUN_DAY, Run
+    from lapsewatch.plans.sessions import sessions_table
+    from lapsewatch.session import new_run_dir
+    store = new_run_dir(spark, "test_site")
+    site = training.site_settings(spark, sf001, "churn_fernwood")
+    assert site == {"host": "www.fernwood-weekly.example", "training_days": 30, "prediction_days": 30}
+    reg, _ = training.train_and_register(Run.start(spark, "train", store), spark, sf001, **site)
+    scores = prediction.predict(Run.start(spark, "predict", store), sessions_table(spark, sf001), reg, RUN_DAY, **site)
+    one = scores.where("prediction is not null").first()
+    t = dt.datetime(2024, 7, 1)
+    asked = spark.createDataFrame([(1, t, "prediction", one["client_id"], None, None),
+                                   (2, t, "statistics", None, RUN_DAY.isoformat(), None),
+                                   (3, t, "predictions", None, RUN_DAY.isoformat(), None)], schemas.LOOKUP_REQUESTS)
+    got = {r["request_id"]: r for r in lookups.serve_published(Run.start(spark, "lookup", store), asked).collect()}
+    assert got[1]["found"] and got[1]["prediction"] == one["prediction"]
+    assert got[2]["found"]
+    assert got[3]["rows_returned"] == min(100, scores.count())
