@@ -131,6 +131,21 @@ def _may_link(percent: int):
     return (F.least("ra", "rb") * (100 + percent)) >= (F.col("na") + F.col("nb")) * percent
 
 
+def _with_possible_partners(lists: DataFrame, percent: int) -> DataFrame:
+    """Leave out of each list the documents that no size in the list allows a link.
+
+    ``room`` is the largest partner (times ``percent``) that a document's
+    repeated shingles could cover, so this is :func:`_may_link` for the best
+    partner. Copies with many edits of their own leave the lists here.
+    """
+    room, size = F.col("r") * (100 + percent) - F.col("n") * percent, F.col("n") * percent
+    for _ in range(2):
+        # The second time, documents that left no longer count as partners.
+        best = lists.groupBy("h").agg(F.min(size).alias("least"), F.max(room).alias("most"))
+        lists = lists.join(best, "h").where((room >= F.col("least")) & (size <= F.col("most"))).drop("least", "most")
+    return lists
+
+
 def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Connected nodes of ``sets`` (node, n, shingles): node and root of its group."""
     segments = staged(_segments(sets, percent), "shingle_segments")
@@ -153,6 +168,7 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # What remains: documents of different groups that share a rare shingle.
     grouped = rare.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = _with_possible_partners(grouped, percent)
     between = (grouped.groupBy("h").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
                                         F.count(F.lit(1)).alias("k"))
                .where("lo < hi").select("h", "k"))
