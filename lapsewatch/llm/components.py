@@ -23,10 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # Written first, so that both sides of the join are plain tables and Spark may split a
+        # node with very many links over several tasks.
+        least = staged(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")),
+                       "least_neighbours")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = staged(large.where("u != v").distinct(), "links")
+        least = staged(large.groupBy("u").agg(F.min("v").alias("m")), "least_neighbours")
         small = large.join(least, "u")
         edges = (small.select("u", F.col("m").alias("v"))
                  .unionAll(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.words import text_bytes
 
-# Bytes of sample text in a dictionary, and sampled documents per language at most.
+# Bytes of sample text in a dictionary, and sampled texts per language at most.
 DICTIONARY_BYTES = 64 << 10
 SAMPLE = 500
+# Texts that one stratum of a language gives; strata keep a large language from filling one task.
+STRATUM = 10
 # Long texts are encoded in pieces, so that the dictionary counts for all of them.
 PIECE = 1024
 LEVEL = 5
@@ -29,14 +31,17 @@ MARGIN = 0.02
 def learn_dictionaries(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, bytes]:
     """Sample text for each language of ``labelled`` (text, lang).
 
-    At most ``sample`` documents of a language are read, always the same:
-    those with the smallest hashes. Each gives an equal share of the
-    dictionary, from its start.
+    At most ``sample`` different texts of a language are read, always the
+    same: those with the smallest hashes in each of the strata that hashes
+    deal them to. Each gives an equal share of the dictionary, from its
+    start. Copies of a text count once.
     """
     rows = labelled.where("text is not null and lang is not null").select(
         "text", "lang", F.xxhash64("text", F.lit("dictionary")).alias("h"))
-    order = Window.partitionBy("lang").orderBy("h")
-    first = rows.select("lang", "h").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
+    strata = max(1, sample // STRATUM)
+    order = Window.partitionBy("lang", F.pmod("h", F.lit(strata))).orderBy("h")
+    first = (rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(order))
+             .where(F.col("n") <= sample // strata).select("lang", "h"))
     share = DICTIONARY_BYTES // sample
     found = (rows.join(F.broadcast(first), ["lang", "h"]).where(F.length("text") > 40)
              .select("lang", "h", F.lower(F.substring("text", 1, share)).alias("text")).distinct()

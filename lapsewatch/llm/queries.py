@@ -91,7 +91,7 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learned_toxicity(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """The classifier learned from labelled documents that are not held out."""
     docs = _table(spark, sf_dir, "documents").where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang")
-    return toxicity.fit_toxicity(docs.join(_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.fit_toxicity(docs, _table(spark, sf_dir, "labels"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
