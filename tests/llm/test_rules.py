@@ -74,6 +74,91 @@ def test_licenses_and_inheritance(spark):
         "a/b/d/COPYING": ("CC-BY-NC-4.0", "a/b/d/COPYING"), "a/b/d/e/f": ("CC-BY-NC-4.0", "a/b/d")}
 
 
+# The MIT licence as projects ship it, with another line width and a copyright line made up for the test.
+MIT_FILE = """The MIT License (MIT)
+
+Copyright (c) 2019 Example Project Developers
+
+Permission is hereby granted, free of charge, to any
+person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the
+Software without restriction, including without
+limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of
+the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following
+conditions:
+
+The above copyright notice and this permission notice
+shall be included in all copies or substantial portions
+of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF
+ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.
+"""
+BSD_OPENING = """Copyright (c) 2019, Example Project Developers
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    * Redistributions of source code must retain the above copyright
+      notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above copyright
+      notice, this list of conditions and the following disclaimer in the
+      documentation and/or other materials provided with the distribution.
+    * Neither the name of the project nor the names of its contributors may
+      be used to endorse or promote products derived from this software
+      without specific prior written permission.
+"""
+GPL_OPENING = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+GPL_HEADER = """/* frame.c -- Copyright (C) 2019 Example Project Developers
+ *
+ * This program is free software: you can redistribute it and/or modify it under
+ * the terms of the GNU {}General Public License as published by the Free Software
+ * Foundation, either version 3 of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful, but WITHOUT ANY
+ * WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+ * PARTICULAR PURPOSE.  See the GNU {}General Public License for more details.
+ */
+"""
+
+
+def test_license_files_and_file_headers(spark):
+    code = "\n".join(f"int f{k}(void) {{ return {k}; }}" for k in range(300))
+    files = {"mit/LICENSE": MIT_FILE, "bsd/LICENSE.txt": BSD_OPENING, "gpl/COPYING": GPL_OPENING,
+             "x/gpl.c": GPL_HEADER.format("", "") + code, "x/agpl.c": GPL_HEADER.format("Affero ", "Affero ") + code,
+             "x/mit.c": code + "\n" + MIT_FILE + code, "x/plain.c": code, "mit/src/a.c": code, "bsd/a.c": code,
+             "gpl/a.c": code}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {
+        "mit/LICENSE": "MIT", "bsd/LICENSE.txt": "BSD-3-Clause", "gpl/COPYING": "GPL-3.0", "x/gpl.c": "GPL-3.0",
+        "x/agpl.c": "AGPL-3.0", "x/mit.c": "MIT", "x/plain.c": None, "mit/src/a.c": "MIT", "bsd/a.c": "BSD-3-Clause",
+        "gpl/a.c": "GPL-3.0"}
+
+
+def test_every_license_text_is_its_own_best_match():
+    known = license_scan.known_licenses()
+    texts = license_scan.license_texts()
+    assert len(texts) > 20
+    assert all(license_scan.best_match(text, known) == (1.0, name) for name in texts for text in texts[name])
+    assert license_scan.best_match("Mit.\nMit in der", known) == (0.0, None)
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = prose("a", 1500), prose("b", 1500)
     docs = [(0, a), (1, a + " " + b), (2, b), (3, None), (4, ""), (5, "one two"), (6, "one two"), (7, "one")]
