@@ -21,9 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of nearly equal ones."""
-    grouped = ngram_join.near_duplicate_groups(docs)
-    return grouped.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(docs.columns)
+    """One document, with the smallest id, of each group of nearly equal ones."""
+    return ngram_join.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -226,6 +226,15 @@ def _links_in_blocks(lists: DataFrame, segments: DataFrame, percent: int) -> Dat
     return (pairs.join(sets, "node").groupBy("h", "i", "j").applyInArrow(compare, "a long, b long").distinct())
 
 
+def _sets_and_groups(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct row (id, version) with its set and number of copies, and the root of each similar set."""
+    each = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
+                       _set_keys(size)("text").alias("set"))
+    each = staged(each.select("id", "version", "set.*").groupBy("id", "version", "n", "node")
+                  .agg(F.count(F.lit(1)).alias("copies")), "shingle_sets")
+    return each, staged(similar_groups(_repeated_shingles(docs, size, percent), percent), "similar_groups")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Give every document the smallest ``doc_id`` that links of similar sets reach.
 
@@ -240,10 +249,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     Rows that repeat a ``doc_id`` count as documents of their own. An empty
     table gives an empty table. Sets are told apart by 64-bit hashes.
     """
-    each = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
-                       _set_keys(size)("text").alias("set"))
-    each = staged(each.select("id", "version", "set.*").distinct(), "shingle_sets")
-    groups = staged(similar_groups(_repeated_shingles(docs, size, percent), percent), "similar_groups")
+    each, groups = _sets_and_groups(docs, size, percent)
     nodes = (each.where("n > 0").groupBy("node").agg(F.min("id").alias("first"))
              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -255,3 +261,34 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     same = F.col("r.id").eqNullSafe(F.col("f.id")) & (F.col("r.version") == F.col("f.version"))
     return unpacked(rows.join(found, same).select("row", "n_shingles", "component_id"),
                     ["n_shingles", "component_id"])
+
+
+def one_of_each_group(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """Keep exactly one row of each group of nearly equal documents (see :func:`near_duplicate_groups`).
+
+    The row with the smallest ``doc_id`` stays, one without an id only where
+    no row has any. Between rows of equal or no id the smallest hash of the
+    text decides, then that of the whole row. Groups are told apart by their
+    texts, so different texts under one ``doc_id``, or without one, all stay.
+    Rows whose text is NULL or has no words all stay.
+    """
+    each, groups = _sets_and_groups(docs, size, percent)
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version", "copies")
+    first = (each.where("n > 0").groupBy("node").agg(F.min(rank).alias("first"))
+             .join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
+             .agg(F.min("first").alias("first")).select("root", "first.id", "first.version", "first.copies"))
+    wordless = each.where("n = 0").select(F.lit(None).cast("long").alias("root"), "id", "version",
+                                          F.lit(1).cast("long").alias("copies"))
+    chosen = staged(first.unionByName(wordless), "chosen_documents")
+    rows = packed(docs, id=F.col("doc_id"), version=F.xxhash64("text")).alias("r")
+
+    def among(those: DataFrame) -> DataFrame:
+        same = F.col("r.id").eqNullSafe(F.col("c.id")) & (F.col("r.version") == F.col("c.version"))
+        return rows.join(those.alias("c"), same).select("root", "row")
+
+    kept = among(chosen.where("copies = 1")).select("row")
+    if not chosen.where("copies > 1").isEmpty():
+        # Only copies that share id and text have to be reduced; each task does so before it sends rows on.
+        copies = among(chosen.where("copies > 1")).groupBy("root").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+        kept = kept.unionByName(copies.select("row"))
+    return unpacked(kept, [])

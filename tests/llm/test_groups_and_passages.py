@@ -4,6 +4,7 @@ import collections
 
 import pytest
 
+import corpus_pipeline
 from lapsewatch.llm import ngram_join, substring_dedup
 from lapsewatch.llm.components import connected_components
 from tests.llm.cases import FOLD, SCHEMA, corpus, prose, words
@@ -36,6 +37,19 @@ def test_groups_match_brute_force(spark, monkeypatch, pairs_up_to):
     assert sorted(rows) == expected_groups(docs)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(f"keep {k}", 60) for k in range(4))
+    # A load that was appended twice, with NULL ids, other texts under a used id, and texts without words.
+    once = [(1, a, "x"), (2, a + " tail", "x"), (3, b, "x"), (None, c, "x"), (None, c, "y"), (None, d, "x"),
+            (None, b, "x"), (3, d[:200], "x"), (4, "", "x"), (None, None, "x"), (5, "one", "x")]
+    docs = spark.createDataFrame(once + once, "doc_id long, text string, source string")
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    rows = collections.Counter((r.doc_id, r.text) for r in found.collect())
+    assert rows == {(1, a): 1, (3, b): 1, (None, c): 1, (None, d): 1, (3, d[:200]): 1, (4, ""): 2, (None, None): 2,
+                    (5, "one"): 1}
+
+
 def test_passages_match_brute_force(spark):
     docs = corpus()
     first = {}
