@@ -78,8 +78,8 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     begins[1:] = (i[1:] != i[:-1]) | (v[1:] != v[:-1]) | (p[1:] > p[:-1] + 1)
     begin = np.flatnonzero(begins)
     end = np.append(begin[1:], len(p)) - 1 if len(p) else begin
-    # Settled runs need no partner; their texts' hashes spread them over the tasks.
-    settled = [v[begin], p[begin].astype(np.int32), i[begin], v[begin], -1 - _run(p[begin], p[end])]
+    # Settled runs need no partner; their documents' ids spread them over the tasks, copies of a text too.
+    settled = [i[begin], p[begin].astype(np.int32), i[begin], v[begin], -1 - _run(p[begin], p[end])]
     asked = [first[0].view(np.int64), first[1].astype(np.uint32).view(np.int32), first[2], first[3],
              _run(first[4], first[4])]
     return pa.record_batch([pa.array(np.concatenate(x), f.type) for x, f in zip(zip(asked, settled), _FOUND)],

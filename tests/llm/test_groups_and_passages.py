@@ -2,6 +2,7 @@
 
 import collections
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -69,6 +70,13 @@ def test_passages_match_brute_force(spark):
     assert all(r.text == untouched[r.doc_id] for r in found if not r.n_removed)
 
 
+def test_settled_runs_of_copies_have_keys_of_their_own():
+    hashes, places = np.full(100, 7, np.uint64), np.zeros(100, np.int64)
+    rows = substring_dedup._decide([(hashes, hashes, np.arange(100), np.full(100, 5), places)]).to_pylist()
+    keys = [(r["h1"], r["h2"]) for r in rows if r["run"] < 0]
+    assert len(keys) == len(set(keys)) == 99
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicate_groups(docs).count() == 0
