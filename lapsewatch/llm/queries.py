@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import (language_id, line_frequency, mixing, ngram_join, piece_encoding,
-                            substring_dedup, toxicity, url_rules)
+from lapsewatch.llm import (language_id, line_frequency, mixing, nearest_vectors, ngram_join, periodic_runs,
+                            piece_encoding, substring_dedup, toxicity, url_rules, whitening)
 from lapsewatch.llm.frames import SPACE
 
 SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -100,3 +100,32 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
                                      learned_toxicity(spark, sf_dir))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on each of the four components of greatest variance."""
+    rows = whitening.whiten_vectors(_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "v")
+    return (rows.select("vec_id", "n", "deviation", "identity_error", each)
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "v.whitened", "v.explained",
+                    "identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    rows = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors.nearest_vectors(rows.where("vec_id % 50 = 0"), rows, 5)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Number and digest of every document's runs, its longest run, and a digest of the text without repetitions."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("minus"), r["start"], r["period"])))
+    line = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"),
+                                                  F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start"),
+                    (-F.col("longest.minus")).alias("length"), F.col("longest.period"),
+                    F.floor(-F.col("longest.minus") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
