@@ -63,15 +63,13 @@ def main(argv: list[str] | None = None) -> None:
         site = training.site_settings(spark, args.tables, args.component)
     if args.command == "train":
         run = Run.start(spark, "train", store)
-        _, info = training.train_and_register(run, spark, args.tables, args.run_day, **site)
-        print(info)
+        print(training.train_and_register(run, args.tables, args.run_day, **site))
     elif args.command == "predict":
         run = Run.start(spark, "predict", store)
-        reg = training.open_registry(run, spark, args.tables)
-        if not prediction.R.latest_valid_model(reg.read()).take(1):
-            reg, _ = training.train_and_register(run, spark, args.tables, args.run_day, **site)
-        out = prediction.predict(run, sessions.sessions_table(spark, args.tables), reg,
-                                 args.run_day, reuse_scaling=args.reuse_scaling, **site)
+        if prediction.usable_models(run).isEmpty():
+            training.train_and_register(run, args.tables, args.run_day, **site)
+        out = prediction.predict(run, sessions.sessions_table(spark, args.tables), args.run_day,
+                                 reuse_scaling=args.reuse_scaling, **site)
         print(f"scored {out.count()} clients for {args.run_day}; run folder {run.root}")
     else:
         if args.command == "lookup":

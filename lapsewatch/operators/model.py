@@ -45,6 +45,10 @@ def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+class NotTrainable(ValueError):
+    """The clients don't allow to fit or measure a model."""
+
+
 @dataclass
 class ChurnModel:
     """Fitted weights in model feature order and the intercept."""
@@ -81,20 +85,21 @@ class ChurnModel:
 
 
 def fit_churn_model(train: DataFrame, label: str = "churned",
-                    features: list[str] | None = None, max_iter: int = 100,
+                    features: list[str] | None = None, max_iter: int = 1000,
                     tol: float = 1e-6) -> tuple[ChurnModel, LogisticRegressionModel]:
     """Unregularised logistic regression on the complete training rows.
 
-    Raises ``ValueError`` when there are no rows or only one class.
+    Raises :class:`NotTrainable` when there are no rows or only one class, and
+    ``RuntimeError`` if the fit hasn't settled after ``max_iter`` iterations.
     """
     features = features or list(schemas.MODEL_FEATURES)
     rows = complete_rows(train, features + [label])
     stats = rows.agg(F.count(F.lit(1)).alias("n"),
                      F.count(F.when(F.col(label) == 1.0, F.lit(1))).alias("pos")).first()
     if stats["n"] == 0:
-        raise ValueError("no complete training rows")
+        raise NotTrainable("no complete training rows")
     if stats["pos"] in (0, stats["n"]):
-        raise ValueError("training rows hold a single class")
+        raise NotTrainable("training rows hold a single class")
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
     lr = LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.0,
                             elasticNetParam=0.0, maxIter=max_iter, tol=tol,
@@ -102,6 +107,8 @@ def fit_churn_model(train: DataFrame, label: str = "churned",
                             family="binomial", predictionCol="_class",
                             probabilityCol="_probability", rawPredictionCol="_raw")
     fitted = lr.fit(assembled)
+    if fitted.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the churn model didn't settle within {max_iter} iterations")
     return ChurnModel.from_mllib(fitted, tuple(features)), fitted
 
 

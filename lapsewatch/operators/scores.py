@@ -22,11 +22,17 @@ def publish_history(writes: DataFrame) -> DataFrame:
                  F.max("scored_at").alias("scored_at")))
 
 
-def latest_predictions(writes: DataFrame) -> DataFrame:
-    """Each client's most recent write over all days, with the day it belongs to."""
+def newest_scores(writes: DataFrame) -> DataFrame:
+    """Each client's most recent write over all days, with the day it belongs to and when it was written."""
     return (writes.groupBy("client_id")
             .agg(F.max_by("prediction", "scored_at").alias("prediction"),
-                 F.max_by("prediction_date", "scored_at").alias("prediction_date")))
+                 F.max_by("prediction_date", "scored_at").alias("prediction_date"),
+                 F.max("scored_at").alias("scored_at")))
+
+
+def latest_predictions(writes: DataFrame) -> DataFrame:
+    """Each client's most recent write over all days, with the day it belongs to."""
+    return newest_scores(writes).drop("scored_at")
 
 
 def risk_buckets(history: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.operators import registry as R, requests as Q, scores as SC
-from lapsewatch.plans.runs import MODEL_STATISTICS_LIMIT, PAGE_SIZE, Run
-from lapsewatch.sources.store import KeyedLog
+from lapsewatch.plans.runs import MODEL_STATISTICS_LIMIT, PAGE_SIZE, Run, now
 from lapsewatch.sources.tables import read_table
 
 
@@ -38,10 +38,10 @@ def lookup_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_access_log(run: Run, lookups: DataFrame) -> DataFrame:
-    """Append the lookups to the access log, keyed by client and time."""
-    log = KeyedLog(run.spark, run.store_path("tables", "access_log"), schemas.ACCESS_LOG,
-                   ["client_id", "tstamp"])
-    return log.append(Q.access_log_rows(lookups))
+    """Append the lookups to the access log; of lookups of one client at one time the last written counts."""
+    log = run.table("access_log").append(Q.access_log_rows(lookups).withColumn("logged_at", F.lit(now())))
+    newest = log.groupBy("client_id", "tstamp").agg(F.max_by("prediction", "logged_at").alias("prediction"))
+    return newest.select(*schemas.ACCESS_LOG.fieldNames())
 
 
 def access_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,6 +76,5 @@ def serve_lookup_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 def serve_published(run: Run, asked: DataFrame) -> DataFrame:
     """Answer requests from the scores and models that earlier runs published to the run's store."""
-    return answer_requests(run, asked, run.table("latest_predictions", schemas.LATEST_SCORES).read(),
-                           run.spark.read.parquet(run.store_path("tables", "score_history")),
-                           run.table("model_registry", schemas.MODEL_REGISTRY).read())
+    return answer_requests(run, asked, run.table("latest_predictions").read(),
+                           run.table("score_history").read(), run.table("model_registry").read())

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch import schemas
 from lapsewatch.operators import registry as R, schedule as SCH
 from lapsewatch.plans.runs import MODEL_STATISTICS_LIMIT, Run
 from lapsewatch.sources.tables import read_table
@@ -37,8 +36,8 @@ def register_model_run(spark: SparkSession, tables: str, day: str = "2024-07-07"
                        accuracy: float = 0.75, loss: float = 0.5) -> DataFrame:
     """Append a run's invalid row, then its valid row, to a keyed copy of the registry."""
     run = Run.start(spark, "register_model_run")
-    table = run.table("model_registry", schemas.MODEL_REGISTRY)
-    table.write(R.distinct_runs(model_registry(spark, tables)))
+    table = run.table("model_registry")
+    table.replace(R.distinct_runs(model_registry(spark, tables)))
     opened = dt.datetime.now(dt.timezone.utc)
     table.append(R.registry_rows(spark, day, unique_hash, opened, False))
     finished = max(dt.datetime.now(dt.timezone.utc), opened + dt.timedelta(microseconds=1))

@@ -7,9 +7,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch import schemas
 from lapsewatch.session import new_run_dir
-from lapsewatch.sources.store import VersionedTable
+from lapsewatch.sources.store import Layout, StoredTable
 
 # Standard report parameters: weekly run day, 60 + 60 day windows, the main site.
 RUN_DAY = dt.date(2024, 6, 30)
@@ -20,6 +22,34 @@ SEED = 42
 PAGE_SIZE = 100
 MODEL_STATISTICS_LIMIT = 20
 
+# Latest scores are dealt into so many partitions by a hash of the client.
+CLIENT_PARTS = 64
+
+
+def layouts() -> dict[str, Layout]:
+    """The lasting tables of a store."""
+    snapshot = {"keys": tuple(schemas.SNAPSHOT_KEY), "written": "ingested_at", "part": "day_of_data_capture"}
+    return {
+        "training_snapshots": Layout(schemas.TRAINING_SNAPSHOTS, **snapshot),
+        "prediction_snapshots": Layout(schemas.PREDICTION_SNAPSHOTS, **snapshot),
+        "training_features": Layout(schemas.TRAINING_FEATURES),
+        "prediction_features": Layout(schemas.PREDICTION_FEATURES),
+        "training_scaled": Layout(schemas.TRAINING_SCALED),
+        "prediction_scaled": Layout(schemas.PREDICTION_SCALED),
+        "model_registry": Layout(schemas.MODEL_REGISTRY),
+        "saved_models": Layout(schemas.SAVED_MODELS),
+        "score_history": Layout(schemas.SCORE_HISTORY, ("prediction_date", "client_id"), "scored_at", "prediction_date"),
+        "latest_predictions": Layout(schemas.LATEST_SCORES, ("client_id",), "scored_at", "client_part",
+                                     F.pmod(F.hash("client_id"), F.lit(CLIENT_PARTS))),
+        "risk_statistics": Layout(schemas.RISK_STATISTICS, part="prediction_date"),
+        "access_log": Layout(schemas.LOGGED_LOOKUPS),
+    }
+
+
+def now() -> dt.datetime:
+    """The current time in UTC."""
+    return dt.datetime.now(dt.timezone.utc)
+
 
 def new_hash() -> str:
     """A fresh 20-character lower-case hex run id."""
@@ -60,9 +90,9 @@ class Run:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def table(self, name: str, schema, partition_by=None) -> VersionedTable:
-        """A versioned table of the store."""
-        return VersionedTable(self.spark, self.store_path("tables", name), schema, partition_by)
+    def table(self, name: str) -> StoredTable:
+        """A lasting table of the store."""
+        return StoredTable(self.spark, self.store_path("tables", name), layouts()[name], self.stage)
 
     def path(self, *parts: str) -> str:
         """A location inside the run's own folder."""
@@ -75,29 +105,3 @@ class Run:
     def unique_path(self, *parts: str) -> str:
         """A fresh location inside the run's folder (repeated steps never collide)."""
         return self.path(*parts, uuid.uuid4().hex[:12])
-
-
-def merge_into_days(run: Run, batch: DataFrame, path: str, day: str, keys: list[str],
-                    written: str) -> None:
-    """Upsert ``batch`` into the day-partitioned table at ``path``, touching only its days.
-
-    Of rows with equal keys the one with the greatest ``written`` stays, so an
-    older batch that arrives late changes nothing. The merged days are staged
-    before they replace their partitions, so no partition is overwritten while
-    it is read.
-    """
-    from pyspark.sql import functions as F
-
-    from lapsewatch.sources.store import has_partitions, keep_newest, replace_partitions
-
-    ordered = [c for c in batch.columns if c != day] + [day]
-    # Partition overwrites leave no marker at the table root; committed days
-    # appear as partition folders only when their job commits.
-    if not has_partitions(run.spark, path, day):
-        replace_partitions(batch.select(*ordered), path, [day])
-        return
-    days = [r[0] for r in batch.select(day).distinct().collect()]
-    current = (run.spark.read.parquet(path).where(F.col(day).isin(days))
-               .select(*batch.columns))
-    staged = run.stage(keep_newest(current, batch, keys, written), "merged_days")
-    replace_partitions(staged.select(*ordered), path, [day])

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch import schemas
 from lapsewatch.operators import scores as SC
-from lapsewatch.plans.runs import PAGE_SIZE, RUN_DAY, Run, merge_into_days
+from lapsewatch.plans.runs import PAGE_SIZE, RUN_DAY, Run
 from lapsewatch.sources.tables import read_table
 
 
@@ -22,22 +21,20 @@ def history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish(run: Run, writes: DataFrame) -> DataFrame:
-    """Publish score writes: replace the written days of the by-date history, upsert latest.
+    """Publish score writes to the by-date history, the latest scores and the daily segment counts.
 
-    The history is partitioned by prediction day; within the days present
-    in ``writes`` each written client's score is replaced and the others
-    stay, and other days are not touched. The latest-score table is a
-    keyed merge on the client in which the newest write stays. Neither table is
-    ever emptied, and repeating a day gives the same tables.
+    The newest write of a client and day stays in the history, and its newest
+    write of any day in the latest-score table, so repeating a batch, or an
+    older one that comes late, gives the same tables. Segment counts cover the
+    whole merged days, not only the clients of this batch. Returns the history.
     """
     batch = run.stage(SC.publish_history(writes), "publish_batch")
-    hist_path = run.store_path("tables", "score_history")
-    merge_into_days(run, batch.select("prediction_date", "client_id", "prediction", "scored_at"),
-                    hist_path, "prediction_date", ["prediction_date", "client_id"], "scored_at")
-    latest = run.table("latest_predictions", schemas.LATEST_SCORES)
-    latest.keep_newest(batch.select(*latest.schema.fieldNames()), ["client_id"], "scored_at")
-    return (run.spark.read.parquet(hist_path)
-            .select("prediction_date", "client_id", "prediction", "scored_at"))
+    merged = run.table("score_history").merge(batch)
+    run.table("latest_predictions").merge(SC.newest_scores(batch))
+    days = [r[0] for r in batch.select("prediction_date").distinct().collect()]
+    written = merged.where(F.col("prediction_date").isin(days))
+    run.table("risk_statistics").replace_parts(SC.prediction_statistics(SC.risk_buckets(written)))
+    return merged
 
 
 def publish_daily_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,10 +53,9 @@ def risk_buckets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-day segment counts, upserted into a statistics table keyed by day."""
+    """Per-day segment counts, kept in a statistics table partitioned by day."""
     run = Run.start(spark, "prediction_statistics")
-    table = run.table("risk_statistics", schemas.RISK_STATISTICS)
-    return table.upsert(SC.prediction_statistics(risk_buckets(spark, tables)), ["prediction_date"])
+    return run.table("risk_statistics").replace(SC.prediction_statistics(risk_buckets(spark, tables)))
 
 
 def statistics_for_date(spark: SparkSession, tables: str, day=RUN_DAY) -> DataFrame:

@@ -23,19 +23,16 @@ def consolidation_input(spark: SparkSession, tables: str, training: bool) -> Dat
 
 
 def _upsert_store(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    run = Run.start(spark, f"upsert_{name}")
-    schema = schemas.TABLES[name]
-    table = run.table(name, schema)
-    return table.write(current_store(spark, tables, name))
+    return Run.start(spark, f"upsert_{name}").table(name).replace(current_store(spark, tables, name))
 
 
 def upsert_training_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """Training snapshot store with one row per key, last write wins, as a new table version."""
+    """Training snapshot store with one row per key, last write wins, partitioned by capture day."""
     return _upsert_store(spark, tables, "training_snapshots")
 
 
 def upsert_prediction_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """Prediction snapshot store with one row per key, last write wins, as a new table version."""
+    """Prediction snapshot store with one row per key, last write wins, partitioned by capture day."""
     return _upsert_store(spark, tables, "prediction_snapshots")
 
 

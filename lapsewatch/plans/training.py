@@ -1,9 +1,9 @@
 """Training-side jobs: extract ingest, historical backfill and the weekly training run.
 
 The weekly run follows the order that keeps the registry honest: an
-invalid registry row is appended before any work, the snapshot store is
-emptied and reloaded from this run's extract, labelled and scaled feature
-tables are written, threshold, scaling and model are saved under the
+invalid registry row is appended before any work, the snapshot store and
+the labelled and scaled feature tables are emptied and refilled from this
+run's extract, threshold, scaling and model are saved under the
 run's day and hash, and the valid registry row is appended last. A run
 that stops part-way leaves only its invalid row.
 """
@@ -19,24 +19,20 @@ from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 from lapsewatch.operators import model as M, registry as R, sessions as S, snapshots as SN
 from lapsewatch.operators.schedule import interval_config, run_windows, windows
-from lapsewatch.plans.modeling import fit_on_split, label_consolidated, model_path, scale_training
-from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, SEED, TRAINING_DAYS, Run, new_hash
+from lapsewatch.operators.scaling import ScalingModel, fit_scaling
+from lapsewatch.plans.modeling import fit_on_split, label_consolidated, model_path
+from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, SEED, TRAINING_DAYS, Run, new_hash, now
 from lapsewatch.plans.sessions import sessions_table
-from lapsewatch.sources.store import VersionedTable, read_avro, write_avro
+from lapsewatch.sources.store import read_avro, write_avro
 from lapsewatch.sources.tables import read_table
 
 
-def now() -> dt.datetime:
-    """The current time in UTC."""
-    return dt.datetime.now(dt.timezone.utc)
+def ingest_extract(run: Run, sessions: DataFrame, mode: str, run_day: dt.date, training_days: int,
+                   prediction_days: int, host: str, reload: bool = False) -> DataFrame:
+    """Roll up one window, stamp day and site, export it as Avro and merge it into its snapshot store.
 
-
-def ingest_extract(run: Run, sessions: DataFrame, store: VersionedTable, mode: str,
-                   run_day: dt.date, training_days: int, prediction_days: int,
-                   host: str, reload: bool = False) -> DataFrame:
-    """Roll up one window, stamp day and site, export it as Avro and upsert it into ``store``.
-
-    With ``reload`` the store then holds this extract only.
+    Only the run day's partition of the store is read and written. With
+    ``reload`` the store then holds this extract only.
     """
     t_from, t_to, p_from, p_to = windows(run_day, training_days, prediction_days)
     if mode == "training":
@@ -47,45 +43,55 @@ def ingest_extract(run: Run, sessions: DataFrame, store: VersionedTable, mode: s
     path = run.unique_path("extracts", mode, run_day.isoformat(), host)
     write_avro(stamped, path)
     extract = read_avro(run.spark, path).withColumn("ingested_at", F.lit(now()))
-    return store.write(extract) if reload else store.upsert(extract, schemas.SNAPSHOT_KEY)
+    store = run.table(f"{mode}_snapshots")
+    return store.replace(extract) if reload else store.merge(extract)
 
 
-def _seeded_store(run: Run, spark: SparkSession, tables: str, name: str) -> VersionedTable:
-    store = run.table(name, schemas.TABLES[name])
-    store.write(SN.latest_writes(read_table(spark, tables, name)))
-    return store
+def seed_snapshots(run: Run, tables: str, mode: str) -> None:
+    """Fill a snapshot store with what past extracts delivered."""
+    name = f"{mode}_snapshots"
+    run.table(name).replace(SN.latest_writes(read_table(run.spark, tables, name)))
 
 
 def ingest_training_extract(spark: SparkSession, tables: str) -> DataFrame:
     """The training snapshot store after ingesting this run's extract."""
     run = Run.start(spark, "ingest_training_extract")
-    store = _seeded_store(run, spark, tables, "training_snapshots")
-    return ingest_extract(run, sessions_table(spark, tables), store, "training", RUN_DAY,
-                          TRAINING_DAYS, PREDICTION_DAYS, HOST)
+    seed_snapshots(run, tables, "training")
+    return ingest_extract(run, sessions_table(spark, tables), "training", RUN_DAY, TRAINING_DAYS, PREDICTION_DAYS, HOST)
 
 
-def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Training extracts for every scheduled training run, each with its own window and site.
+def scheduled_sessions(sessions: DataFrame, schedule: DataFrame, mode: str) -> DataFrame:
+    """The sessions that each scheduled run counts in its ``mode`` window (training or prediction), tagged with the run.
 
-    All runs are rolled up by one job: the schedule is spread into one row
-    per run and shard day, and joined to the sessions on day and site, so
-    each session is read once and meets only the runs that count it.
+    The schedule is spread into one row per run and shard day, and joined to
+    the sessions on day and site, so each session is read once and meets only
+    the runs that count it.
     """
-    run = Run.start(spark, "historical_backfill")
-    run.table("model_registry", schemas.MODEL_REGISTRY).truncate()
-    schedule = read_table(spark, tables, "run_schedule").where(F.col("mode") == "training")
     spans = run_windows(schedule).select(
-        "run_id", "run_day", "website_url", "training_to",
-        F.explode(F.sequence("training_from", "training_to")).alias("_day"))
-    shards = spans.select("run_id", "run_day", "website_url", "training_to",
+        "run_id", "run_day", "website_url", F.col(f"{mode}_to").alias("window_end"),
+        F.explode(F.sequence(f"{mode}_from", f"{mode}_to")).alias("_day"))
+    shards = spans.select("run_id", "run_day", "website_url", "window_end",
                           F.date_format("_day", "yyyyMMdd").alias("date"))
     first, last = shards.agg(F.min("date"), F.max("date")).first()
-    sessions = S.valid_sessions(sessions_table(spark, tables)).where(F.col("date").between(first, last))
+    counted = S.valid_sessions(sessions).where(F.col("date").between(first, last))
     sites = F.array_compact(F.array_distinct(C.hostnames("hits")))
-    tagged = sessions.withColumn("website_url", F.explode(sites)).join(shards, ["date", "website_url"])
-    rolled = S.rollup_clients(
-        tagged, ["run_id", "run_day", "website_url", "training_to",
-                 F.col("clientId").alias("client_id")], F.col("training_to"))
+    return counted.withColumn("website_url", F.explode(sites)).join(shards, ["date", "website_url"])
+
+
+def scheduled_clients(sessions: DataFrame, schedule: DataFrame, mode: str) -> DataFrame:
+    """The retained clients of every scheduled run, each rolled up over the run's own window and site, in one job."""
+    tagged = scheduled_sessions(sessions, schedule, mode)
+    return S.rollup_clients(tagged, ["run_id", "run_day", "website_url", "window_end",
+                                     F.col("clientId").alias("client_id")],
+                            F.col("window_end") if mode == "training" else None)
+
+
+def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Training extracts for every scheduled training run, each with its own window and site."""
+    run = Run.start(spark, "historical_backfill")
+    run.table("model_registry").clear()
+    schedule = read_table(spark, tables, "run_schedule").where(F.col("mode") == "training")
+    rolled = scheduled_clients(sessions_table(spark, tables), schedule, "training")
     out = rolled.select("run_id", "client_id", F.col("run_day").alias("day_of_data_capture"),
                         "website_url", "sessions", "bounces", "events", "session_duration",
                         "page_views", "is_mobile", "is_desktop", "is_tablet",
@@ -96,42 +102,59 @@ def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint")).select(*out.columns)
 
 
-def train(run: Run, sessions: DataFrame, registry: VersionedTable, run_day: dt.date,
-          unique_hash: str, training_days: int = TRAINING_DAYS,
+def refresh_training_features(run: Run, sessions: DataFrame, run_day: dt.date, training_days: int = TRAINING_DAYS,
+                              prediction_days: int = PREDICTION_DAYS, host: str = HOST
+                              ) -> tuple[DataFrame, ScalingModel, float | None]:
+    """Empty and refill the training snapshots, labelled features and scaled features with one run's clients.
+
+    Returns the scaled features, the fitted scaling and the churn threshold.
+    The prediction tables are left alone.
+    """
+    features, scaled = run.table("training_features"), run.table("training_scaled")
+    features.clear()
+    scaled.clear()
+    current = ingest_extract(run, sessions, "training", run_day, training_days, prediction_days, host, reload=True)
+    consolidated = run.stage(SN.consolidate(current, training=True), "consolidated")
+    labeled, threshold = label_consolidated(consolidated)
+    labeled = features.replace(labeled)
+    scaling = fit_scaling(labeled)
+    return scaled.replace(scaling.transform(labeled)), scaling, threshold
+
+
+def train(run: Run, sessions: DataFrame, run_day: dt.date, unique_hash: str, training_days: int = TRAINING_DAYS,
           prediction_days: int = PREDICTION_DAYS, host: str = HOST, seed: int = SEED) -> dict:
-    """One training run after its invalid registry row; appends the valid row last."""
+    """One training run after its invalid registry row; appends the valid row last.
+
+    Raises :class:`~lapsewatch.operators.model.NotTrainable` when the clients
+    don't allow to fit or measure a model; the run then stays invalid.
+    """
     spark = run.spark
     day = run_day.isoformat()
-    store = run.table("training_snapshots", schemas.TRAINING_SNAPSHOTS)
-    current = ingest_extract(run, sessions, store, "training", run_day, training_days,
-                             prediction_days, host, reload=True)
-    consolidated = run.stage(SN.consolidate(current, training=True), "consolidated")
-    labeled, threshold = label_consolidated(consolidated)
-    labeled = run.stage(labeled, "labeled_features")
+    scaled, scaling, threshold = refresh_training_features(run, sessions, run_day, training_days, prediction_days, host)
     path = model_path(run, day, unique_hash)
     spark.createDataFrame([(threshold,)], "threshold double").coalesce(1) \
         .write.mode("errorifexists").json(f"{path}/threshold")
-    scaled, scaling = scale_training(run, labeled)
     scaling.save(spark, f"{path}/scaling")
     model, fitted, with_split = fit_on_split(run, scaled, seed)
     M.save_model(spark, fitted, list(model.features), path)
     test = M.complete_rows(with_split.where(F.col("split") == "test"), list(schemas.MODEL_FEATURES))
     metrics = M.evaluate(M.score(test, model, keep=["split", "churned"])).first()
     if metrics is None or metrics["accuracy"] is None:
-        raise ValueError("no test clients to measure the model on; the run stays invalid")
+        raise M.NotTrainable("no test clients to measure the model on")
     accuracy, loss = float(metrics["accuracy"]), float(metrics["loss"])
-    registry.append(R.registry_rows(spark, day, unique_hash, now(), True,
-                                    threshold or 0.0, accuracy, loss))
+    run.table("saved_models").append(spark.createDataFrame([(day, unique_hash)], schemas.SAVED_MODELS))
+    run.table("model_registry").append(R.registry_rows(spark, day, unique_hash, now(), True, threshold or 0.0,
+                                                       accuracy, loss))
     return {"day": day, "hash": unique_hash, "threshold": threshold, "accuracy": accuracy,
             "loss": loss, "model_path": path}
 
 
-def open_registry(run: Run, spark: SparkSession, tables: str) -> VersionedTable:
+def open_registry(run: Run, tables: str) -> DataFrame:
     """The store's registry; the first run of a store loads it from the input tables."""
-    registry = run.table("model_registry", schemas.MODEL_REGISTRY)
-    if not registry.versions():
-        registry.write(R.distinct_runs(read_table(spark, tables, "model_registry")))
-    return registry
+    registry = run.table("model_registry")
+    if registry.read().isEmpty():
+        registry.replace(R.distinct_runs(read_table(run.spark, tables, "model_registry")))
+    return registry.read()
 
 
 def site_settings(spark: SparkSession, tables: str, component: str) -> dict:
@@ -145,23 +168,21 @@ def site_settings(spark: SparkSession, tables: str, component: str) -> dict:
             "prediction_days": days["days_prediction_interval"]}
 
 
-def train_and_register(run: Run, spark: SparkSession, tables: str, run_day: dt.date = RUN_DAY,
-                       **site) -> tuple[VersionedTable, dict]:
-    """Open a run in the registry (invalid row), train, and return the registry and run facts.
+def train_and_register(run: Run, tables: str, run_day: dt.date = RUN_DAY, **site) -> dict:
+    """Open a run in the registry (invalid row), train, and return the run's facts.
 
     ``site`` may give ``host``, ``training_days`` and ``prediction_days``, see :func:`site_settings`.
     """
-    registry = open_registry(run, spark, tables)
+    open_registry(run, tables)
     unique_hash = new_hash()
-    registry.append(R.registry_rows(spark, run_day.isoformat(), unique_hash, now(), False))
-    info = train(run, sessions_table(spark, tables), registry, run_day, unique_hash, **site)
-    return registry, info
+    run.table("model_registry").append(R.registry_rows(run.spark, run_day.isoformat(), unique_hash, now(), False))
+    return train(run, sessions_table(run.spark, tables), run_day, unique_hash, **site)
 
 
 def train_churn_model(spark: SparkSession, tables: str) -> DataFrame:
     """The two registry rows a weekly training run appends (invalid, then valid)."""
     run = Run.start(spark, "train_churn_model")
-    registry, info = train_and_register(run, spark, tables)
-    return (registry.read().where(F.col("unique_hash") == info["hash"])
+    info = train_and_register(run, tables)
+    return (run.table("model_registry").read().where(F.col("unique_hash") == info["hash"])
             .select("day_as_str", "tstamp", "unique_hash", "threshold", "accuracy", "loss",
                     "is_model_valid"))

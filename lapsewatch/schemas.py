@@ -141,6 +141,20 @@ LATEST_PREDICTIONS = T.StructType([
 # The stored latest scores also keep when they were written, so an older batch can't replace them.
 LATEST_SCORES = T.StructType([*LATEST_PREDICTIONS.fields, T.StructField("scored_at", T.TimestampType())])
 
+# The log also keeps when a lookup was written, so that a repeated one counts once.
+LOGGED_LOOKUPS = T.StructType([*ACCESS_LOG.fields, T.StructField("logged_at", T.TimestampType())])
+
+# Client features as they are (training adds the label) and scaled, in model order.
+_FEATURES = [T.StructField("client_id", T.StringType())] + [
+    T.StructField(c, T.DoubleType()) for c in FEATURE_TABLE_COLUMNS]
+_SCALED = [T.StructField("client_id", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in MODEL_FEATURES]
+_LABEL = [T.StructField("churned", T.DoubleType())]
+TRAINING_FEATURES, PREDICTION_FEATURES = T.StructType(_FEATURES + _LABEL), T.StructType(_FEATURES)
+TRAINING_SCALED, PREDICTION_SCALED = T.StructType(_SCALED + _LABEL), T.StructType(_SCALED)
+
+# Models whose files the store holds.
+SAVED_MODELS = T.StructType([T.StructField("day_as_str", T.StringType()), T.StructField("unique_hash", T.StringType())])
+
 # Tables a job folder may hold, by name.
 TABLES = {
     "web_sessions": WEB_SESSIONS,

@@ -1,132 +1,114 @@
-"""A versioned Parquet table store with keyed upserts.
-
-Stored tables are keyed (client and day, client and time, ...) and an
-append must replace rows of equal keys. Plain Parquet has no merge, and a
-path must never be overwritten while a job reads it, so every write goes
-to a new version folder; readers take the newest version that Spark
-committed (it holds ``_SUCCESS``). A stopped write leaves no committed
-version, so a rerun starts from the same state and gives the same table.
+"""Lasting tables as plain Parquet folders, and Avro extracts.
+
+Parquet has no keyed write. A merge therefore reads only the partitions that
+its rows belong to, keeps the newest write of every key there, and replaces
+these partitions by Spark's dynamic partition overwrite. A job that stops
+half-way and runs again leaves the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
-_PREFIX = "v="
-
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder with its declared schema; an empty table if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists."""
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def keep_newest(current: DataFrame, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
+    """Keyed merge by write time: the row with the greatest ``written`` stays, ``incoming`` if equal."""
+    rest = [c for c in current.columns if c not in keys]
+    both = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(written, "_new")).alias("_v"))
+    return newest.select(*keys, "_v.*").select(*current.columns)
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (``_SUCCESS`` exists)."""
-    fs, p, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
+@dataclass(frozen=True)
+class Layout:
+    """Columns of a lasting table, what it is partitioned by, its key, and which column dates a write.
 
-def _numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers of the folders ``<prefix><number>`` below ``root``, committed or not."""
-    fs, p, _ = _fs(spark, root)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    ``part`` names a column of the table or, with ``part_value``, one that is
+    computed for the layout only.
+    """
 
+    schema: T.StructType
+    keys: tuple[str, ...] = ()
+    written: str | None = None
+    part: str | None = None
+    part_value: Column | None = None
 
-def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
-    """True when ``path`` holds a partition folder of ``column``, which appears once a write commits."""
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p)) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
+    @property
+    def stored(self) -> T.StructType:
+        """The schema of the files, computed partition included."""
+        return self.schema if self.part_value is None else T.StructType([*self.schema, T.StructField(self.part, T.IntegerType())])
 
 
-class VersionedTable:
-    """A table stored as numbered, immutable versions below ``root``."""
+class StoredTable:
+    """One lasting table at ``path``; ``stage`` writes rows aside and reads them back."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: list[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_by = partition_by or []
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, stage: Callable[[DataFrame, str], DataFrame]):
+        self.spark, self.path, self.layout, self.stage = spark, path, layout, stage
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
-        fs, p, _ = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                if committed(self.spark, f"{self.root}/{name}"):
-                    found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
+    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
+        rows = self._placed(rows)
+        if self.layout.part:
+            # Few files for a partition, several for a very large one.
+            rows = rows.hint("rebalance", self.layout.part)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+        (writer.partitionBy(self.layout.part) if self.layout.part else writer).parquet(self.path)
 
-    def _next(self) -> int:
-        """A number above every folder, so that one left by a stopped write is passed over."""
-        return max(_numbered(self.spark, self.root, _PREFIX), default=0) + 1
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.layout.schema.fieldNames())
+        return rows if self.layout.part_value is None else rows.withColumn(self.layout.part, self.layout.part_value)
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:06d}"
+    def _stored(self) -> DataFrame:
+        return read_folder(self.spark, self.path, self.layout.stored)
 
     def read(self) -> DataFrame:
-        """The newest committed version; an empty table before the first write."""
-        v = self.versions()
-        if not v:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(v[-1])) \
-            .select(*self.schema.fieldNames())
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Commit ``df`` as the next version and return it read back."""
-        nxt = self._next()
-        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._path(nxt))
-        return self.read()
-
-    def truncate(self) -> DataFrame:
-        return self.write(self.spark.createDataFrame([], self.schema))
-
-    def upsert(self, incoming: DataFrame, keys: list[str]) -> DataFrame:
-        """Rows of ``incoming`` replace current rows with equal keys; others stay."""
-        return self.write(upsert(self.read(), incoming, keys))
-
-    def keep_newest(self, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
-        """Like ``upsert``, but a current row written later than the incoming one stays."""
-        return self.write(keep_newest(self.read(), incoming, keys, written))
-
-    def append(self, incoming: DataFrame) -> DataFrame:
-        return self.write(self.read().unionByName(incoming.select(*self.schema.fieldNames())))
+        """The table as it is now; empty before the first write."""
+        return self._stored().select(*self.layout.schema.fieldNames())
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Empty the table, refill it with ``rows`` and return it read back."""
+        self._write(rows, "overwrite")
+        return self.read()
 
-def upsert(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Keyed merge: ``incoming`` rows win, current rows of other keys stay.
-
-    An anti-join on the keys (skewed keys are split by adaptive execution)
-    followed by a union; no row is compared with more than its own key.
-    """
-    kept = current.join(incoming.select(*keys), keys, "left_anti")
-    return kept.unionByName(incoming.select(*current.columns))
+    def clear(self) -> None:
+        """Empty the table."""
+        self._write(self.spark.createDataFrame([], self.layout.schema), "overwrite")
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows and return the table read back."""
+        self._write(rows, "append")
+        return self.read()
 
-def keep_newest(current: DataFrame, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
-    """Keyed merge by write time: the row with the greatest ``written`` stays, ``incoming`` if equal."""
-    rest = [c for c in current.columns if c not in keys]
-    both = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
-    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(written, "_new")).alias("_v"))
-    return newest.select(*keys, "_v.*").select(*current.columns)
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to; others stay untouched."""
+        self._write(rows, "overwrite", "dynamic")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Add rows by key: the newest write of each key stays. Reads and writes only the partitions of ``rows``."""
+        part = self.layout.part
+        touched = [r[0] for r in self._placed(rows).select(part).distinct().collect()]
+        current = self._stored().where(F.col(part).isin(touched)).select(*self.layout.schema.fieldNames())
+        merged = keep_newest(current, rows.select(*current.columns), list(self.layout.keys), self.layout.written)
+        # Staged first: a partition can't be replaced while it is read.
+        self.replace_parts(self.stage(merged, "merged_parts"))
+        return self.read()
 
 
 def write_avro(df: DataFrame, path: str) -> None:
@@ -137,54 +119,3 @@ def write_avro(df: DataFrame, path: str) -> None:
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     """Load an Avro file set with its embedded schema."""
     return spark.read.format(AVRO).load(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-class KeyedLog:
-    """An append-only table of committed batches, keyed when read.
-
-    Appending writes only the new rows (``batch=<n>``), so the cost of an
-    append does not grow with the log. Readers union the committed batches
-    and keep one row per key, from the newest batch holding it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = keys
-
-    def batches(self) -> list[int]:
-        fs, p, _ = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
-                if committed(self.spark, f"{self.root}/{name}"):
-                    found.append(int(name[6:]))
-        return sorted(found)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        nxt = max(_numbered(self.spark, self.root, "batch="), default=0) + 1
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists") \
-            .parquet(f"{self.root}/batch={nxt:06d}")
-        return self.read()
-
-    def read(self) -> DataFrame:
-        done = self.batches()
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/batch={b:06d}" for b in done]
-        log = self.spark.read.schema(self.schema).parquet(*paths) \
-            .withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int"))
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
-            .select(*self.schema.fieldNames())

@@ -2,6 +2,6 @@
 
 Each job reads a folder of Parquet files as a stream, keeps its progress
 in a checkpoint folder, and writes every micro-batch idempotently (a
-replayed batch whose output was already committed writes nothing), so a
-restart after a failure neither loses nor repeats rows.
+replayed batch replaces what it wrote before), so a restart after a failure
+neither loses nor repeats rows.
 """

@@ -1,10 +1,10 @@
 """Answer and log single-client lookups as requests stream in.
 
 Requests are validated per row and joined to a fixed table of latest
-scores (a stream-static join). Each micro-batch appends its log rows to
-its own ``batch_id`` folder once (a replay finds it committed and writes
-nothing); the log is keyed by (client, time) when read. No streaming state is kept, so
-requests that arrive out of time order are answered like any other.
+scores (a stream-static join). Each micro-batch writes its log rows to its own
+``batch_id`` folder (a replay replaces it); the log is keyed by (client, time)
+when read. No streaming state is kept, so requests that arrive out of time
+order are answered like any other.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch import schemas
 from lapsewatch.operators import requests as Q
-from lapsewatch.sources.store import committed
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -27,10 +26,7 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table}/batch_id={batch_id}"
-        if committed(batch.sparkSession, path):
-            return
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 

@@ -2,9 +2,8 @@
 
 The running totals live in the streaming state (one row per client); each
 micro-batch emits the clients it changed. The sink is a keyed change log:
-batch ``n`` writes folder ``batch_id=n`` once (a replay finds it committed
-and writes nothing), and readers take each client's row from its newest
-batch.
+batch ``n`` writes folder ``batch_id=n`` (a replay replaces it), and readers
+take each client's row from its newest batch.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions import columns as C
 from lapsewatch.streaming.session_ingest import session_stream
-from lapsewatch.sources.store import committed
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
@@ -30,10 +28,7 @@ def running_totals(stream: DataFrame) -> DataFrame:
 
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table}/batch_id={batch_id}"
-        if committed(batch.sparkSession, path):
-            return
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 

@@ -1,4 +1,4 @@
-"""Stream exported sessions into a table of arrival batches, dropping exact re-exports.
+"""Stream exported sessions into a table partitioned by date, dropping exact re-exports.
 
 Copies of a session are identical in every column, so they share its
 ``date``. Each batch is compared with the rows already stored for its dates
@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch import schemas
 from lapsewatch.functions.columns import MICROS_PER_DAY
-from lapsewatch.sources.store import committed
+from lapsewatch.sources.store import read_folder
 from lapsewatch.sources.tables import read_sessions
 
 # A row is late when it lands more than this long after the end of its day.
@@ -43,23 +44,26 @@ def new_sessions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(old, same, "left_anti").select(*batch.columns)
 
 
+def stored_sessions(spark: SparkSession, table: str, dates: list[str], before: int) -> DataFrame:
+    """Sessions of ``dates`` that batches before number ``before`` stored; only these days' folders are read."""
+    stored = read_folder(spark, table, T.StructType([*schemas.WEB_SESSIONS, T.StructField("batch_id", T.LongType())]))
+    return stored.where(F.col("date").isin(dates) & (F.col("batch_id") < before)).drop("batch_id")
+
+
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, path = batch.sparkSession, f"{table}/batch_id={batch_id}"
-        if committed(spark, path):
-            return
-        done = [f"{table}/batch_id={k}" for k in range(batch_id) if committed(spark, f"{table}/batch_id={k}")]
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
-        stored = (spark.read.schema(schemas.WEB_SESSIONS).parquet(*done) if done
-                  else spark.createDataFrame([], schemas.WEB_SESSIONS))
-        new_sessions(batch, stored.where(F.col("date").isin(dates)).select(*batch.columns)) \
-            .write.mode("append").parquet(path)
+        stored = stored_sessions(batch.sparkSession, table, dates, batch_id).select(*batch.columns)
+        # A batch that was stopped while it was written comes again and replaces its own folders.
+        (new_sessions(batch, stored).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "batch_id").parquet(table))
     return write
 
 
 def start_session_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int = 16) -> StreamingQuery:
-    """Append new sessions to ``table``, one folder per batch, processing what is available."""
+    """Append new sessions to ``table``, partitioned by date and batch, processing what is available."""
     return (session_stream(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(_write_batch(table)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

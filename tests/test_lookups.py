@@ -2,7 +2,9 @@ import datetime as dt
 
 from lapsewatch import schemas
 from lapsewatch.operators import registry as R, requests as Q, schedule as SCH, scores as S
-from lapsewatch.sources.store import VersionedTable, upsert
+from lapsewatch.plans.lookups import write_access_log
+from lapsewatch.plans.runs import Run
+from lapsewatch.session import new_run_dir
 
 T0 = dt.datetime(2024, 6, 1, 9)
 D1 = dt.date(2024, 6, 1)
@@ -108,30 +110,14 @@ def test_windows_and_config(spark):
     assert got == {"a": (30, 30), "b": (None, None)}
 
 
-def test_versioned_upsert_is_idempotent(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "latest"), schemas.LATEST_PREDICTIONS)
-    assert table.read().count() == 0
-    day1 = spark.createDataFrame([("a.1", 0.2, D1), ("b.2", 0.7, D1)], schemas.LATEST_PREDICTIONS)
-    day2 = spark.createDataFrame([("a.1", 0.95, dt.date(2024, 6, 2))], schemas.LATEST_PREDICTIONS)
-    table.upsert(day1, ["client_id"])
-    first = sorted(map(tuple, table.upsert(day2, ["client_id"]).collect()))
-    again = sorted(map(tuple, table.upsert(day2, ["client_id"]).collect()))
-    assert first == again
-    assert {r[0]: r[1] for r in first} == {"a.1": 0.95, "b.2": 0.7}
-    assert table.versions() == [1, 2, 3]
-    assert upsert(day1, day1, ["client_id"]).count() == 2
-
-
-def test_keyed_log_appends_only_new_rows(spark, tmp_path):
-    from lapsewatch.sources.store import KeyedLog
-    log = KeyedLog(spark, str(tmp_path / "log"), schemas.ACCESS_LOG, ["client_id", "tstamp"])
-    assert log.read().count() == 0
-    first = spark.createDataFrame([("a", T0, 0.5), ("b", T0, -1.0)], schemas.ACCESS_LOG)
-    second = spark.createDataFrame([("a", T0, 0.7), ("c", T0, 0.1)], schemas.ACCESS_LOG)
-    log.append(first)
-    out = {r["client_id"]: r["prediction"] for r in log.append(second).collect()}
+def test_access_log_counts_a_repeated_lookup_once(spark):
+    run = Run.start(spark, "log", new_run_dir(spark, "test_log"))
+    found = "client_id string, tstamp timestamp, found boolean, prediction double"
+    first = spark.createDataFrame([("a", T0, True, 0.5), ("b", T0, False, None)], found)
+    second = spark.createDataFrame([("a", T0, True, 0.7), ("c", T0, True, 0.1)], found)
+    write_access_log(run, first)
+    out = {r["client_id"]: r["prediction"] for r in write_access_log(run, second).collect()}
     assert out == {"a": 0.7, "b": -1.0, "c": 0.1}
-    assert log.batches() == [1, 2]
 
 
 def test_day_boundaries_ignore_session_time_zone(spark):

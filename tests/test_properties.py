@@ -9,7 +9,9 @@ from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 from lapsewatch.operators import scores as S
 from lapsewatch.operators.ranking import positions
-from lapsewatch.sources.store import upsert
+from pyspark.sql import functions as F
+
+from lapsewatch.sources.store import keep_newest
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -105,11 +107,12 @@ def test_positions_are_a_permutation(spark, rows, parts):
                 unique_by=lambda t: t[0]))
 def test_upsert_is_idempotent_and_keyed(spark, current, incoming):
     cur = spark.createDataFrame(list({k: (k, v) for k, v in current}.values()), "k string, v int")
-    inc = spark.createDataFrame(incoming, "k string, v int")
-    once = upsert(cur, inc, ["k"])
-    twice = upsert(once, inc, ["k"])
+    cur, inc = cur.withColumn("t", F.lit(1)), spark.createDataFrame(incoming, "k string, v int").withColumn("t", F.lit(2))
+    once = keep_newest(cur, inc, ["k"], "t")
+    assert as_set(keep_newest(inc, cur, ["k"], "t")) == as_set(once)
+    twice = keep_newest(once, inc, ["k"], "t")
     assert as_set(once) == as_set(twice)
-    expect = {k: v for k, v in {**{k: v for k, v in cur.collect()}, **dict(incoming)}.items()}
+    expect = {k: v for k, v in {**{r.k: r.v for r in cur.collect()}, **dict(incoming)}.items()}
     assert sorted((r["k"], r["v"]) for r in once.collect()) == sorted(expect.items())
 
 

@@ -246,8 +246,8 @@ def test_predict_can_reuse_training_scaling(spark, sf001):
     from lapsewatch.plans.runs import RUN_DAY, Run
     from lapsewatch.plans.sessions import sessions_table
     run = Run.start(spark, "test_reuse")
-    reg, _ = training.train_and_register(run, spark, sf001)
-    scores = prediction.predict(run, sessions_table(spark, sf001), reg, RUN_DAY, reuse_scaling=True)
+    training.train_and_register(run, sf001)
+    scores = prediction.predict(run, sessions_table(spark, sf001), RUN_DAY, reuse_scaling=True)
     assert scores.count() == sessions.prediction_client_features(spark, sf001).count()
     assert scores.where("prediction <= 0 OR prediction >= 1").count() == 0
 
@@ -256,11 +256,11 @@ def test_predict_fails_without_valid_model(spark, sf001):
     from lapsewatch.plans.runs import RUN_DAY, Run
     from lapsewatch.plans.sessions import sessions_table
     run = Run.start(spark, "test_no_model")
-    reg = run.table("model_registry", schemas.MODEL_REGISTRY)
-    reg.write(registry.model_registry(spark, sf001).where("NOT is_model_valid"))
+    # Valid models of the given registry were made elsewhere: this store has no files of them.
+    run.table("model_registry").replace(registry.model_registry(spark, sf001))
     with pytest.raises(prediction.NoValidModel):
-        prediction.predict(run, sessions_table(spark, sf001), reg, RUN_DAY)
-    assert not run.table("latest_predictions", schemas.LATEST_PREDICTIONS).versions()
+        prediction.predict(run, sessions_table(spark, sf001), RUN_DAY)
+    assert run.table("latest_predictions").read().isEmpty() and run.table("score_history").read().isEmpty()
 
 
 ROLLUP_SQL = """
@@ -303,16 +303,13 @@ def test_rerun_of_a_day_gives_the_same_tables(spark, sf001):
     from lapsewatch.plans.sessions import sessions_table
     from lapsewatch.session import new_run_dir
     store = new_run_dir(spark, "test_store")
-    reg, _ = training.train_and_register(Run.start(spark, "train", store), spark, sf001)
+    training.train_and_register(Run.start(spark, "train", store), sf001)
 
     def published():
         run = Run.start(spark, "predict", store)
-        prediction.predict(run, sessions_table(spark, sf001), training.open_registry(run, spark, sf001),
-                           RUN_DAY)
-        return (sorted(map(str, run.table("latest_predictions", schemas.LATEST_PREDICTIONS).read().collect())),
-                sorted(map(str, spark.read.parquet(run.store_path("tables", "score_history"))
-                           .select("prediction_date", "client_id", "prediction").collect())),
-                sorted(map(str, run.table("risk_statistics", schemas.RISK_STATISTICS).read().collect())))
+        prediction.predict(run, sessions_table(spark, sf001), RUN_DAY)
+        return [sorted(map(str, run.table(name).read().drop("scored_at").collect()))
+                for name in ("latest_predictions", "score_history", "risk_statistics")]
     first = published()
     assert published() == first
     assert len(first[0]) == sessions.prediction_client_features(spark, sf001).count()
@@ -333,7 +330,7 @@ def test_partial_rerun_keeps_other_clients_of_the_day(spark):
     out = publish(Run.start(spark, "p2", store), rerun)
     got = {(r["prediction_date"], r["client_id"]): r["prediction"] for r in out.collect()}
     assert got == {(d1, "a"): 0.9, (d1, "b"): 0.2, (d2, "a"): 0.3}
-    latest = Run.start(spark, "p3", store).table("latest_predictions", schemas.LATEST_PREDICTIONS).read()
+    latest = Run.start(spark, "p3", store).table("latest_predictions").read()
     assert {r["client_id"]: r["prediction"] for r in latest.collect()} == {"a": 0.9, "b": 0.2}
 
 
@@ -347,7 +344,7 @@ def test_an_older_batch_that_arrives_late_changes_nothing(spark):
     publish(run, spark.createDataFrame([(day, "a", 0.9, t)], schemas.SCORE_HISTORY))
     late = spark.createDataFrame([(day, "a", 0.1, t - dt.timedelta(hours=1))], schemas.SCORE_HISTORY)
     assert [r["prediction"] for r in publish(run, late).collect()] == [0.9]
-    latest = run.table("latest_predictions", schemas.LATEST_SCORES).read()
+    latest = run.table("latest_predictions").read()
     assert [(r["client_id"], r["prediction"]) for r in latest.collect()] == [("a", 0.9)]
 
 
@@ -360,8 +357,8 @@ def test_scores_of_another_site_can_be_looked_up(spark, sf001):
     store = new_run_dir(spark, "test_site")
     site = training.site_settings(spark, sf001, "churn_fernwood")
     assert site == {"host": "www.fernwood-weekly.example", "training_days": 30, "prediction_days": 30}
-    reg, _ = training.train_and_register(Run.start(spark, "train", store), spark, sf001, **site)
-    scores = prediction.predict(Run.start(spark, "predict", store), sessions_table(spark, sf001), reg, RUN_DAY, **site)
+    training.train_and_register(Run.start(spark, "train", store), sf001, **site)
+    scores = prediction.predict(Run.start(spark, "predict", store), sessions_table(spark, sf001), RUN_DAY, **site)
     one = scores.where("prediction is not null").first()
     t = dt.datetime(2024, 7, 1)
     asked = spark.createDataFrame([(1, t, "prediction", one["client_id"], None, None),

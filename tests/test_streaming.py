@@ -1,6 +1,9 @@
 """Streaming jobs over small folders of files written one after another."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.streaming import access_log, client_rollup, session_ingest
@@ -77,3 +80,30 @@ def test_ingest_keeps_sessions_however_late_and_drops_late_copies(spark, tmp_pat
         session_ingest.start_session_ingest(spark, source, table, ck).awaitTermination()
     rows = session_ingest.ingest_summary(spark, table).collect()
     assert {r["date"]: r["rows"] for r in rows} == {"20240103": 2, "20240108": 1}
+
+
+def test_a_half_written_batch_is_replaced(spark, tmp_path):
+    # Made-up sessions on two days; the first write stops after one day's folder.
+    t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
+    rows = [exported(session(c, day, 1, 2, 1, 5, None, "desktop", ["h"]), t0)
+            for c, day in [("a", "20240107"), ("b", "20240107"), ("c", "20240108")]]
+    table = str(tmp_path / "table")
+    write = session_ingest._write_batch(table)
+    write(spark.createDataFrame(rows[:1], schemas.WEB_SESSIONS), 0)
+    write(spark.createDataFrame(rows[1:2], schemas.WEB_SESSIONS), 1)
+    write(spark.createDataFrame(rows, schemas.WEB_SESSIONS), 1)
+    write(spark.createDataFrame(rows, schemas.WEB_SESSIONS), 2)
+    assert {r["date"]: r["rows"] for r in session_ingest.ingest_summary(spark, table).collect()} \
+        == {"20240107": 2, "20240108": 1}
+
+
+def test_ingest_reads_only_the_days_of_its_batch(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
+    rows = [exported(session("a", day, 1, 2, 1, 5, None, "desktop", ["h"]), t0) for day in ("20240107", "20240108")]
+    table = str(tmp_path / "table")
+    session_ingest._write_batch(table)(spark.createDataFrame(rows, schemas.WEB_SESSIONS), 0)
+    stored = session_ingest.stored_sessions(spark, table, ["20240108"], 1)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)
+    assert "date#" in filters[1] and "batch_id#" in filters[1] and stored.count() == 1
+    assert all("date=20240108" in f for f in stored.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
