@@ -15,11 +15,13 @@ import argparse
 import datetime as dt
 import inspect
 
-from lapsewatch.plans import lookups, modeling, prediction, registry, scores, sessions, snapshots, training
+from lapsewatch.plans import (insights, lookups, modeling, outcomes, prediction, registry, scheduled, scores, sessions,
+                              snapshots, training)
 from lapsewatch.plans.runs import RUN_DAY, Run
 from lapsewatch.session import build_session, shared_dir
 
-REPORT_MODULES = [sessions, snapshots, modeling, scores, lookups, registry, training, prediction]
+REPORT_MODULES = [sessions, snapshots, modeling, scores, lookups, registry, training, prediction,
+                  outcomes, scheduled, insights]
 
 
 def reports() -> dict:

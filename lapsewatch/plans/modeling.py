@@ -178,10 +178,15 @@ def evaluate_model(spark: SparkSession, tables: str) -> DataFrame:
     return M.evaluate(scored)
 
 
-def score_clients(spark: SparkSession, tables: str) -> DataFrame:
-    """Churn probability of every prediction client from the saved training model."""
-    run, _, _, path, _ = _trained(spark, tables, "score_clients")
-    model = M.load_model(spark, path)
+def saved_model_and_clients(spark: SparkSession, tables: str, job: str) -> tuple[str, DataFrame]:
+    """Where a model trained on the training snapshots is saved, and the scaled clients of the prediction snapshots."""
+    run, _, _, path, _ = _trained(spark, tables, job)
     feats = SN.feature_table(SN.consolidate(consolidation_input(spark, tables, False),
                                             training=False))
-    return M.score(scale_prediction(run, feats), model)
+    return path, run.stage(scale_prediction(run, feats), "scaled_prediction")
+
+
+def score_clients(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn probability of every prediction client from the saved training model."""
+    path, scaled = saved_model_and_clients(spark, tables, "score_clients")
+    return M.score(scaled, M.load_model(spark, path))
