@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 ROW_BITS = 27
 BLOCK_BITS = 20
-FLUSH = 1 << 22
+FLUSH = 1 << 21
 _BLOCKS = 2 << (ROW_BITS - BLOCK_BITS)
 _PART = pa.schema([("block", pa.int32()), ("cells", pa.binary())])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,15 +24,50 @@ def words_of(text: str | Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+# Removes a query's shuffle files once it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``df`` written to a new folder and read back, and that folder."""
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and continue from the files.
 
     Cuts the lineage, so later steps and retries after a lost executor read
-    the files instead of computing the rows again.
+    the files instead of computing the rows again. What was shuffled to make
+    them isn't needed any more and leaves the disks at once.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, job)[0]
+
+
+class Stages:
+    """Staged tables of one computation, which it removes when nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self._paths: list[tuple[SparkSession, str]] = []
+
+    def stage(self, df: DataFrame, job: str) -> DataFrame:
+        """Like :func:`staged`, but the files last until :meth:`clear`."""
+        found, path = _written(df, job)
+        self._paths.append((df.sparkSession, path))
+        return found
+
+    def clear(self) -> None:
+        """Remove the folders that :meth:`stage` made so far."""
+        for spark, path in self._paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._paths = []
 
 
 def packed(df: DataFrame, **keys: Column) -> DataFrame:

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.frames import packed, unpacked
 from lapsewatch.llm.words import text_bytes
 
 # Bytes of sample text in a dictionary, and sampled texts per language at most.
@@ -33,8 +34,8 @@ def learn_dictionaries(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, b
 
     At most ``sample`` different texts of a language are read, always the
     same: those with the smallest hashes in each of the strata that hashes
-    deal them to. Each gives an equal share of the dictionary, from its
-    start. Copies of a text count once.
+    deal them to. Each gives an equal share of the dictionary, from its start,
+    so few texts give more of theirs than many. Copies of a text count once.
     """
     rows = labelled.where("text is not null and lang is not null").select(
         "text", "lang", F.xxhash64("text", F.lit("dictionary")).alias("h"))
@@ -42,9 +43,9 @@ def learn_dictionaries(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, b
     order = Window.partitionBy("lang", F.pmod("h", F.lit(strata))).orderBy("h")
     first = (rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(order))
              .where(F.col("n") <= sample // strata).select("lang", "h"))
-    share = DICTIONARY_BYTES // sample
-    found = (rows.join(F.broadcast(first), ["lang", "h"]).where(F.length("text") > 40)
-             .select("lang", "h", F.lower(F.substring("text", 1, share)).alias("text")).distinct()
+    shares = first.groupBy("lang").agg(F.floor(DICTIONARY_BYTES / F.count(F.lit(1))).cast("int").alias("share"))
+    found = (rows.join(F.broadcast(first.join(shares, "lang")), ["lang", "h"])
+             .select("lang", "h", F.lower(F.substring("text", F.lit(1), F.col("share"))).alias("text")).distinct()
              .orderBy("lang", "h").collect())
     texts: dict[str, list[str]] = {}
     for row in found:
@@ -74,10 +75,16 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
     the first by name. ``language_score`` (0 to 1) is its share among all
     languages, where a size larger by one percent counts half. The answer is
     sure unless the second best comes within ``margin``. Texts that are NULL
-    or have no letter are ``und`` with score 0 and not sure.
+    or have no letter are ``und`` with score 0 and not sure, and so are all
+    texts when no language was learned. Repeated rows get equal results, an
+    empty table gives an empty table. The new columns replace columns of these
+    names; others stay.
     """
+    added = ["language", "language_score", "language_sure"]
+    rows = packed(docs, text=F.col("text"))
     if not dictionaries:
-        raise ValueError("no language to choose from")
+        return unpacked(rows.select("row", F.lit("und").alias(added[0]), F.lit(0.0).alias(added[1]),
+                                    F.lit(False).alias(added[2])), added)
     dictionaries = dict(sorted(dictionaries.items()))
     names = np.array(list(dictionaries))
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
@@ -95,9 +102,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
 
     read = F.arrow_udf(identify, "language string, score double, sure boolean")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", read("text"))
-    return found.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("language", "language_score", "language_sure")],
-        F.when(letters, F.col("_found.language")).otherwise("und").alias("language"),
-        F.when(letters, F.col("_found.score")).otherwise(0.0).alias("language_score"),
-        (letters & F.col("_found.sure")).alias("language_sure"))
+    found = rows.withColumn("found", read("text"))
+    return unpacked(found.select(
+        "row", F.when(letters, F.col("found.language")).otherwise("und").alias("language"),
+        F.when(letters, F.col("found.score")).otherwise(0.0).alias("language_score"),
+        (letters & F.col("found.sure")).alias("language_sure")), added)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import countmin
 from lapsewatch.llm.components import connected_components
-from lapsewatch.llm.frames import packed, staged, unpacked
+from lapsewatch.llm.frames import Stages, packed, staged, unpacked
 from lapsewatch.llm.words import mixed, shingles, slices, words
 
 SHINGLE = 5
@@ -148,13 +148,14 @@ def _with_possible_partners(lists: DataFrame, percent: int) -> DataFrame:
 
 def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Connected nodes of ``sets`` (node, n, shingles): node and root of its group."""
-    segments = staged(_segments(sets, percent), "shingle_segments")
+    kept = Stages()
+    segments = kept.stage(_segments(kept.stage(sets, "repeated_shingles"), percent), "shingle_segments")
     # Of the rarest shingles of a set, those that no other set has are gone already.
     order = F.flatten(F.transform("segments", lambda s: s["segment"]))
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("r"))
-    rare = staged(segments.where(prefix > 0)
-                  .select("node", "n", "r", F.explode(F.slice(order, 1, prefix.cast("int"))).alias("h")),
-                  "rare_shingles")
+    rare = kept.stage(segments.where(prefix > 0)
+                      .select("node", "n", "r", F.explode(F.slice(order, 1, prefix.cast("int"))).alias("h")),
+                      "rare_shingles")
 
     # The member with most repeated shingles is closest to the others.
     rank = F.struct((F.col("r") / F.col("n")).alias("share"), F.col("node"), F.col("n"), F.col("r"))
@@ -163,7 +164,7 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     others = rare.select("h", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"))
     near = (others.join(centres, "h").where((F.col("a") != F.col("b")) & _may_link(percent))
             .select("a", "b", "na", "nb").distinct())
-    links = staged(_similar(near, segments, percent).select("a", "b"), "similar_pairs")
+    links = kept.stage(_similar(near, segments, percent).select("a", "b"), "similar_pairs")
     groups = connected_components(links)
 
     # What remains: documents of different groups that share a rare shingle.
@@ -172,7 +173,7 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     between = (grouped.groupBy("h").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
                                         F.count(F.lit(1)).alias("k"))
                .where("lo < hi").select("h", "k"))
-    grouped = staged(grouped.join(between, "h"), "rare_shingles_between_groups")
+    grouped = kept.stage(grouped.join(between, "h"), "rare_shingles_between_groups")
     few = grouped.where(F.col("k") <= LIST)
     left = few.select("h", F.col("node").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"),
                       F.col("root").alias("roota"))
@@ -184,7 +185,9 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     more = _similar(rest, segments, percent).select("a", "b")
     many = _links_in_blocks(grouped.where(F.col("k") > LIST), segments, percent)
     joined = groups.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(joined.unionByName(more).unionByName(many))
+    found = connected_components(joined.unionByName(more).unionByName(many))
+    kept.clear()
+    return found
 
 
 def _links_in_blocks(lists: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -205,13 +208,13 @@ def _links_in_blocks(lists: DataFrame, segments: DataFrame, percent: int) -> Dat
         lists_ = table["shingles"].combine_chunks()
         row = np.repeat(np.arange(len(node)), np.diff(lists_.offsets.to_numpy()))
         found, place = np.unique(lists_.flatten().to_numpy(), return_inverse=True)
-        shared = np.zeros((len(node), len(node)), np.float32)
+        shared = np.zeros((len(node), len(node)), np.int64)
         for start in range(0, len(found), FRAGMENT):
             # One fragment of the order at a time: partial overlaps add up.
             inside = (place >= start) & (place < start + FRAGMENT)
             has = np.zeros((len(node), min(FRAGMENT, len(found) - start)), np.float32)
             has[row[inside], place[inside] - start] = 1
-            shared += has @ has.T
+            shared += (has @ has.T).astype(np.int64)
         linked = shared * (100 + percent) >= (n[:, None] + n[None, :]) * percent
         np.fill_diagonal(linked, True)
         least = np.arange(len(node))
@@ -252,7 +255,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     each, groups = _sets_and_groups(docs, size, percent)
     nodes = (each.where("n > 0").groupBy("node").agg(F.min("id").alias("first"))
              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    least = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written first, so that Spark may split a group with very many members over several tasks.
+    least = staged(nodes.groupBy("root").agg(F.min("first").alias("component_id")), "least_of_groups")
     named = nodes.join(least, "root").select("node", "component_id")
     found = each.join(named, "node", "left").select(
         "id", "version", F.col("n").alias("n_shingles"),

@@ -162,26 +162,38 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32()))
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """Add ``ids``, ``begins`` and ``ends``: the pieces of each whole text and their source bytes.
 
     ``model`` is a SentencePiece model file that the driver can read. Ids
     equal those of the library, without begin or end marks. A piece stands
     for the bytes ``begins`` to ``ends`` of the UTF-8 text; the space put
-    before the text has none. NULL and empty texts have no pieces. The new
+    before the text has none. With ``decoded`` the text that the library makes
+    of the ids is added too, in the same pass.
+
+    NULL and empty texts have no pieces and an empty ``decoded``. Repeated
+    rows get equal results, an empty table gives an empty table. The new
     columns replace columns of these names.
     """
     name = _shipped(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        found = piece_model(SparkFiles.get(name)).encode([t or "" for t in texts.to_pylist()])
-        return [_lists([f[k] for f in found]) for k in range(3)]
+        pieces = piece_model(SparkFiles.get(name))
+        found = pieces.encode([t or "" for t in texts.to_pylist()])
+        columns = [_lists([f[k] for f in found]) for k in range(3)]
+        if decoded:
+            columns.append(pa.array([pieces.library.decode(f[0].tolist()) if len(f[0]) else "" for f in found], pa.string()))
+        return columns
 
-    return with_columns_in_arrow(docs, "text", "ids array<int>, begins array<int>, ends array<int>", encode)
+    added = "ids array<int>, begins array<int>, ends array<int>" + (", decoded string" if decoded else "")
+    return with_columns_in_arrow(docs, "text", added, encode)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """Add ``decoded``: the text that the library makes of ``ids``; empty for NULL or no ids."""
+    """Add ``decoded``: the text that the library makes of ``ids``; empty for NULL or no ids.
+
+    Replaces a column of this name. An empty table gives an empty table.
+    """
     name = _shipped(encoded.sparkSession, model)
 
     def decode(ids: pa.Array) -> pa.Array:

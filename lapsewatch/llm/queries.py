@@ -72,13 +72,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Number and digest of every document's pieces, and digest of the text decoded from them."""
+    """Number of every document's pieces, and digests of them, of their source spans and of the text decoded from them."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    pieces = piece_encoding.encode_pieces(docs, tokenizer_model()).select("doc_id", "ids")
-    decoded = piece_encoding.decode_pieces(pieces, tokenizer_model())
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    pieces = piece_encoding.encode_pieces(docs, tokenizer_model(), decoded=True)
+    spans = F.concat_ws(";", F.array_join("begins", ","), F.array_join("ends", ","))
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), F.sha2(spans, 256).alias("spans_sha256"))
 
 
 def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

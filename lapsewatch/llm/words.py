@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240607)
 _CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
