@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every text with their source bytes, and the text decoded from them."""
-    model = queries.tokenizer_model()
-    return piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, model).drop("text"), model)
+    return piece_encoding.encode_pieces(docs, queries.tokenizer_model(), decoded=True).drop("text")
 
 
 STAGES = [("toxicity", drop_toxic),
