@@ -95,7 +95,8 @@ def repeated_hashes(texts: DataFrame,
               .mapInArrow(_merge, "block int, cells binary"))
     size = 1 << (BLOCK_BITS - 3)
     bits = np.zeros(_BLOCKS * size, np.uint8)
-    for row in merged.collect():
+    # One partition at a time: the driver holds the bitmap once.
+    for row in merged.toLocalIterator():
         bits[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["cells"], np.uint8)
     return texts.sparkSession.sparkContext.broadcast(bits)
 

@@ -73,8 +73,8 @@ def _set_keys(size: int):
     return F.arrow_udf(keys, "n long, node long")
 
 
-def _repeated_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Node, set size and repeated shingles of each text that may have a partner."""
+def _repeated_shingles(docs: DataFrame, size: int, percent: int, kept: Stages) -> DataFrame:
+    """Node, set size and repeated shingles of each text that may have a partner, staged in ``kept``."""
     texts = docs.where(F.col("text").isNotNull()).select("text")
     repeated = countmin.repeated_hashes(texts, lambda column: shingle_sets(column, size))
 
@@ -95,7 +95,10 @@ def _repeated_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                       ["node", "n", "shingles"])
 
     found = texts.mapInArrow(keep, "node long, n long, shingles array<long>")
-    return found.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    found = found.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    found = kept.stage(found, "repeated_shingles")
+    repeated.destroy()
+    return found
 
 
 def _segments(sets: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +152,7 @@ def _with_possible_partners(lists: DataFrame, percent: int) -> DataFrame:
 def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Connected nodes of ``sets`` (node, n, shingles): node and root of its group."""
     kept = Stages()
-    segments = kept.stage(_segments(kept.stage(sets, "repeated_shingles"), percent), "shingle_segments")
+    segments = kept.stage(_segments(sets, percent), "shingle_segments")
     # Of the rarest shingles of a set, those that no other set has are gone already.
     order = F.flatten(F.transform("segments", lambda s: s["segment"]))
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("r"))
@@ -235,7 +238,10 @@ def _sets_and_groups(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
                        _set_keys(size)("text").alias("set"))
     each = staged(each.select("id", "version", "set.*").groupBy("id", "version", "n", "node")
                   .agg(F.count(F.lit(1)).alias("copies")), "shingle_sets")
-    return each, staged(similar_groups(_repeated_shingles(docs, size, percent), percent), "similar_groups")
+    kept = Stages()
+    groups = staged(similar_groups(_repeated_shingles(docs, size, percent, kept), percent), "similar_groups")
+    kept.clear()
+    return each, groups
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
