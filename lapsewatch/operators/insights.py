@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import columns as C
 from lapsewatch.operators.model import ChurnModel
-from lapsewatch.operators.scaling import finite
 
 # Scoring runs start at noon UTC of their day.
 RUN_STARTS_AT = 12 * 3_600_000_000

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 
 
