@@ -57,3 +57,15 @@ def windows_from_config(runs: DataFrame, config: DataFrame) -> DataFrame:
     """
     base = runs.select("run_id", "run_day", "mode", "component", "website_url")
     return run_windows(base.join(interval_config(config), "component", "left"))
+
+
+def missing_runs(schedule: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
+    """The schedule with ``missing``: whether a run left no result.
+
+    A training run leaves a valid registry row of its day, a prediction run scores of its day.
+    """
+    models = registry.where("is_model_valid").select(F.lit("training").alias("mode"), F.col("day_as_str").alias("_day"))
+    scores = history.select(F.lit("prediction").alias("mode"), F.date_format("prediction_date", "yyyy-MM-dd").alias("_day"))
+    done = models.unionAll(scores).distinct().withColumn("_done", F.lit(True))
+    return (schedule.withColumn("_day", F.date_format("run_day", "yyyy-MM-dd")).join(done, ["mode", "_day"], "left")
+            .select(*schedule.columns, F.col("_done").isNull().alias("missing")))

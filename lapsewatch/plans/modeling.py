@@ -135,6 +135,34 @@ def scale_prediction_features(spark: SparkSession, tables: str) -> DataFrame:
     return scale_prediction(run, feats)
 
 
+def scale_with_saved(run: Run, features: DataFrame, saved: SC.ScalingModel, tolerance: float = 0.25) -> DataFrame:
+    """Clients scaled with saved parameters, and how far parameters fitted on these clients would move them.
+
+    ``refit_gap`` is the greatest difference between a client's four counts
+    under either parameters, NULL when one of them is missing or NaN.
+    ``agrees`` tells whether it is within ``tolerance``.
+    """
+    features = run.stage(features, "clients")
+    # The features as they were travel along, so the second transform needs no join.
+    scaled = saved.transform(features.withColumn("given", F.struct(*features.columns)))
+    both = SC.fit_scaling(features).transform(
+        scaled.select(F.struct(*schemas.MODEL_FEATURES).alias("saved"), "given.*"))
+    known, gaps = F.lit(True), []
+    for c in schemas.COUNT_FEATURES:
+        gaps.append(F.abs(F.col(f"saved.{c}") - F.col(c)))
+        known = known & gaps[-1].isNotNull() & ~F.isnan(gaps[-1])
+    return (both.withColumn("refit_gap", F.when(known, F.greatest(*gaps)))
+            .select("client_id", "saved.*", "refit_gap", (F.col("refit_gap") <= tolerance).alias("agrees")))
+
+
+def labeled_clients_reused_scaling(spark: SparkSession, tables: str, tolerance: float = 0.25) -> DataFrame:
+    """Prediction clients scaled with the parameters that the training run saved, next to the effect of refitting."""
+    run = Run.start(spark, "labeled_clients_reused_scaling")
+    scale_training(run, labeled_training_clients(run, tables)[0])
+    feats = SN.feature_table(SN.consolidate(consolidation_input(spark, tables, False), training=False))
+    return scale_with_saved(run, feats, SC.ScalingModel.load(spark, run.path("scaling")), tolerance)
+
+
 def split_clients(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
     """Reproducible 64/16/20 train, validation and test assignment of labelled clients."""
     return M.split_clients(labeled_clients(spark, tables), seed)
