@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from lapsewatch.llm.frames import Stages
+
 ROW_BITS = 27
 BLOCK_BITS = 20
 FLUSH = 1 << 21
@@ -95,9 +97,12 @@ def repeated_hashes(texts: DataFrame,
               .mapInArrow(_merge, "block int, cells binary"))
     size = 1 << (BLOCK_BITS - 3)
     bits = np.zeros(_BLOCKS * size, np.uint8)
-    # One partition at a time: the driver holds the bitmap once.
-    for row in merged.toLocalIterator():
+    # A few megabytes at a time, so that the driver holds the bitmap once; each part is a job of
+    # its own, so their number must not follow the number of shuffle partitions.
+    stages = Stages()
+    for row in stages.stage(merged, "sketch").coalesce(8).toLocalIterator():
         bits[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["cells"], np.uint8)
+    stages.clear()
     return texts.sparkSession.sparkContext.broadcast(bits)
 
 
