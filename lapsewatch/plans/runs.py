@@ -30,6 +30,7 @@ def layouts() -> dict[str, Layout]:
     """The lasting tables of a store."""
     snapshot = {"keys": tuple(schemas.SNAPSHOT_KEY), "written": "ingested_at", "part": "day_of_data_capture"}
     return {
+        "web_sessions": Layout(schemas.WEB_SESSIONS, part="date"),
         "training_snapshots": Layout(schemas.TRAINING_SNAPSHOTS, **snapshot),
         "prediction_snapshots": Layout(schemas.PREDICTION_SNAPSHOTS, **snapshot),
         "training_features": Layout(schemas.TRAINING_FEATURES),
