@@ -72,29 +72,50 @@ def _joined(rows: DataFrame, run: str, values: dict, names: list[str]) -> DataFr
     return rows.join(table, run)
 
 
-def scale_runs(rows: DataFrame, run: str) -> DataFrame:
-    """Scale the features of every run's clients with parameters fitted on that run alone.
+def _powered(rows: DataFrame, run: str, models: dict) -> DataFrame:
+    counts = schemas.COUNT_FEATURES
+    names = [f"_{c}" for c in counts]
+    placed = _joined(rows, run, {r: [m.lambdas[c] for c in counts] for r, m in models.items()}, names)
+    return placed.withColumns({c: C.box_cox(F.col(c) + 1, F.col(f"_{c}")) for c in counts}).drop(*names)
 
-    The transforms are those of :class:`~lapsewatch.operators.scaling.ScalingModel`. ``rows``
-    is read several times, so it should be a staged table. Other columns stay.
-    """
+
+def _unit(powered: DataFrame, run: str, models: dict) -> DataFrame:
+    """Zero and missing counts imputed, then every row scaled to unit length."""
     counts = schemas.COUNT_FEATURES
-    runs = [r[0] for r in rows.select(run).distinct().collect()]
-    exponents = fit_exponents(rows, run, counts)
     names = [f"_{c}" for c in counts]
-    powered = _joined(rows, run, {r: [exponents.get((r, c), 1.0) for c in counts] for r in runs}, names)
-    powered = powered.withColumns({c: C.box_cox(F.col(c) + 1, F.col(f"_{c}")) for c in counts}).drop(*names)
-    known = {c: F.when((F.col(c) != 0) & SC.finite(c), F.col(c)) for c in counts}
-    means = powered.groupBy(run).agg(*[F.avg(known[c]).alias(c) for c in counts]).collect()
-    filled = _joined(powered, run, {r[run]: [r[c] for c in counts] for r in means}, names)
+    filled = _joined(powered, run, {r: [m.impute[c] for c in counts] for r, m in models.items()}, names)
     filled = filled.withColumns({c: F.when(F.col(c).isNull() | (F.col(c) == 0), F.coalesce(f"_{c}", c)).otherwise(F.col(c))
                                  for c in counts}).drop(*names)
-    unit = SC.l2_normalize(filled, counts)
+    return SC.l2_normalize(filled, counts)
+
+
+def fit_scaling_runs(rows: DataFrame, run: str) -> dict:
+    """The :class:`~lapsewatch.operators.scaling.ScalingModel` of every run, each fitted on that run's clients alone.
+
+    ``rows`` is read several times, so it should be a staged table.
+    """
+    counts = schemas.COUNT_FEATURES
+    exponents = fit_exponents(rows, run, counts)
+    models = {r[0]: SC.ScalingModel({c: exponents.get((r[0], c), 1.0) for c in counts}, {}, {})
+              for r in rows.select(run).distinct().collect()}
+    powered = _powered(rows, run, models)
+    known = {c: F.when((F.col(c) != 0) & SC.finite(c), F.col(c)) for c in counts}
+    for r in powered.groupBy(run).agg(*[F.avg(known[c]).alias(c) for c in counts]).collect():
+        models[r[run]].impute = {c: r[c] for c in counts}
     finite = {c: F.when(SC.finite(c), F.col(c)) for c in counts}
-    stats = unit.groupBy(run).agg(*[F.avg(finite[c]).alias(f"_m_{c}") for c in counts],
-                                  *[F.stddev_samp(finite[c]).alias(f"_s_{c}") for c in counts]).collect()
-    both = [f"_{k}_{c}" for k in "ms" for c in counts]
-    placed = _joined(unit, run, {r[run]: [r[n] for n in both] for r in stats}, both)
+    stats = _unit(powered, run, models).groupBy(run).agg(*[F.avg(finite[c]).alias(f"m_{c}") for c in counts],
+                                                         *[F.stddev_samp(finite[c]).alias(f"s_{c}") for c in counts])
+    for r in stats.collect():
+        models[r[run]].stats = {c: (r[f"m_{c}"], r[f"s_{c}"]) for c in counts}
+    return models
+
+
+def transform_runs(rows: DataFrame, run: str, models: dict) -> DataFrame:
+    """The clients of every run in ``models``, scaled with that run's parameters. Other columns stay."""
+    counts = schemas.COUNT_FEATURES
+    both = [f"_{k}_{c}" for c in counts for k in "ms"]
+    placed = _joined(_unit(_powered(rows, run, models), run, models), run,
+                     {r: [v for c in counts for v in m.stats[c]] for r, m in models.items()}, both)
 
     def score(c: str) -> Column:
         mean, deviation = F.col(f"_m_{c}"), F.col(f"_s_{c}")
@@ -105,6 +126,18 @@ def scale_runs(rows: DataFrame, run: str) -> DataFrame:
     return SC.log_duration(placed.withColumns({c: score(c) for c in counts}).drop(*both))
 
 
+def scale_runs(rows: DataFrame, run: str) -> DataFrame:
+    """Scale the features of every run's clients with parameters fitted on that run alone."""
+    return transform_runs(rows, run, fit_scaling_runs(rows, run))
+
+
+def label_runs(clients: DataFrame, run: str) -> DataFrame:
+    """``clients`` with their run's ``threshold`` (mean recency) and whether their own recency is above it, as ``churned``."""
+    thresholds = clients.groupBy(run).agg(F.avg("days_since_last_session").alias("threshold"))
+    return (clients.join(thresholds, run)
+            .withColumn("churned", (F.col("days_since_last_session") > F.col("threshold")).cast("double")))
+
+
 def _margin(features: list[str]) -> Column:
     """``w . x + b`` with the weights in the columns ``_w0``, ``_w1``, ...; the last one is the intercept."""
     return sum((F.col(f"_w{i}") * F.col(f) for i, f in enumerate(features)), F.col(f"_w{len(features)}"))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.functions import columns as C
 
+# Saved weights of a model.
+TERMS = "position int, term string, weight double"
+
 SPLITS = (("train", 64), ("validation", 80), ("test", 100))
 
 
@@ -118,29 +121,35 @@ def score(df: DataFrame, model: ChurnModel, keep: list[str] | None = None) -> Da
     return df.select(*keep, model.probability().alias("prediction"))
 
 
+def log_loss(prediction: str, label: str) -> Column:
+    """Cross-entropy of one row, with the probability clipped to [1e-7, 1 - 1e-7]."""
+    q, y = F.least(F.greatest(F.col(prediction), F.lit(1e-7)), F.lit(1 - 1e-7)), F.col(label)
+    return -(y * F.log(q) + (1 - y) * F.log(1 - q))
+
+
 def evaluate(scored: DataFrame, label: str = "churned", by: str = "split") -> DataFrame:
     """Rows, accuracy (class 1 when p > 0.5) and clipped log loss per ``by`` group."""
-    p = F.col("prediction")
-    q = F.least(F.greatest(p, F.lit(1e-7)), F.lit(1 - 1e-7))
-    y = F.col(label)
-    correct = F.when((p > 0.5) == (y == 1.0), F.lit(1.0)).otherwise(F.lit(0.0))
-    loss = -(y * F.log(q) + (1 - y) * F.log(1 - q))
+    correct = F.when((F.col("prediction") > 0.5) == (F.col(label) == 1.0), F.lit(1.0)).otherwise(F.lit(0.0))
     return (scored.groupBy(by)
             .agg(F.count(F.lit(1)).alias("rows"), F.avg(correct).alias("accuracy"),
-                 F.avg(loss).alias("loss")))
+                 F.avg(log_loss("prediction", label)).alias("loss")))
+
+
+def save_weights(spark: SparkSession, model: ChurnModel, path: str) -> None:
+    """Save the weights in feature order, the intercept last, as a small table under ``path``."""
+    terms = [*zip(model.features, model.weights), ("intercept", model.intercept)]
+    spark.createDataFrame([(i, name, float(w)) for i, (name, w) in enumerate(terms)], TERMS) \
+        .coalesce(1).write.mode("errorifexists").json(f"{path}/weights")
 
 
 def save_model(spark: SparkSession, fitted: LogisticRegressionModel, features: list[str],
                path: str) -> None:
-    """Save the MLlib model and its feature order under ``path``."""
+    """Save the MLlib model, and its weights as a table, under ``path``."""
     fitted.write().save(f"{path}/model")
-    spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string") \
-        .coalesce(1).write.mode("errorifexists").json(f"{path}/features")
+    save_weights(spark, ChurnModel.from_mllib(fitted, tuple(features)), path)
 
 
 def load_model(spark: SparkSession, path: str) -> ChurnModel:
-    """Reload a saved model with the feature order it was trained on."""
-    fitted = LogisticRegressionModel.load(f"{path}/model")
-    order = spark.read.schema("position int, feature string").json(f"{path}/features") \
-        .orderBy("position").collect()
-    return ChurnModel.from_mllib(fitted, tuple(r["feature"] for r in order))
+    """Reload saved weights with the feature order they were trained on."""
+    *terms, intercept = spark.read.schema(TERMS).json(f"{path}/weights").orderBy("position").collect()
+    return ChurnModel([r["weight"] for r in terms], intercept["weight"], tuple(r["term"] for r in terms))

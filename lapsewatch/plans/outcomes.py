@@ -42,10 +42,8 @@ def backtest_training_runs(spark: SparkSession, tables: str) -> DataFrame:
     back = (scheduled_sessions(sessions, schedule, "prediction")
             .select("run_id", F.col("clientId").alias("client_id")).distinct().withColumn("returned", F.lit(True)))
     back = run.stage(back, "returned")
-    thresholds = clients.groupBy("run_id").agg(F.avg("days_since_last_session").alias("threshold"))
     labeled = run.stage(
-        clients.join(thresholds, "run_id").join(back, keys, "left")
-        .withColumn("churned", (F.col("days_since_last_session") > F.col("threshold")).cast("double"))
+        many_runs.label_runs(clients, "run_id").join(back, keys, "left")
         .withColumn("returned", F.coalesce("returned", F.lit(False))), "labeled")
     scored, _ = backtest_models(run, labeled)
     labels = labeled.groupBy("run_id").agg(

@@ -3,10 +3,16 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch import schemas
-from lapsewatch.streaming import access_log, client_rollup, session_ingest
+from lapsewatch.operators import model as M, registry as R
+from lapsewatch.operators.scaling import ScalingModel
+from lapsewatch.plans.modeling import model_path
+from lapsewatch.plans.prediction import NoValidModel
+from lapsewatch.plans.runs import Run
+from lapsewatch.streaming import access_log, client_rollup, live_scores, session_ingest
 from tests.fixtures import session
 
 
@@ -107,3 +113,50 @@ def test_ingest_reads_only_the_days_of_its_batch(spark, tmp_path):
     filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)
     assert "date#" in filters[1] and "batch_id#" in filters[1] and stored.count() == 1
     assert all("date=20240108" in f for f in stored.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+
+
+def test_live_scores_follow_late_sessions_and_restarts(spark, tmp_path):
+    # Made-up sessions, saved model and scaling. "a" gets a late session, "b" a second one, "c" none that counts.
+    t0 = dt.datetime(2024, 6, 20, 6, tzinfo=dt.timezone.utc)
+    day = dt.date(2024, 6, 30)
+
+    def visit(client, date, hits, hours, host="h"):
+        return exported(session(client, date, 1, hits, 1, 5, None, "desktop", [host]), t0 + dt.timedelta(hours=hours))
+
+    run = Run.start(spark, "live", str(tmp_path / "store"))
+    source, checkpoint = str(tmp_path / "src"), str(tmp_path / "ck")
+
+    def stream():
+        live_scores.start_live_scores(run, source, checkpoint, day, "h").awaitTermination()
+
+    write_file(spark, [visit("a", "20240601", 3, 5), visit("a", "20240602", 2, 1), visit("b", "20240603", 2, 2),
+                       visit("c", "20240603", 2, 2), visit("c", "20240603", 2, 2, "elsewhere"), visit("c", "20240630", 2, 2)],
+               schemas.WEB_SESSIONS, f"{source}/f1")
+    with pytest.raises(NoValidModel):
+        stream()
+    counts = schemas.COUNT_FEATURES
+    scaling = ScalingModel(dict.fromkeys(counts, 0.5), dict.fromkeys(counts, 1.0), dict.fromkeys(counts, (0.1, 2.0)))
+    model = M.ChurnModel([0.3, -0.2, 0.5, -1.0, 0.1, 0.2, 0.3, -0.1], 0.25)
+    path = model_path(run, str(day), "made-up")
+    M.save_weights(spark, model, path)
+    scaling.save(spark, f"{path}/scaling")
+    run.table("saved_models").append(spark.createDataFrame([(str(day), "made-up")], schemas.SAVED_MODELS))
+    run.table("model_registry").append(R.registry_rows(spark, str(day), "made-up", t0, True))
+
+    stream()
+    first = {r.client_id: r for r in live_scores.read_live_scores(run).collect()}
+    assert set(first) == {"a"}
+    write_file(spark, [visit("b", "20240501", 1, -300), visit("b", "20240501", 1, -300)], schemas.WEB_SESSIONS, f"{source}/f2")
+    stream()
+    stream()
+    found = {r.client_id: r for r in live_scores.read_live_scores(run).collect()}
+    assert set(found) == {"a", "b"} and found["a"] == first["a"]
+    assert (found["b"].sessions, found["b"].events, found["b"].page_views, found["b"].session_duration) == (3, 1, 3, 15)
+    newest = run.table("latest_predictions").read().collect()
+    assert {(r.client_id, r.prediction, r.prediction_date) for r in newest} == {(c, r.prediction, day) for c, r in found.items()}
+    # bounces, events, page views, sessions, desktop, mobile, tablet, time on site
+    b = spark.createDataFrame([("b", 0.0, 1.0, 3.0, 3.0, 1.0, 0.0, 0.0, 15.0)],
+                              "client_id string, " + ", ".join(f"{c} double" for c in schemas.MODEL_FEATURES))
+    assert abs(M.score(scaling.transform(b), model).first().prediction - found["b"].prediction) < 1e-12
+    updated = {r.client_id: r.t for r in live_scores.read_live_scores(run).selectExpr("client_id", "unix_micros(updated_at) t").collect()}
+    assert updated == {"a": int((t0.timestamp() + 5 * 3600) * 1e6), "b": int((t0.timestamp() + 2 * 3600) * 1e6)}
