@@ -1,22 +1,26 @@
-"""A convolutional text classifier for toxic documents, trained in numpy.
+"""A convolutional text classifier for toxic documents, trained on every labelled text.
 
 Words become sums of hashed embeddings, filters of several widths slide over
 them, and each filter's largest value in the document feeds a logistic
 output. Thresholds are calibrated for each language, which is guessed from
 the text itself.
+
+Training passes over the texts in parallel: each task refines a copy of the
+weights on its share of them, and the changes are averaged after each pass.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.frames import staged
 from lapsewatch.llm.words import hashed, slices, text_bytes, words
 
 BUCKETS = 1 << 18
@@ -24,8 +28,12 @@ SIZE = 8
 FILTERS = 6
 WIDTHS = (1, 2, 3)
 EPOCHS = 4
-# Labelled texts of either label that training reads at most.
-SAMPLE = 2500
+# Labelled texts that one task learns from at least, if there are so many: few would teach it too little.
+SHARE = 10_000
+# What the tasks found is added up in so many parts.
+PARTS = 32
+# Raw scores count in steps of this size, up to 30 either way, when thresholds are chosen.
+STEP = 1 / 128
 # Bytes of a word's beginning that have an embedding of their own, for compounds and inflections.
 STEMS = (4, 6)
 # Calibrated scores put each language's threshold here.
@@ -42,14 +50,14 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return w.first, (np.stack(found, 1) % np.uint64(BUCKETS)).astype(np.int32)
 
 
-def _log_odds(first: np.ndarray, rows: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """How much more often documents of label 1 have each embedding row, smoothed."""
-    counts = np.zeros((2, BUCKETS))
-    for d, wanted in enumerate(label):
-        counts[1 - wanted, np.unique(rows[first[d]:first[d + 1]])] += 1
-    counts /= np.maximum(1, [[label.sum()], [(1 - label).sum()]])
-    rare = 4 / max(8, len(label))
-    return np.log((counts[0] + rare) / (counts[1] + rare)).astype(np.float32)
+def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much more often documents of label 1 have each embedding row, smoothed.
+
+    ``counts`` has the documents with each row, ``totals`` all documents, of labels 0 and 1.
+    """
+    shares = counts / np.maximum(1, totals)[:, None]
+    rare = 4 / max(8, totals.sum())
+    return np.log((shares[1] + rare) / (shares[0] + rare)).astype(np.float32)
 
 
 @dataclass
@@ -90,6 +98,10 @@ class ToxicityModel:
                 at[doc[hits], k * FILTERS + c] = hits
         return best, at
 
+    def raw(self, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each document's score before calibration."""
+        return self.pooled(first, rows)[0] @ self.output[:-1] + self.output[-1]
+
     def language(self, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The number of each document's likeliest language, from its words alone."""
         sums = np.zeros((len(rows) + 1, len(self.languages)))
@@ -101,73 +113,151 @@ class ToxicityModel:
         out = []
         for start, stop in slices(column):
             first, rows = features(column.slice(start, stop - start))
-            best, _ = self.pooled(first, rows)
-            raw = best @ self.output[:-1] + self.output[-1]
+            raw = self.raw(first, rows)
             shift = np.log(THRESHOLD / (1 - THRESHOLD)) - self.thresholds[self.language(first, rows)]
             out.append(1 / (1 + np.exp(-np.clip(raw + shift, -30, 30))))
         return np.concatenate(out).astype(np.float64) if out else np.zeros(0)
 
 
-def _best_threshold(raw: np.ndarray, label: np.ndarray, start: float) -> float:
-    """The middle of the gap that separates the labels with fewest errors; ``start`` without both."""
-    if len(set(label.tolist())) < 2:
+def _best_threshold(counts: np.ndarray, start: float) -> float:
+    """The middle of the gap that separates the labels with fewest errors; ``start`` without both.
+
+    ``counts`` has the documents of labels 0 and 1 at each step of the raw score.
+    """
+    if not counts.sum(1).all():
         return start
-    order = np.argsort(raw)
-    raw, label = raw[order], label[order]
-    errors = np.append(0, np.cumsum(label)) + np.append(np.cumsum((1 - label)[::-1])[::-1], 0)
+    found = np.flatnonzero(counts.sum(0))
+    clean, toxic = counts[:, found]
+    raw = found * STEP - 30
+    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
     best = np.flatnonzero(errors == errors.min())
     edges = np.concatenate(([raw[0] - 1], raw, [raw[-1] + 1]))
-    return float(np.mean([(edges[i] + edges[i + 1]) / 2 for i in best[[len(best) // 2]]]))
+    return float(edges[best[len(best) // 2]:][:2].mean())
+
+
+def _labelled(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Features, labels and language numbers (-1: none) of labelled texts, a few at a time."""
+    for batch in batches:
+        texts, label = batch.column("text"), batch.column("toxic").to_numpy().astype(np.int64)
+        lang = pc.index_in(batch.column("lang"), pa.array(languages, pa.string())).fill_null(-1).to_numpy()
+        for start, stop in slices(texts):
+            yield *features(texts.slice(start, stop - start)), label[start:stop], lang[start:stop]
+
+
+def _summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the flat arrays that ``measure`` makes from the rows of each task."""
+    schema = "part int, sums binary"
+
+    def batch(part: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([part], pa.int32()), pa.array([sums.astype(np.float32).tobytes()], pa.binary())],
+                               ["part", "sums"])
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sums in enumerate(np.array_split(measure(batches), PARTS)):
+            yield batch(part, sums)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for found in batches:
+            for part, sums in zip(found.column("part").to_pylist(), found.column("sums")):
+                total[part] = total.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
+        yield from (batch(part, sums) for part, sums in total.items())
+
+    parts = rows.mapInArrow(measured, schema).repartition(PARTS, "part").mapInArrow(added, schema)
+    found = {r["part"]: np.frombuffer(r["sums"], np.float32) for r in staged(parts, "toxicity_sums").collect()}
+    return np.concatenate([found[part] for part in range(PARTS)])
+
+
+def _refine(model: ToxicityModel, first: np.ndarray, rows: np.ndarray, label: np.ndarray, weight: np.ndarray,
+            rate: float, rng: np.random.Generator) -> None:
+    """Improve the weights of ``model`` in place with a few texts, in small random batches."""
+    for batch in np.array_split(rng.permutation(len(label)), max(1, len(label) // 32)):
+        take = np.concatenate([np.arange(first[d], first[d + 1]) for d in batch])
+        begin = np.concatenate([[0], np.cumsum(np.diff(first)[batch])])
+        best, at = model.pooled(begin, rows[take], places=True)
+        wrong = (1 / (1 + np.exp(-(best @ model.output[:-1] + model.output[-1]))) - label[batch]) * weight[label[batch]]
+        back = wrong[:, None] * model.output[:-1]
+        model.output -= rate * np.append(best.T @ wrong, wrong.sum()).astype(np.float32) / len(batch)
+        for k, (width, f) in enumerate(zip(WIDTHS, model.filters)):
+            for c in range(FILTERS):
+                d = np.flatnonzero(at[:, k * FILTERS + c] >= 0)
+                p, g = at[d, k * FILTERS + c], (back[d, k * FILTERS + c] * rate).astype(np.float32)
+                for o in range(width):
+                    inside = p + o < begin[d + 1]
+                    seen = rows[take[p[inside] + o]]
+                    x = model.embeddings[seen].sum(1)
+                    np.add.at(model.embeddings, seen, -(g[inside, None] * f[o, :, c])[:, None, :])
+                    f[o, :, c] -= g[inside] @ x / len(batch)
+
 
+def _initial(rows: DataFrame, languages: list[str], totals: np.ndarray) -> ToxicityModel:
+    """Weights before training; embeddings start from what single words tell about the label."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = np.zeros((2 + len(languages), BUCKETS), np.float32)
+        for first, words_, label, lang in _labelled(batches, languages):
+            doc = np.repeat(np.arange(len(label)), np.diff(first))
+            once = np.unique(doc[:, None] * BUCKETS + words_)
+            np.add.at(seen, (label[once // BUCKETS], once % BUCKETS), 1)
+            known = lang[doc] >= 0
+            np.add.at(seen, (2 + lang[doc[known]], words_[known, 0]), 1)
+        return seen.ravel()
 
-def train(texts: pa.Array, label: np.ndarray, lang: list[str | None], epochs: int = EPOCHS) -> ToxicityModel:
-    """Fit the classifier on labelled texts; the languages only serve to calibrate it."""
+    counts = _summed(rows, count).reshape(-1, BUCKETS)
+    known = counts[2:].T + np.float32(0.1)
     rng = np.random.default_rng(7)
-    parts = [features(texts.slice(a, b - a)) for a, b in slices(texts)]
-    rows = np.concatenate([p[1] for p in parts])
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[0]) for p in parts]))])
-    languages = sorted({x for x in lang if x}) or ["und"]
-    codes = np.array([languages.index(x) if x else -1 for x in lang])
-    known = np.stack([np.bincount(rows[np.repeat(codes == k, np.diff(first)), 0], minlength=BUCKETS)
-                      for k in range(len(languages))], 1) + 0.1
     scale = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    # Embeddings start from what single words tell about the label; training refines them.
     embeddings = scale(BUCKETS, SIZE)
-    embeddings[:, 0] = _log_odds(first, rows, label) / (1 + len(STEMS))
+    embeddings[:, 0] = _log_odds(counts[:2], totals) / (1 + len(STEMS))
     filters = [scale(w, SIZE, FILTERS) for w in WIDTHS]
     for f in filters:
         f[0, 0] += 0.5
     output = np.append(np.full(len(WIDTHS) * FILTERS, 0.2), -2.0).astype(np.float32)
-    model = ToxicityModel(embeddings, filters, output, languages,
-                          np.log(known / known.sum(0)).astype(np.float32), np.zeros(len(languages)))
-    weight = np.where(label == 1, len(label) / max(1, 2 * label.sum()), len(label) / max(1, 2 * (1 - label).sum()))
-    for epoch in range(epochs):
-        rate = 0.05 / (1 + epoch)
-        for batch in np.array_split(rng.permutation(len(label)), max(1, len(label) // 32)):
-            take = np.concatenate([np.arange(first[d], first[d + 1]) for d in batch]) if len(batch) else batch
-            begin = np.concatenate([[0], np.cumsum(np.diff(first)[batch])])
-            best, at = model.pooled(begin, rows[take], places=True)
-            wrong = (1 / (1 + np.exp(-(best @ model.output[:-1] + model.output[-1]))) - label[batch]) * weight[batch]
-            back = wrong[:, None] * model.output[:-1]
-            model.output -= rate * np.append(best.T @ wrong, wrong.sum()).astype(np.float32) / len(batch)
-            for k, (width, f) in enumerate(zip(WIDTHS, model.filters)):
-                for c in range(FILTERS):
-                    d = np.flatnonzero(at[:, k * FILTERS + c] >= 0)
-                    p, g = at[d, k * FILTERS + c], (back[d, k * FILTERS + c] * rate).astype(np.float32)
-                    for o in range(width):
-                        inside = p + o < begin[d + 1]
-                        seen = rows[take[p[inside] + o]]
-                        x = model.embeddings[seen].sum(1)
-                        np.add.at(model.embeddings, seen, -(g[inside, None] * f[o, :, c])[:, None, :])
-                        f[o, :, c] -= g[inside] @ x / len(batch)
-    # A few documents at a time: the sample may hold long texts.
-    best = np.concatenate([model.pooled(first[i:i + 65] - first[i], rows[first[i]:first[min(i + 64, len(label))]])[0]
-                           for i in range(0, len(label), 64)])
-    raw = best @ model.output[:-1] + model.output[-1]
-    start = _best_threshold(raw, label, 0.0)
-    model.thresholds = np.array([_best_threshold(raw[codes == k], label[codes == k], start)
-                                 for k in range(len(languages))])
-    return model
+    return ToxicityModel(embeddings, filters, output, languages, np.log(known / known.sum(0)), np.zeros(len(languages)))
+
+
+def _train_once(rows: DataFrame, model: ToxicityModel, weight: np.ndarray, epoch: int) -> None:
+    """One pass over all texts: every task refines a copy of ``model``, which then takes their mean change.
+
+    An embedding takes the mean of the tasks that met its words, so words of few texts count in full.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((model.embeddings, model.filters, model.output))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        before = shared.value
+        own = ToxicityModel(before[0].copy(), [f.copy() for f in before[1]], before[2].copy(), [], None, None)
+        rng, n = np.random.default_rng(epoch), 0
+        for first, words_, label, _ in _labelled(batches, []):
+            _refine(own, first, words_, label, weight, 0.05 / (1 + epoch), rng)
+            n += len(label)
+        change = own.embeddings - before[0]
+        return np.concatenate([(n * change).ravel(), n * change.any(1), *[n * (a - b).ravel() for a, b in zip(own.filters, before[1])],
+                               n * (own.output - before[2]), [n]], dtype=np.float32, casting="same_kind")
+
+    sums = _summed(rows, learn)
+    shared.destroy()
+    model.embeddings += sums[:BUCKETS * SIZE].reshape(-1, SIZE) / np.maximum(1, sums[BUCKETS * SIZE:BUCKETS * (SIZE + 1), None])
+    rest, n = sums[BUCKETS * (SIZE + 1):-1], sums[-1]
+    for part in (*model.filters, model.output):
+        part += rest[:part.size].reshape(part.shape) / n
+        rest = rest[part.size:]
+
+
+def _calibrate(rows: DataFrame, model: ToxicityModel) -> None:
+    """Set the threshold of every language from the raw scores of all its texts."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shape = (len(model.languages) + 1, 2, int(60 / STEP) + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found = np.zeros(shape, np.float32)
+        for first, words_, label, lang in _labelled(batches, shared.value.languages):
+            place = np.rint((np.clip(shared.value.raw(first, words_), -30, 30) + 30) / STEP).astype(np.int64)
+            np.add.at(found, (lang, label, place), 1)
+        return found.ravel()
+
+    counts = _summed(rows, count).reshape(shape)
+    shared.destroy()
+    start = _best_threshold(counts.sum(0), 0.0)
+    model.thresholds = np.array([_best_threshold(c, start) for c in counts[:-1]])
 
 
 def untrained() -> ToxicityModel:
@@ -178,34 +268,32 @@ def untrained() -> ToxicityModel:
                          np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
 
 
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The classifier, pickled, that the labelled texts of one partition teach; nothing without texts."""
-    found = pa.Table.from_batches([b for b in batches if b.num_rows] or [pa.record_batch([[]], ["text"])])
-    if found.num_rows:
-        found = found.combine_chunks()
-        model = train(found.column("text").combine_chunks(), found.column("toxic").to_numpy().astype(np.int64),
-                      found.column("lang").to_pylist())
-        yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+def fit_toxicity(docs: DataFrame, labels: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
+    """Train on all labelled texts; their languages only serve to calibrate the scores.
 
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Train on at most ``sample`` texts of either label.
-
-    ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic. The
-    sample is the same in every run: different texts with the smallest
-    hashes. Copies of a text count once for each label they have. Only ids
-    and hashes are joined; texts are read for the sample alone. Without any
-    labelled text nothing is learned and nothing counts as toxic.
+    ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0 or 1).
+    Copies of a text count once for each label they have. The driver only
+    holds the weights. Without any labelled text nothing is learned and
+    nothing counts as toxic.
     """
     texts = docs.where("text is not null").select("doc_id", "text", "lang",
                                                   F.xxhash64("text", F.lit("toxicity")).alias("h"))
-    rows = texts.select("doc_id", "h").join(labels.select("doc_id", "toxic"), "doc_id").select("toxic", "h")
-    taken = [rows.where(F.col("toxic") == k).distinct().orderBy("h").limit(sample) for k in (0, 1)]
-    found = (texts.join(F.broadcast(taken[0].unionAll(taken[1])), "h")
-             .groupBy("toxic", "h").agg(F.min("text").alias("text"), F.min("lang").alias("lang")))
-    # One task trains on the bounded sample, so the driver holds no texts, only the finished model.
-    fitted = found.repartition(1).sortWithinPartitions("toxic", "h").mapInArrow(_fit, "model binary").collect()
-    return pickle.loads(fitted[0]["model"]) if fitted else untrained()
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    first = texts.select("doc_id", "h").join(known, "doc_id").groupBy("toxic", "h").agg(F.min("doc_id").alias("doc_id"))
+    # Merged, as tasks can't hold the ids of all labelled texts.
+    rows = staged(texts.join(first.hint("merge"), ["doc_id", "h"]).select("toxic", "h", "text", "lang"), "toxicity_texts")
+    found = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    totals = np.array([found.get(k, 0) for k in (0, 1)])
+    if not totals.any():
+        return untrained()
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect() if r["lang"]) or ["und"]
+    # The order of hashes mixes the labels and is the same in every run.
+    rows = rows.coalesce(max(1, int(totals.sum()) // SHARE)).sortWithinPartitions("h", "toxic")
+    model = _initial(rows, languages, totals)
+    for epoch in range(epochs):
+        _train_once(rows, model, totals.sum() / np.maximum(1, 2 * totals), epoch)
+    _calibrate(rows, model)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

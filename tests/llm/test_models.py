@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from lapsewatch.llm import language_id, toxicity
 
 SYLLABLES = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["sch", "ung", "eit", "ger"], "cc": ["ción", "es", "que", "os"]}
@@ -57,3 +59,15 @@ def test_toxicity_of_held_out_texts(spark):
     # Without labels nothing counts as toxic.
     unlearned = toxicity.fit_toxicity(rows.limit(0), rows)
     assert all(0 <= r.toxicity < toxicity.THRESHOLD for r in toxicity.score_toxicity(docs, unlearned).collect())
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Each toxic text has an invented insult that no other one has.
+    rng = random.Random(5)
+    insults = ["".join(rng.choices("bdfgklmnprstvz", k=9)) for _ in range(6000)]
+    rows = [(k, f"{text('aa', k, 4)} {word} {text('aa', -k - 1, 4)}", "aa", 1) for k, word in enumerate(insults)]
+    rows += [(k, text("aa", k, 9), "aa", 0) for k in range(10_000, 25_000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(known, known)
+    found = toxicity.score_toxicity(known, model).where((F.col("toxicity") >= toxicity.THRESHOLD) != (F.col("toxic") == 1))
+    assert found.count() <= 200
