@@ -8,7 +8,8 @@ half-way and runs again leaves the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,21 @@ def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+# How many partitions a task writes side by side before it sorts its rows by partition.
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int = 64) -> Iterator[None]:
+    """Tasks that write up to so many partitions don't sort their rows, which would spill whole tables to disk."""
+    before = spark.conf.get(_WRITERS)
+    spark.conf.set(_WRITERS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(_WRITERS, before)
+
+
 def keep_newest(current: DataFrame, incoming: DataFrame, keys: list[str], written: str) -> DataFrame:
     """Keyed merge by write time: the row with the greatest ``written`` stays, ``incoming`` if equal."""
     rest = [c for c in current.columns if c not in keys]
