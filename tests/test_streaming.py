@@ -160,3 +160,12 @@ def test_live_scores_follow_late_sessions_and_restarts(spark, tmp_path):
     assert abs(M.score(scaling.transform(b), model).first().prediction - found["b"].prediction) < 1e-12
     updated = {r.client_id: r.t for r in live_scores.read_live_scores(run).selectExpr("client_id", "unix_micros(updated_at) t").collect()}
     assert updated == {"a": int((t0.timestamp() + 5 * 3600) * 1e6), "b": int((t0.timestamp() + 2 * 3600) * 1e6)}
+
+
+def test_only_sessions_with_copies_are_compared_in_full(spark):
+    t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
+    a, b, c = [exported(session(k, "20240108", 1, 2, None, 5, None, None, ["h"]), t0) for k in "abc"]
+    batch, stored = [spark.createDataFrame(rows, schemas.WEB_SESSIONS) for rows in ([a, a, b, c], [c])]
+    repeated = session_ingest.repeated_prints(batch, stored)
+    assert repeated.count() == 2
+    assert sorted(r["clientId"] for r in session_ingest.new_sessions(batch, stored, repeated).collect()) == ["a", "b"]
