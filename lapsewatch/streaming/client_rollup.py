@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions import columns as C
-from lapsewatch.streaming.session_ingest import session_stream
+from lapsewatch.streaming.session_ingest import BATCH_BYTES, session_stream
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def _write_batch(table: str):
 
 
 def start_client_rollup(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int = 16) -> StreamingQuery:
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> StreamingQuery:
     """Start the rollup over what is available, writing changed clients to the change log."""
-    totals = running_totals(session_stream(spark, source, max_files_per_trigger))
+    totals = running_totals(session_stream(spark, source, max_bytes_per_trigger))
     return (totals.writeStream.outputMode("update").foreachBatch(_write_batch(table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

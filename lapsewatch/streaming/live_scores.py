@@ -23,7 +23,7 @@ from lapsewatch.operators.scaling import ScalingModel
 from lapsewatch.operators.schedule import windows
 from lapsewatch.plans.prediction import newest_model_path
 from lapsewatch.plans.runs import HOST, PREDICTION_DAYS, RUN_DAY, TRAINING_DAYS, Run, now
-from lapsewatch.streaming.session_ingest import session_stream
+from lapsewatch.streaming.session_ingest import BATCH_BYTES, session_stream
 
 TOTALS = ["sessions", "bounces", "events", "page_views", "session_duration", "updated_at"]
 
@@ -51,7 +51,7 @@ def score_totals(clients: DataFrame, scaling: ScalingModel, model: M.ChurnModel)
 
 def start_live_scores(run: Run, source: str, checkpoint: str, run_day: dt.date = RUN_DAY, host: str = HOST,
                       training_days: int = TRAINING_DAYS, prediction_days: int = PREDICTION_DAYS,
-                      max_files_per_trigger: int = 16) -> StreamingQuery:
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> StreamingQuery:
     """Score the clients of what is available with the store's newest valid model.
 
     Raises :class:`~lapsewatch.plans.prediction.NoValidModel` without one. A restart needs the same store and checkpoint.
@@ -67,7 +67,7 @@ def start_live_scores(run: Run, source: str, checkpoint: str, run_day: dt.date =
         run.table("latest_predictions").merge(
             renewed.withColumns({"prediction_date": F.lit(run_day), "scored_at": F.lit(now())}))
 
-    counted = S.counted_sessions(session_stream(run.spark, source, max_files_per_trigger), host, first, last)
+    counted = S.counted_sessions(session_stream(run.spark, source, max_bytes_per_trigger), host, first, last)
     return (running_features(counted).writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -162,6 +162,17 @@ def test_live_scores_follow_late_sessions_and_restarts(spark, tmp_path):
     assert updated == {"a": int((t0.timestamp() + 5 * 3600) * 1e6), "b": int((t0.timestamp() + 2 * 3600) * 1e6)}
 
 
+def test_many_small_exports_make_one_batch(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
+    rows = [exported(session("a", "20240108", 1, 2, 1, 5, None, "desktop", ["h"], visit_id=k), t0) for k in range(20)]
+    source, table = str(tmp_path / "src"), str(tmp_path / "table")
+    spark.createDataFrame(rows, schemas.WEB_SESSIONS).repartition(20, "visitId", F.rand(1)).write \
+        .option("maxRecordsPerFile", 1).parquet(source)
+    client_rollup.start_client_rollup(spark, source, table, str(tmp_path / "ck")).awaitTermination()
+    assert [r[0] for r in spark.read.parquet(table).select("batch_id").distinct().collect()] == [0]
+    assert client_rollup.read_rollup(spark, table).first()["sessions"] == 20
+
+
 def test_only_sessions_with_copies_are_compared_in_full(spark):
     t0 = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
     a, b, c = [exported(session(k, "20240108", 1, 2, None, 5, None, None, ["h"]), t0) for k in "abc"]
