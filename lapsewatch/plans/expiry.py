@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import columns as C
@@ -19,11 +19,16 @@ DATED = {"web_sessions": ("clientId", "date"), "training_snapshots": ("client_id
          "prediction_snapshots": ("client_id", "day_of_data_capture"), "score_history": ("client_id", "prediction_date")}
 
 
-def mark_expired(rows: DataFrame, client: str, active: DataFrame) -> DataFrame:
-    """``rows`` with ``expired``: whether their client isn't among ``active``. Rows without a client never expire."""
+def mark_expired(rows: DataFrame, client: str, active: DataFrame, current: Column | None = None) -> DataFrame:
+    """``rows`` with ``expired``: whether their client isn't among ``active``. Rows without a client never expire.
+
+    ``current`` tells rows that make their client active themselves; these aren't compared.
+    """
     known = active.select(F.col("client_id").alias("_active"))
-    return (rows.join(known, F.col(client) == F.col("_active"), "left")
-            .withColumn("expired", F.col("_active").isNull() & F.col(client).isNotNull()).drop("_active"))
+    sure = F.col(client).isNull() if current is None else F.col(client).isNull() | current
+    compared = (rows.where(~sure).join(known, F.col(client) == F.col("_active"), "left")
+                .withColumn("expired", F.col("_active").isNull()).drop("_active"))
+    return compared.unionByName(rows.where(sure).withColumn("expired", F.lit(False)))
 
 
 def expire(run: Run, given: dict[str, DataFrame], first_day: dt.date) -> DataFrame:
@@ -35,21 +40,22 @@ def expire(run: Run, given: dict[str, DataFrame], first_day: dt.date) -> DataFra
     remains. Returns, per table and day, the rows before, those deleted and
     their clients.
     """
-    active = run.stage(given["web_sessions"].where((F.col("date") >= C.shard(first_day)) & F.col("clientId").isNotNull())
+    recent = F.col("date") >= C.shard(first_day)
+    active = run.stage(given["web_sessions"].where(recent & F.col("clientId").isNotNull())
                        .select(F.col("clientId").alias("client_id")).distinct(), "active_clients")
     found = []
     for name, (client, day) in DATED.items():
-        kept = run.table(name).replace(mark_expired(given[name], client, active).where("not expired"))
+        current = recent if name == "web_sessions" else None
+        kept = run.table(name).replace(mark_expired(given[name], client, active, current).where("not expired"))
         if name == "score_history":
             run.table("latest_predictions").replace(SC.newest_scores(SC.publish_history(kept)))
         text = F.col(day) if name == "web_sessions" else F.date_format(day, "yyyyMMdd")
-        marked = mark_expired(given[name].select(F.col(client).alias("client_id"), text.alias("day")), "client_id", active)
-        # Counted by client first, so that a day's distinct clients need no second shuffle of all rows.
-        each = marked.groupBy("day", "client_id", "expired").agg(F.count(F.lit(1)).alias("n"))
-        gone = F.when(F.col("expired"), F.col("n")).otherwise(0)
+        marked = mark_expired(given[name].select(client, day), client, active, current)
+        # Counted by expired client first: a day's distinct clients need no second shuffle of all rows, the others one row.
+        each = marked.groupBy(text.alias("day"), F.when(F.col("expired"), F.col(client)).alias("gone")).agg(F.count(F.lit(1)).alias("n"))
         found.append(each.groupBy(F.lit(name).alias("table_name"), "day")
-                     .agg(F.sum("n").alias("rows_before"), F.sum(gone).alias("rows_deleted"),
-                          F.count_if("expired").alias("clients_deleted")))
+                     .agg(F.sum("n").alias("rows_before"), F.sum(F.when(F.col("gone").isNull(), 0).otherwise(F.col("n"))).alias("rows_deleted"),
+                          F.count("gone").alias("clients_deleted")))
     return found[0].unionAll(found[1]).unionAll(found[2]).unionAll(found[3])
 
 

@@ -27,3 +27,10 @@ def test_expired_clients_leave_every_table(spark):
     latest = {r.client_id for r in run.table("latest_predictions").read().collect()}
     assert latest == {r.client_id for r in left["score_history"].collect()}
     assert expiry.expire(Run.start(spark, "again"), left, first).where("rows_deleted > 0").count() == 0
+
+
+def test_recent_rows_are_not_compared(spark):
+    rows = spark.createDataFrame([("a", "20240601"), ("b", "20240101"), (None, "20240101")], "clientId string, date string")
+    nobody = spark.createDataFrame([], "client_id string")
+    found = expiry.mark_expired(rows, "clientId", nobody, F.col("date") >= "20240302").collect()
+    assert {(r["clientId"], r["expired"]) for r in found} == {("a", False), ("b", True), (None, False)}
