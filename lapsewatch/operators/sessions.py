@@ -116,22 +116,40 @@ def retained_clients(sessions: DataFrame, host: str | None, date_from: dt.date,
             .where(F.col("sessions") > 1))
 
 
+def _session_sums() -> list[Column]:
+    return [F.count(F.lit(1)).alias("sessions"),
+            F.count("totals.bounces").alias("bounces"),
+            F.sum(F.coalesce("totals.hits", F.lit(0))).alias("no_hits"),
+            F.sum(F.coalesce("totals.timeOnSite", F.lit(0))).alias("session_duration"),
+            F.sum(F.coalesce("totals.pageviews", F.lit(0))).alias("page_views"),
+            F.max(C.packed_device("device.deviceCategory", "date")).alias("device")]
+
+
+def daily_sums(rows: DataFrame, keys: list) -> DataFrame:
+    """Sums of counted session rows per ``keys`` and ``date``, for :func:`rollup_days`."""
+    return rows.groupBy(*keys, "date").agg(*_session_sums())
+
+
+def rollup_days(days: DataFrame, keys: list, window_end=None) -> DataFrame:
+    """Like :func:`rollup_clients`, from :func:`daily_sums`."""
+    sums = [F.sum(c).alias(c) for c in ("sessions", "bounces", "no_hits", "session_duration", "page_views")]
+    return _retained_features(days.groupBy(*keys).agg(*sums, F.max("device").alias("device"),
+                                                      F.collect_set("date").alias("dates")), len(keys), window_end)
+
+
 def rollup_clients(rows: DataFrame, keys: list, window_end=None) -> DataFrame:
     """Per ``keys`` (client id last) rollup of counted session rows.
 
     ``window_end`` (a date or a date column) adds ``days_since_last_session``.
     Only groups with more than one session are kept.
     """
-    agg = (rows.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("sessions"),
-                F.count("totals.bounces").alias("bounces"),
-                F.sum(F.coalesce("totals.hits", F.lit(0))).alias("no_hits"),
-                F.sum(F.coalesce("totals.timeOnSite", F.lit(0))).alias("session_duration"),
-                F.sum(F.coalesce("totals.pageviews", F.lit(0))).alias("page_views"),
-                F.max(C.packed_device("device.deviceCategory", "date")).alias("device"),
-                F.collect_set("date").alias("dates"))
-           .where(F.col("sessions") > 1))
-    out_keys = agg.columns[:len(keys)]
+    return _retained_features(rows.groupBy(*keys).agg(*_session_sums(), F.collect_set("date").alias("dates")),
+                              len(keys), window_end)
+
+
+def _retained_features(sums: DataFrame, n_keys: int, window_end) -> DataFrame:
+    agg = sums.where(F.col("sessions") > 1)
+    out_keys = agg.columns[:n_keys]
     cols = [
         *out_keys, "sessions", "bounces",
         (F.col("no_hits") - F.col("page_views")).alias("events"),

@@ -60,30 +60,43 @@ def ingest_training_extract(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_extract(run, sessions_table(spark, tables), "training", RUN_DAY, TRAINING_DAYS, PREDICTION_DAYS, HOST)
 
 
-def scheduled_sessions(sessions: DataFrame, schedule: DataFrame, mode: str) -> DataFrame:
-    """The sessions that each scheduled run counts in its ``mode`` window (training or prediction), tagged with the run.
-
-    The schedule is spread into one row per run and shard day, and joined to
-    the sessions on day and site, so each session is read once and meets only
-    the runs that count it.
-    """
+def run_shards(schedule: DataFrame, mode: str) -> DataFrame:
+    """One row per run and shard day of its ``mode`` window (training or prediction)."""
     spans = run_windows(schedule).select(
         "run_id", "run_day", "website_url", F.col(f"{mode}_to").alias("window_end"),
         F.explode(F.sequence(f"{mode}_from", f"{mode}_to")).alias("_day"))
-    shards = spans.select("run_id", "run_day", "website_url", "window_end",
-                          F.date_format("_day", "yyyyMMdd").alias("date"))
+    return spans.select("run_id", "run_day", "website_url", "window_end",
+                        F.date_format("_day", "yyyyMMdd").alias("date"))
+
+
+def site_sessions(sessions: DataFrame, shards: DataFrame) -> DataFrame:
+    """Valid sessions of the days that ``shards`` span, once for each site they touch."""
     first, last = shards.agg(F.min("date"), F.max("date")).first()
     counted = S.valid_sessions(sessions).where(F.col("date").between(first, last))
-    sites = F.array_compact(F.array_distinct(C.hostnames("hits")))
-    return counted.withColumn("website_url", F.explode(sites)).join(shards, ["date", "website_url"])
+    return counted.withColumn("website_url", F.explode(F.array_compact(F.array_distinct(C.hostnames("hits")))))
+
+
+def scheduled_sessions(sessions: DataFrame, schedule: DataFrame, mode: str) -> DataFrame:
+    """The sessions that each scheduled run counts in its ``mode`` window (training or prediction), tagged with the run.
+
+    Sessions and runs are joined on day and site, so each session is read
+    once and meets only the runs that count it.
+    """
+    shards = run_shards(schedule, mode)
+    return site_sessions(sessions, shards).join(shards, ["date", "website_url"])
 
 
 def scheduled_clients(sessions: DataFrame, schedule: DataFrame, mode: str) -> DataFrame:
-    """The retained clients of every scheduled run, each rolled up over the run's own window and site, in one job."""
-    tagged = scheduled_sessions(sessions, schedule, mode)
-    return S.rollup_clients(tagged, ["run_id", "run_day", "website_url", "window_end",
-                                     F.col("clientId").alias("client_id")],
-                            F.col("window_end") if mode == "training" else None)
+    """The retained clients of every scheduled run, each rolled up over the run's own window and site, in one job.
+
+    Runs are joined to the sums of each client's days. These are brought
+    together by client first, so they are shuffled once and not for every run.
+    """
+    shards = run_shards(schedule, mode)
+    days = S.daily_sums(site_sessions(sessions, shards), [F.col("clientId").alias("client_id"), "website_url"])
+    tagged = days.repartition("client_id").join(F.broadcast(shards), ["date", "website_url"])
+    return S.rollup_days(tagged, ["run_id", "run_day", "website_url", "window_end", "client_id"],
+                         F.col("window_end") if mode == "training" else None)
 
 
 def historical_backfill(spark: SparkSession, tables: str) -> DataFrame:

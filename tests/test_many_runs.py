@@ -169,3 +169,10 @@ def test_predict_from_the_command_line_on_a_new_store(spark, sf001, capsys):
     assert "scored" in capsys.readouterr().out
     assert Run.start(spark, "read", store).table("score_history").read() \
         .where(F.col("prediction_date") == RUN_DAY).count() == sessions.prediction_client_features(spark, sf001).count()
+
+
+def test_clients_are_shuffled_once_for_all_runs(spark, sf001):
+    schedule = read_table(spark, sf001, "run_schedule").where("mode = 'prediction'")
+    clients = training.scheduled_clients(sessions.sessions_table(spark, sf001), schedule, "prediction")
+    plan = clients._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(client_id" in plan and "hashpartitioning(run_id" not in plan
