@@ -71,7 +71,8 @@ def schedule_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
              .withColumn("cell", F.floor(F.col("point") * cells).cast("int")))
     dealt = slots.join(by_cell, "cell").where("point >= from and point < to").select("slot", "source")
     # Slots are numbered within stretches of the schedule; counts of earlier stretches are added.
-    dealt = dealt.withColumn("stretch", F.floor(F.col("slot") / SLOTS))
+    # Written first, as both are made from them.
+    dealt = staged(dealt.withColumn("stretch", F.floor(F.col("slot") / SLOTS)), "dealt_slots")
     counts = dealt.groupBy("source", "stretch").count()
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(F.col("source").alias("s"), F.col("stretch").alias("t"),
@@ -126,12 +127,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
                       (F.greatest("begin", F.col("block") * block_words) - F.col("begin")).alias("from"),
                       (F.least(last + 1, (F.col("block") + 1) * block_words) - F.col("begin")).alias("to")))
     count = F.ceil(F.col("source_size") / block_words)
+    # The schedule and what it takes are written first, so that the plan of the rows holds neither.
     slots = (schedule_slots(targets, block_words)
              .join(targets.select(F.col("source").alias("s"), count.alias("count")),
                    F.col("source").eqNullSafe(F.col("s")))
              .select(F.col("source").alias("s"), F.floor(F.col("turn") / F.col("count")).cast("int").alias("pass"),
                      (F.col("turn") % F.col("count")).alias("b"))
              .where(F.col("pass") < MOST_PASSES))
+    slots = staged(slots, "block_turns")
     # Within one pass the blocks taken are the first ones, so a document's words are one stretch.
     taken = (blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
              .groupBy("doc_id", "source", "version", "pass")
@@ -139,6 +142,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
              .groupBy("doc_id", "source", "version")
              .agg(F.sum(F.col("to") - F.col("from")).alias("taken"),
                   F.sort_array(F.collect_list(F.struct("pass", "from", "to"))).alias("parts")))
+    taken = staged(taken, "taken_words")
     found = (placed.alias("p").join(taken.alias("t"), _same("p", "t"), "left")
              .join(targets.alias("g"), F.col("p.source").eqNullSafe(F.col("g.source")))
              .select(F.col("p.doc_id").alias("doc_id"), F.col("p.source").alias("source"),

@@ -142,11 +142,8 @@ def _with_possible_partners(lists: DataFrame, percent: int) -> DataFrame:
     partner. Copies with many edits of their own leave the lists here.
     """
     room, size = F.col("r") * (100 + percent) - F.col("n") * percent, F.col("n") * percent
-    for _ in range(2):
-        # The second time, documents that left no longer count as partners.
-        best = lists.groupBy("h").agg(F.min(size).alias("least"), F.max(room).alias("most"))
-        lists = lists.join(best, "h").where((room >= F.col("least")) & (size <= F.col("most"))).drop("least", "most")
-    return lists
+    best = lists.groupBy("h").agg(F.min(size).alias("least"), F.max(room).alias("most"))
+    return lists.join(best, "h").where((room >= F.col("least")) & (size <= F.col("most"))).drop("least", "most")
 
 
 def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -167,16 +164,26 @@ def similar_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     others = rare.select("h", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"))
     near = (others.join(centres, "h").where((F.col("a") != F.col("b")) & _may_link(percent))
             .select("a", "b", "na", "nb").distinct())
+    near = kept.stage(near, "pairs_with_centres")
     links = kept.stage(_similar(near, segments, percent).select("a", "b"), "similar_pairs")
-    groups = connected_components(links)
+    groups = kept.stage(connected_components(links), "groups")
 
-    # What remains: documents of different groups that share a rare shingle.
-    grouped = rare.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = _with_possible_partners(grouped, percent)
+    # What remains: documents of different groups that share a rare shingle. Every step reads its
+    # lists twice, so each is written first: as one plan they would double with every step.
+    last = Stages()
+    grouped = last.stage(rare.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")),
+                         "rare_shingles_of_groups")
+    for _ in range(2):
+        # The second time, documents that left no longer count as partners.
+        following = Stages()
+        grouped = following.stage(_with_possible_partners(grouped, percent), "rare_shingles_of_partners")
+        last.clear()
+        last = following
     between = (grouped.groupBy("h").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
                                         F.count(F.lit(1)).alias("k"))
                .where("lo < hi").select("h", "k"))
     grouped = kept.stage(grouped.join(between, "h"), "rare_shingles_between_groups")
+    last.clear()
     few = grouped.where(F.col("k") <= LIST)
     left = few.select("h", F.col("node").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"),
                       F.col("root").alias("roota"))

@@ -1,12 +1,14 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import collections
+import contextlib
+import io
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from lapsewatch.llm import ngram_join, substring_dedup
+from lapsewatch.llm import frames, mixing, ngram_join, substring_dedup
 from lapsewatch.llm.components import connected_components
 from tests.llm.cases import FOLD, SCHEMA, corpus, prose, words
 
@@ -38,6 +40,26 @@ def test_groups_match_brute_force(spark, monkeypatch, pairs_up_to):
     assert sorted(rows) == expected_groups(docs)
 
 
+@pytest.mark.parametrize("operator", [ngram_join.near_duplicate_groups, mixing.mix_sources])
+def test_no_plan_holds_many_steps(spark, monkeypatch, operator):
+    """Spark plans a query anew after each of its stages, so large plans take the driver's memory."""
+    joins, written = {}, frames._written
+
+    def count(df, job):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        joins[job] = max(joins.get(job, 0), out.getvalue().count("Join"))
+
+    def counted(df, job):
+        count(df, job)
+        return written(df, job)
+
+    monkeypatch.setattr(frames, "_written", counted)
+    count(operator(spark.createDataFrame(corpus(), SCHEMA)), "result")
+    assert max(joins.values()) <= 5, joins
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(f"keep {k}", 60) for k in range(4))
     # A load that was appended twice, with NULL ids, other texts under a used id, and texts without words.
