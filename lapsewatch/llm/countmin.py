@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lapsewatch.llm.frames import Stages
+from lapsewatch.llm.frames import Stages, small_batches
 
 ROW_BITS = 27
 BLOCK_BITS = 20
@@ -25,28 +25,33 @@ _BLOCKS = 2 << (ROW_BITS - BLOCK_BITS)
 _PART = pa.schema([("block", pa.int32()), ("cells", pa.binary())])
 
 
-def _cells(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each hash in either row of the sketch."""
-    first = (h >> np.uint64(64 - ROW_BITS)).astype(np.uint32)
-    second = (h & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint32)
-    return first, second + np.uint32(1 << ROW_BITS)
+def _cells(h: np.ndarray, row: int) -> np.ndarray:
+    """The counter of each hash in row 0 or 1 of the sketch."""
+    if row == 0:
+        return (h >> np.uint64(64 - ROW_BITS)).astype(np.uint32)
+    return (h & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint32) + np.uint32(1 << ROW_BITS)
 
 
-def _partial(hashes: list[np.ndarray]) -> pa.RecordBatch:
-    """Non-zero counters of some hashes by block: each cell once, or twice if repeated."""
-    cells = np.concatenate([c for h in hashes for c in _cells(h)])
-    cells.sort()
-    new = np.ones(len(cells), bool)
-    new[2:] = cells[2:] != cells[:-2]
-    cells = cells[new]
-    cuts = np.searchsorted(cells, np.arange(_BLOCKS + 1, dtype=np.int64) << BLOCK_BITS)
-    rows = [(b, (cells[i:j] & np.uint32((1 << BLOCK_BITS) - 1)))
-            for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
-    # Distances between sorted cells are small numbers, which shuffle compression likes.
-    packed = [np.diff(c, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-              .T.tobytes() for _, c in rows]
-    return pa.record_batch([pa.array([b for b, _ in rows], pa.int32()),
-                            pa.array(packed, pa.binary())], schema=_PART)
+def _partial(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Non-zero counters of some hashes by block: each cell once, or twice if repeated.
+
+    One row of the sketch follows the other, so that a task holds the cells of one.
+    """
+    for row in range(2):
+        cells = np.concatenate([_cells(h, row) for h in hashes])
+        cells.sort()
+        new = np.ones(len(cells), bool)
+        new[2:] = cells[2:] != cells[:-2]
+        cells = cells[new]
+        cuts = np.searchsorted(cells, np.arange(_BLOCKS + 1, dtype=np.int64) << BLOCK_BITS)
+        blocks = np.flatnonzero(np.diff(cuts))
+        packed = []
+        for b in blocks:
+            # Distances between sorted cells are small numbers, which shuffle compression likes.
+            inside = cells[cuts[b]:cuts[b + 1]] & np.uint32((1 << BLOCK_BITS) - 1)
+            packed.append(np.diff(inside, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                          .T.tobytes())
+        yield pa.record_batch([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary())], schema=_PART)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +92,10 @@ def repeated_hashes(texts: DataFrame,
                 held.append(h)
                 n += len(h)
                 if n >= FLUSH:
-                    yield _partial(held)
+                    yield from _partial(held)
                     held, n = [], 0
         if n:
-            yield _partial(held)
+            yield from _partial(held)
 
     parts = texts.mapInArrow(sketch, "block int, cells binary")
     merged = (parts.repartition("block").sortWithinPartitions("block")
@@ -100,7 +105,9 @@ def repeated_hashes(texts: DataFrame,
     # A few megabytes at a time, so that the driver holds the bitmap once; each part is a job of
     # its own, so their number must not follow the number of shuffle partitions.
     stages = Stages()
-    for row in stages.stage(merged, "sketch").coalesce(8).toLocalIterator():
+    with small_batches(texts.sparkSession):
+        merged = stages.stage(merged, "sketch")
+    for row in merged.coalesce(8).toLocalIterator():
         bits[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["cells"], np.uint8)
     stages.clear()
     return texts.sparkSession.sparkContext.broadcast(bits)
@@ -109,6 +116,7 @@ def repeated_hashes(texts: DataFrame,
 def maybe_repeated(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
     """True where a hash may have been seen more than once; never False for one that was."""
     found = np.ones(len(h), bool)
-    for cell in _cells(h):
+    for row in range(2):
+        cell = _cells(h, row)
         found &= (bits[cell >> np.uint32(3)] >> (cell & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
     return found

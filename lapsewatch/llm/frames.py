@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,17 +27,33 @@ def words_of(text: str | Column) -> Column:
 
 # Removes a query's shuffle files once it has ended.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How much of a table Python gets at once.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession):
+    """A context in which tables are written with few megabytes of text in Python at once.
+
+    By default a task hands over 10,000 rows or 64 MB, and holds them several times on the way.
+    """
+    return _setting(spark, _BATCH_BYTES, "4m")
 
 
 def _written(df: DataFrame, job: str) -> tuple[DataFrame, str]:
     """``df`` written to a new folder and read back, and that folder."""
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
-    before = spark.conf.get(_CLEAN_UP)
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
+    with _setting(spark, _CLEAN_UP, "true"):
         df.write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path), path
 
 

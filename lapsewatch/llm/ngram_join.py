@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import countmin
 from lapsewatch.llm.components import connected_components
-from lapsewatch.llm.frames import Stages, packed, staged, unpacked
+from lapsewatch.llm.frames import Stages, packed, small_batches, staged, unpacked
 from lapsewatch.llm.words import mixed, shingles, slices, words
 
 SHINGLE = 5
@@ -79,9 +79,9 @@ def _repeated_shingles(docs: DataFrame, size: int, percent: int, kept: Stages) -
     repeated = countmin.repeated_hashes(texts, lambda column: shingle_sets(column, size))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for column in (b.column(0).slice(i, j - i) for b in batches for i, j in slices(b.column(0))):
             nodes, sizes, lists = [], [], []
-            for s in shingle_sets(batch.column(0), size):
+            for s in shingle_sets(column, size):
                 if len(s):
                     found = s[countmin.maybe_repeated(repeated.value, s)]
                     if len(found) >= _least_overlap(len(s), percent):
@@ -96,7 +96,8 @@ def _repeated_shingles(docs: DataFrame, size: int, percent: int, kept: Stages) -
 
     found = texts.mapInArrow(keep, "node long, n long, shingles array<long>")
     found = found.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    found = kept.stage(found, "repeated_shingles")
+    with small_batches(docs.sparkSession):
+        found = kept.stage(found, "repeated_shingles")
     repeated.destroy()
     return found
 
@@ -243,8 +244,9 @@ def _sets_and_groups(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
     """Each distinct row (id, version) with its set and number of copies, and the root of each similar set."""
     each = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
                        _set_keys(size)("text").alias("set"))
-    each = staged(each.select("id", "version", "set.*").groupBy("id", "version", "n", "node")
-                  .agg(F.count(F.lit(1)).alias("copies")), "shingle_sets")
+    each = each.select("id", "version", "set.*").groupBy("id", "version", "n", "node").agg(F.count(F.lit(1)).alias("copies"))
+    with small_batches(docs.sparkSession):
+        each = staged(each, "shingle_sets")
     kept = Stages()
     groups = staged(similar_groups(_repeated_shingles(docs, size, percent, kept), percent), "similar_groups")
     kept.clear()

@@ -62,16 +62,20 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     on as part of a run of words to remove, without hashes. Of every other
     window only the smallest id is sent to be compared with other tasks, so
     a passage of a third of all documents sends a few rows, not one for each.
+    Empties ``held``: the windows are most of a task's memory.
     """
-    columns = [np.concatenate(x) for x in zip(*held)]
-    order = np.lexsort((columns[2], columns[1], columns[0]))
-    h1, h2, ids, version, place = (x[order] for x in columns)
-    new = np.ones(len(h1), bool)
-    new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
-    least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+    h1, h2, ids, version, place = (np.concatenate(x) for x in zip(*held))
+    held.clear()
+    order = np.lexsort((ids, h2, h1))
+    new = np.arange(len(order)) == 0
+    for h in (h1[order], h2[order]):
+        new[1:] |= h[1:] != h[:-1]
+    least = ids[order[new]][np.cumsum(new) - 1]
+    smallest = ids[order] == least
     # Rows of one document stay together, so that its repeated values compress well.
-    first = [x[np.sort(order[ids == least])] for x in columns]
-    runs = np.flatnonzero(ids != least)
+    first = np.sort(order[smallest])
+    runs = order[~smallest]
+    del order, new, least, smallest
     runs = runs[np.lexsort((place[runs], version[runs], ids[runs]))]
     i, v, p = ids[runs], version[runs], place[runs]
     begins = np.ones(len(p), bool)
@@ -79,11 +83,12 @@ def _decide(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     begin = np.flatnonzero(begins)
     end = np.append(begin[1:], len(p)) - 1 if len(p) else begin
     # Settled runs need no partner; their documents' ids spread them over the tasks, copies of a text too.
-    settled = [i[begin], p[begin].astype(np.int32), i[begin], v[begin], -1 - _run(p[begin], p[end])]
-    asked = [first[0].view(np.int64), first[1].astype(np.uint32).view(np.int32), first[2], first[3],
-             _run(first[4], first[4])]
-    return pa.record_batch([pa.array(np.concatenate(x), f.type) for x, f in zip(zip(asked, settled), _FOUND)],
-                           schema=_FOUND)
+    columns = (lambda: (h1[first].view(np.int64), i[begin]),
+               lambda: (h2[first].astype(np.uint32).view(np.int32), p[begin].astype(np.int32)),
+               lambda: (ids[first], i[begin]),
+               lambda: (version[first], v[begin]),
+               lambda: (_run(place[first], place[first]), -1 - _run(p[begin], p[end])))
+    return pa.record_batch([pa.array(np.concatenate(c()), f.type) for c, f in zip(columns, _FOUND)], schema=_FOUND)
 
 
 def _run(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -114,8 +119,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for row, place, h, inside in _windows(batch.column(0), window):
                 keep = countmin.maybe_repeated(repeated.value, _anchors(h, window)[inside])
                 row, place, inside = row[keep], place[keep], inside[keep]
-                held.append((shingles(h, window)[inside], shingles(h, window, _SECOND_BASE)[inside],
-                             ids[row], version[row], place))
+                held.append((shingles(h, window)[inside], shingles(h, window, _SECOND_BASE)[inside].astype(np.uint32),
+                             ids[row], version[row], place.astype(np.int32)))
                 n += len(row)
                 if n >= HELD:
                     yield _decide(held)

@@ -3,12 +3,13 @@
 import collections
 import contextlib
 import io
+import tracemalloc
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from lapsewatch.llm import frames, mixing, ngram_join, substring_dedup
+from lapsewatch.llm import countmin, frames, mixing, ngram_join, substring_dedup
 from lapsewatch.llm.components import connected_components
 from tests.llm.cases import FOLD, SCHEMA, corpus, prose, words
 
@@ -60,6 +61,42 @@ def test_no_plan_holds_many_steps(spark, monkeypatch, operator):
     assert max(joins.values()) <= 5, joins
 
 
+def test_python_gets_few_megabytes_of_text_at_once(spark, monkeypatch):
+    limits, written = {}, frames._written
+
+    def noted(df, job):
+        limits[job] = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+        return written(df, job)
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(frames, "_written", noted)
+    ngram_join.one_of_each_group(spark.createDataFrame(corpus(), SCHEMA))
+    assert {limits[job] for job in ("shingle_sets", "sketch", "repeated_shingles")} == {"4m"}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def most_memory(compute):
+    """Bytes that ``compute`` takes at its highest, without what the first call imports."""
+    compute()
+    tracemalloc.start()
+    try:
+        compute()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_needs_little_memory_beside_its_hashes():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 1 << 19, dtype=np.uint64)
+    taken = most_memory(lambda: collections.deque(countmin._partial(np.array_split(hashes, 1000)), 0))
+    assert taken < 2.5 * hashes.nbytes
+    rows = np.arange(len(hashes)) // 300
+    windows = (hashes, hashes >> np.uint64(32), rows, rows, np.arange(len(hashes)) % 300)
+    size = sum(x.nbytes for x in windows)
+    taken = most_memory(lambda: substring_dedup._decide([windows]))
+    assert taken < 3.5 * size
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(f"keep {k}", 60) for k in range(4))
     # A load that was appended twice, with NULL ids, other texts under a used id, and texts without words.
